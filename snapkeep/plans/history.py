@@ -22,7 +22,9 @@ from snapkeep.operators.drift import PERIOD_COLUMN, rename_names
 from snapkeep.sources.records import data_rows, header_is_defective, has_long_row
 from snapkeep.sources.storage import StoredFiles
 
-EMPTY_NAMES = F.array().cast("array<string>")
+
+def _no_names() -> Column:
+    return F.array().cast("array<string>")
 
 
 def dataset_headers(store: StoredFiles) -> DataFrame:
@@ -83,7 +85,7 @@ def align_targets(
     """
     ok = align_accepted_feeds(store, datasets, period, period_column)
     joined = datasets.join(ok, "feed_id")
-    header = F.coalesce(F.col("header"), EMPTY_NAMES)
+    header = F.coalesce(F.col("header"), _no_names())
     src_idx = F.transform("target", lambda n: (F.array_position(header, n) - 1).cast("int"))
     return joined.withColumn("src_idx", src_idx)
 
@@ -127,7 +129,7 @@ def rewrite_audit(targets: DataFrame, rows: DataFrame) -> DataFrame:
     with ``rows_before`` is a check, not an assumption.
     """
     after = rows.groupBy("file_id").agg(F.count(F.lit(1)).alias("rows_after"))
-    header = F.coalesce(F.col("header"), EMPTY_NAMES)
+    header = F.coalesce(F.col("header"), _no_names())
     return targets.join(after, "file_id", "left").select(
         "feed_id",
         "file_id",
