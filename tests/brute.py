@@ -809,3 +809,69 @@ def published_applications(t, files):
     out = [(feed, fid, no, n, v) for feed, fid, no, i, n, v in ingest_snapshot(t, files) if feed in both]
     out += [(feed, fid, no, n, v) for feed, fid, no, i, n, v in _aligned_cells(accepted) if feed in both]
     return out
+
+
+# ---------------------------------------------------------------- streams
+
+
+def _first_rows(t):
+    first = {}
+    for r in t["file_listing"]:
+        cur = first.get(r["file_id"])
+        if cur is None or r["listed_at"] < cur["listed_at"]:
+            first[r["file_id"]] = r
+    return first
+
+
+def _stream_drops(t, files):
+    contracts = _contracts(t)
+    out = []
+    for fid, r in _first_rows(t).items():
+        folder, name = split_path(r["path"])
+        for f in t["feeds"]:
+            if folder == f["landing_folder"] and f["report_name"] in name and name.endswith(".csv") and r["modified_at"] is not None:
+                info = files.get(fid)
+                j = _renamed(info["header"], contracts[f["contract_id"]]) if info else None
+                ok = (
+                    info is not None
+                    and not defective(info["header"])
+                    and not long_row(info)
+                    and not j["missing"]
+                    and not (not info["rows"] and f["reject_empty"])
+                )
+                out.append((f, fid, r, info, ok))
+    return out
+
+
+def ingest_new_drops(t, files):
+    per_feed = defaultdict(list)
+    for f, fid, r, info, ok in _stream_drops(t, files):
+        per_feed[f["feed_id"]].append((r["listed_at"], r["path"], fid, r, info, ok))
+    out = []
+    for feed, drops in per_feed.items():
+        best = None
+        for listed, path, fid, r, info, ok in sorted(drops, key=lambda d: (d[0], d[1])):
+            pub = ok and (best is None or r["modified_at"] > best)
+            if pub:
+                best = r["modified_at"]
+            out.append((feed, fid, path, r["modified_at"], listed, len(info["rows"]) if ok else None, pub))
+    return out
+
+
+def drift_alerts_stream(t, files):
+    contracts = _contracts(t)
+    out = []
+    for f, fid, r, info, ok in _stream_drops(t, files):
+        if info is None:
+            continue
+        contract = contracts[f["contract_id"]]
+        sources = {e["source_name"] for e in contract}
+        m = {e["source_name"]: e["published_name"] for e in contract}
+        renamed = [m.get(n, n) for n in info["header"]]
+        out += [(f["feed_id"], fid, "unexpected", i, n) for i, n in enumerate(info["header"]) if n not in sources]
+        out += [
+            (f["feed_id"], fid, "missing", e["position"], e["published_name"])
+            for e in contract
+            if e["published_name"] != PERIOD and e["published_name"] not in renamed
+        ]
+    return out
