@@ -47,7 +47,8 @@ def _unquote(field: Column) -> Column:
     inner = F.regexp_extract(field, _QUOTED_INNER, 1)
     tail = F.regexp_extract(field, _QUOTED_TAIL, 1)
     return F.when(
-        field.rlike(_QUOTED_HEAD), F.concat(F.replace(inner, F.lit('""'), F.lit('"')), tail)
+        field.startswith('"') & field.rlike(_QUOTED_HEAD),
+        F.concat(F.replace(inner, F.lit('""'), F.lit('"')), tail),
     ).otherwise(field)
 
 

@@ -18,12 +18,32 @@ splits a skewed file's partition otherwise.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from snapkeep.functions.csv_text import count_fields, split_record, strip_bom, strip_line_end
 
 
+def spread(records: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """Spread records over the cluster when the table arrives in few partitions.
+
+    Parsing is the costly step; a table stored as a handful of unsplittable
+    row groups would otherwise be parsed by a handful of tasks, once per
+    pass.  Such a table (small by construction: few row groups) is
+    hash-partitioned on ``(file_id, record_no)`` and kept in executor
+    memory, spilling to disk, so every pass of a job reads it in parallel
+    and the scan and shuffle happen once.  Tables that already scan as many
+    partitions are returned unchanged: no shuffle, no cache.  A lost
+    executor's cached blocks are recomputed from the scan.
+    """
+    spark = records.sparkSession
+    wanted = min_partitions or 2 * spark.sparkContext.defaultParallelism
+    if records.rdd.getNumPartitions() >= wanted:
+        return records
+    return records.repartition(wanted, "file_id", "record_no").persist(StorageLevel.MEMORY_AND_DISK)
+
+
 def file_lines(records: DataFrame) -> DataFrame:
     """Records with the line end removed: ``file_id, record_no, line``."""
     return records.select("file_id", "record_no", strip_line_end(F.col("record")).alias("line"))
@@ -42,20 +62,25 @@ def file_headers(records: DataFrame) -> DataFrame:
     after the header) and ``max_fields`` (field count of the widest
     non-blank record, header included).  A data row is longer than the header
     exactly when ``max_fields > size(header)``.
+
+    The per-file numbers come from a hash aggregation of fixed-width values
+    (partial aggregation before the shuffle); the header text is then
+    fetched by an equi-join on ``(file_id, record_no)``.  Unused outputs are
+    pruned, so ``max_fields`` is only computed when a caller reads it.
     """
     lines = nonblank_lines(records)
     per_file = lines.groupBy("file_id").agg(
         F.min("record_no").alias("header_no"),
-        F.min_by("line", "record_no").alias("header_line"),
-        F.count(F.lit(1)).alias("lines"),
-        F.max(count_fields(F.col("line"))).alias("max_fields"),
+        (F.count(F.lit(1)) - 1).alias("data_rows"),
+        F.max(count_fields(F.col("line"))).cast("int").alias("max_fields"),
     )
-    return per_file.select(
+    head = lines.withColumnRenamed("record_no", "header_no").join(per_file, ["file_id", "header_no"])
+    return head.select(
         "file_id",
         "header_no",
-        split_record(strip_bom(F.col("header_line"))).alias("header"),
-        (F.col("lines") - 1).alias("data_rows"),
-        F.col("max_fields").cast("int").alias("max_fields"),
+        split_record(strip_bom(F.col("line"))).alias("header"),
+        "data_rows",
+        "max_fields",
     )
 
 

@@ -1,23 +1,32 @@
 """A deployment's stored files, as the frames the jobs share.
 
-``StoredFiles`` bundles the manifest and the per-file header facts so that a
-job builds them once and every operator it composes refers to the same plan.
-Nothing here is materialised: each property is a lazy DataFrame.
+``StoredFiles`` bundles the manifest and the per-file header facts.  Both
+are small (one row per file) and are read many times by one job, so each is
+computed once, on first use, and kept in executor memory (spilling to
+disk); a lost executor's blocks are recomputed from their short lineage.
+The records table itself is never collected; jobs make one pass over it per
+output.
 """
 
 from __future__ import annotations
 
 from functools import cached_property
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from snapkeep.operators.files import snapshot_files
 from snapkeep.sources.manifest import file_manifest
-from snapkeep.sources.records import file_headers
+from snapkeep.sources.records import file_headers, spread
 from snapkeep.sources.tables import Tables
 
 
+def materialize(df: DataFrame) -> DataFrame:
+    """Keep a small frame that a job reads many times (computed on first use)."""
+    return df.persist(StorageLevel.MEMORY_AND_DISK)
+
+
 class StoredFiles:
     """Manifest and header facts of one deployment's tables."""
 
@@ -28,9 +37,10 @@ class StoredFiles:
     def spark(self):
         return self.tables.spark
 
-    @property
+    @cached_property
     def records(self) -> DataFrame:
-        return self.tables.export_records
+        """The records table, spread for parsing when it scans as few partitions."""
+        return spread(self.tables.export_records)
 
     @property
     def feeds(self) -> DataFrame:
@@ -39,7 +49,7 @@ class StoredFiles:
     @cached_property
     def manifest(self) -> DataFrame:
         """One current row per stored file."""
-        return file_manifest(self.tables.file_listing)
+        return materialize(file_manifest(self.tables.file_listing))
 
     @cached_property
     def csv_files(self) -> DataFrame:
@@ -47,18 +57,13 @@ class StoredFiles:
         return self.manifest.where(F.col("name").endswith(".csv"))
 
     def headers_of(self, files: DataFrame) -> DataFrame:
-        """Header facts for the files in ``files`` (any frame with ``file_id``).
-
-        The records are semi-joined to the wanted files before the
-        aggregation, so only their records are parsed.
-        """
-        wanted = self.records.join(files.select("file_id").distinct(), "file_id", "left_semi")
-        return file_headers(wanted)
+        """Header facts for the files in ``files`` (any frame with ``file_id``)."""
+        return self.headers.join(files.select("file_id").distinct(), "file_id", "left_semi")
 
     @cached_property
     def headers(self) -> DataFrame:
-        """Header facts of every file with a non-blank record."""
-        return file_headers(self.records)
+        """Header facts of every file with a non-blank record (one pass, materialised)."""
+        return materialize(file_headers(self.records))
 
     def history_datasets(self) -> DataFrame:
         """Per feed, its history files: folder equals ``history_folder``, name ends '.csv'.

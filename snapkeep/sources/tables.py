@@ -18,7 +18,7 @@ Reading is lazy; Catalyst prunes columns and pushes filters into the scans.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -32,17 +32,39 @@ TABLE_NAMES = (
 )
 
 
-@dataclass(frozen=True)
 class Tables:
-    """Lazily read inputs of one deployment."""
+    """Inputs of one deployment, each read on first use."""
 
-    spark: SparkSession
-    feeds: DataFrame
-    file_listing: DataFrame
-    export_records: DataFrame
-    column_contract: DataFrame
-    rename_requests: DataFrame
-    job_runs: DataFrame
+    def __init__(self, spark: SparkSession, folder: str):
+        self.spark = spark
+        self.folder = folder.rstrip("/")
+
+    def _read(self, name: str) -> DataFrame:
+        return read_table(self.spark, self.folder, name)
+
+    @cached_property
+    def feeds(self) -> DataFrame:
+        return self._read("feeds")
+
+    @cached_property
+    def file_listing(self) -> DataFrame:
+        return self._read("file_listing")
+
+    @cached_property
+    def export_records(self) -> DataFrame:
+        return self._read("export_records")
+
+    @cached_property
+    def column_contract(self) -> DataFrame:
+        return self._read("column_contract")
+
+    @cached_property
+    def rename_requests(self) -> DataFrame:
+        return self._read("rename_requests")
+
+    @cached_property
+    def job_runs(self) -> DataFrame:
+        return self._read("job_runs")
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -51,6 +73,5 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 def read_tables(spark: SparkSession, folder: str) -> Tables:
-    """Read all six tables of a deployment from ``folder``."""
-    frames = {name: read_table(spark, folder, name) for name in TABLE_NAMES}
-    return Tables(spark=spark, **frames)
+    """The six tables of a deployment in ``folder``, read lazily."""
+    return Tables(spark, folder)

@@ -44,7 +44,7 @@ from snapkeep.operators.drift import (
     unexpected_names,
 )
 from snapkeep.operators.files import is_export_name
-from snapkeep.sources.records import file_headers, header_is_defective, has_long_row
+from snapkeep.sources.records import file_headers, has_long_row, header_is_defective
 from snapkeep.sources.tables import Tables, read_tables
 
 log = logging.getLogger(__name__)
