@@ -23,6 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from snapkeep.functions.csv_text import count_fields, split_record, strip_bom, strip_line_end
+from snapkeep.sources.shared import keep_now
 
 
 def spread(records: DataFrame, min_partitions: int | None = None) -> DataFrame:
@@ -64,15 +65,17 @@ def file_headers(records: DataFrame) -> DataFrame:
     exactly when ``max_fields > size(header)``.
 
     The per-file numbers come from a hash aggregation of fixed-width values
-    (partial aggregation before the shuffle); the header text is then
-    fetched by an equi-join on ``(file_id, record_no)``.  Unused outputs are
-    pruned, so ``max_fields`` is only computed when a caller reads it.
+    (partial aggregation before the shuffle), kept and measured; the header
+    text is then fetched by an equi-join on ``(file_id, record_no)``, a
+    broadcast join while the per-file table is small.
     """
     lines = nonblank_lines(records)
-    per_file = lines.groupBy("file_id").agg(
-        F.min("record_no").alias("header_no"),
-        (F.count(F.lit(1)) - 1).alias("data_rows"),
-        F.max(count_fields(F.col("line"))).cast("int").alias("max_fields"),
+    per_file = keep_now(
+        lines.groupBy("file_id").agg(
+            F.min("record_no").alias("header_no"),
+            (F.count(F.lit(1)) - 1).alias("data_rows"),
+            F.max(count_fields(F.col("line"))).cast("int").alias("max_fields"),
+        )
     )
     head = lines.withColumnRenamed("record_no", "header_no").join(per_file, ["file_id", "header_no"])
     return head.select(
@@ -98,11 +101,13 @@ def data_rows(records: DataFrame, headers: DataFrame) -> DataFrame:
     """Data rows of the files in ``headers``, with fields split.
 
     ``headers`` is any frame with ``file_id`` and ``header_no`` (typically a
-    filtered :func:`file_headers`); its other columns are carried along.  The
-    result has ``file_id, record_no, fields`` plus those columns.
+    filtered :func:`file_headers`); its other columns are carried along.  It
+    is kept and measured first, so the join broadcasts it when it is small
+    and the records are not shuffled.  The result has ``file_id, record_no,
+    fields`` plus those columns.
     """
     lines = nonblank_lines(records)
-    joined = lines.join(headers, "file_id").where(F.col("record_no") > F.col("header_no"))
+    joined = lines.join(keep_now(headers), "file_id").where(F.col("record_no") > F.col("header_no"))
     return joined.withColumn("fields", split_record(F.col("line"))).drop("line")
 
 

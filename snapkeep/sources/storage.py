@@ -12,21 +12,16 @@ from __future__ import annotations
 
 from functools import cached_property
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from snapkeep.operators.files import snapshot_files
 from snapkeep.sources.manifest import file_manifest
 from snapkeep.sources.records import file_headers, spread
+from snapkeep.sources.shared import keep
 from snapkeep.sources.tables import Tables
 
 
-def materialize(df: DataFrame) -> DataFrame:
-    """Keep a small frame that a job reads many times (computed on first use)."""
-    return df.persist(StorageLevel.MEMORY_AND_DISK)
-
-
 class StoredFiles:
     """Manifest and header facts of one deployment's tables."""
 
@@ -49,7 +44,7 @@ class StoredFiles:
     @cached_property
     def manifest(self) -> DataFrame:
         """One current row per stored file."""
-        return materialize(file_manifest(self.tables.file_listing))
+        return keep(file_manifest(self.tables.file_listing))
 
     @cached_property
     def csv_files(self) -> DataFrame:
@@ -63,7 +58,7 @@ class StoredFiles:
     @cached_property
     def headers(self) -> DataFrame:
         """Header facts of every file with a non-blank record (one pass, materialised)."""
-        return materialize(file_headers(self.records))
+        return keep(file_headers(self.records))
 
     def history_datasets(self) -> DataFrame:
         """Per feed, its history files: folder equals ``history_folder``, name ends '.csv'.

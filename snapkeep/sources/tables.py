@@ -22,14 +22,27 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
-TABLE_NAMES = (
-    "feeds",
-    "file_listing",
-    "export_records",
-    "column_contract",
-    "rename_requests",
-    "job_runs",
-)
+# Column layout of each table; reading with it skips footer-based inference.
+SCHEMAS = {
+    "feeds": (
+        "feed_id bigint, feed_code string, landing_folder string, report_name string, "
+        "current_folder string, history_folder string, snapshot_base string, contract_id int, "
+        "archive_max_days int, reject_empty boolean"
+    ),
+    "file_listing": (
+        "file_id bigint, listed_at timestamp, area string, path string, size_bytes bigint, modified_at timestamp"
+    ),
+    "export_records": "file_id bigint, record_no bigint, record string",
+    "column_contract": (
+        "entry_id int, contract_id int, position int, source_name string, published_name string"
+    ),
+    "rename_requests": "request_id bigint, pair_no int, old_name string, new_name string",
+    "job_runs": (
+        "run_id bigint, requested_at timestamp, feed_id bigint, mode string, school_year string, "
+        "rename_request_id bigint"
+    ),
+}
+TABLE_NAMES = tuple(SCHEMAS)
 
 
 class Tables:
@@ -68,8 +81,9 @@ class Tables:
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Read one table, ``<folder>/<name>.parquet``."""
-    return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
+    """Read one table, ``<folder>/<name>.parquet``, with its known layout."""
+    reader = spark.read.schema(SCHEMAS[name]) if name in SCHEMAS else spark.read
+    return reader.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
 def read_tables(spark: SparkSession, folder: str) -> Tables:

@@ -196,7 +196,7 @@ class DropProcessor:
         judged = judge_drops(self.tables, new_drops(self.tables, fresh))
         out = self.on_drops(judged, _earlier(spark, self.out_path, self.out_schema, epoch), epoch)
         out.write.mode("overwrite").parquet(f"{self.out_path}/epoch={epoch}")
-        log.info("batch %s: %s new files", epoch, fresh.count())
+        log.info("batch %s processed", epoch)
         fresh.unpersist()
 
     def results(self) -> DataFrame:
@@ -272,12 +272,12 @@ def _stream_run(spark: SparkSession, folder: str, on_drops, schema: str, chunks:
     return processor.results()
 
 
-def ingest_new_drops(spark: SparkSession, folder: str, chunks: int = 3) -> DataFrame:
+def ingest_new_drops(spark: SparkSession, folder: str, chunks: int = 2) -> DataFrame:
     """Stream the listing and load each new export once; see the module notes."""
     return _stream_run(spark, folder, ingest_results, DROP_SCHEMA, chunks)
 
 
-def drift_alerts_stream(spark: SparkSession, folder: str, chunks: int = 3) -> DataFrame:
+def drift_alerts_stream(spark: SparkSession, folder: str, chunks: int = 2) -> DataFrame:
     """Stream the listing and report each new export's drift against its contract once."""
     def on_drops(judged: DataFrame, earlier: DataFrame, epoch: int) -> DataFrame:
         return drift_alerts(read_tables(spark, folder), judged)
