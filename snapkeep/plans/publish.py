@@ -169,17 +169,26 @@ def publish_snapshots(
     root: str,
     period: str = "2025",
     raise_on_reject: bool = True,
+    contract_order: bool = False,
 ) -> dict[str, int]:
     """Load each feed's newest export and publish it as the period's snapshot.
 
     Accepted feeds get ``<current_folder>/<snapshot_base>_<period>.csv``,
-    replaced wholly, also when it has no data rows.  A rejected feed's
-    snapshot is left untouched; after publishing the others,
+    replaced wholly, also when it has no data rows.  With
+    ``contract_order`` the snapshot holds exactly the contract's columns in
+    contract order, and the dropped extra columns are logged.  A rejected
+    feed's snapshot is left untouched; after publishing the others,
     :class:`LoadRejected` names each rejected feed and why.
     """
     spark = store.spark
     decisions = ip.ingest_decisions(store)
     rows = ip.ingest_rows(store, decisions, period)
+    if contract_order:
+        for r in ip.dropped_extras(decisions).collect():
+            log.info("feed %s: export %s, extra columns dropped: %s", r["feed_id"], r["file_id"], r["dropped"])
+        names = F.transform("entries", lambda e: e["name"])
+        decisions = decisions.withColumn("published", names)
+        rows = rows.withColumn("values", F.transform(ip.contract_order_values(period), lambda c: c["value"]))
     feeds = store.feeds.select("feed_id", "current_folder", "snapshot_base")
     plan = decisions.join(feeds, "feed_id").select(
         "feed_id",
@@ -261,6 +270,24 @@ def rename_history(store: StoredFiles, root: str, mapping: dict[str, str]) -> di
     return written
 
 
+def write_schema_documents(store: StoredFiles, root: str, period: str = "2025") -> dict[str, int]:
+    """Write each feed's snapshot schema description as a JSON document.
+
+    The document goes to ``<current_folder>/<snapshot_base>_<period>.schema.json``
+    beside the snapshot, staged and swapped like every other write.
+    """
+    from snapkeep.operators.headers import describe_schema
+
+    snaps = store.snapshot_headers(period)
+    docs = describe_schema(snaps).join(store.feeds.select("feed_id", "current_folder", "snapshot_base"), "feed_id")
+    targets = [
+        Target(int(r["feed_id"]), f"{r['current_folder']}/{r['snapshot_base']}_{period}.schema.json", r["schema_json"], 0)
+        for r in docs.collect()
+    ]
+    empty = store.spark.createDataFrame([], "key bigint, record string")
+    return publish(store.spark, root, empty, targets) if targets else {}
+
+
 def move_to_archive(spark: SparkSession, root: str, moves: Iterable[tuple[str, str]]) -> int:
     """Move landing files to their archive paths (``from_path, to_path`` pairs).
 

@@ -8,6 +8,7 @@ parameters with the defaults of the standard daily run.
 from __future__ import annotations
 
 import datetime as dt
+import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,9 +18,12 @@ from snapkeep.functions.csv_text import count_fields
 from snapkeep.operators import files as fo
 from snapkeep.operators import headers as ho
 from snapkeep.sources.records import data_rows, header_is_defective, nonblank_lines, row_cells
+from snapkeep.sources.shared import keep_now
 from snapkeep.sources.storage import StoredFiles
 from snapkeep.sources.tables import read_tables
 
+log = logging.getLogger(__name__)
+
 UTC = dt.timezone.utc
 RUN_AS_OF = dt.datetime(2025, 7, 15, tzinfo=UTC)
 READY_AS_OF = dt.datetime(2025, 6, 1, tzinfo=UTC)
@@ -107,6 +111,35 @@ def load_audit(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def load_audit_totals(spark: SparkSession, folder: str) -> tuple[int, int]:
+    """Log and return the files and data rows of :func:`load_audit` for this run."""
+    totals = load_audit(spark, folder).agg(
+        F.count(F.lit(1)).alias("files"), F.coalesce(F.sum("data_rows"), F.lit(0)).alias("rows")
+    ).first()
+    log.info("load audit: %s CSV files, %s data rows", totals["files"], totals["rows"])
+    return int(totals["files"]), int(totals["rows"])
+
+
+def repeated_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """Data rows that occur more than once within a CSV file, with their count.
+
+    Exports repeat records (the same application listed twice); loads keep
+    the repeats, so this report shows how many rows are copies.  One row per
+    file and repeated record text (line end removed): ``file_id, record,
+    copies``.  Counting combines map-side, so a large file adds no skew.
+    """
+    s = _store(spark, folder)
+    heads = s.csv_files.select("file_id").join(s.headers, "file_id").select("file_id", "header_no")
+    lines = nonblank_lines(s.records).join(keep_now(heads), "file_id").where(
+        F.col("record_no") > F.col("header_no")
+    )
+    return (
+        lines.groupBy("file_id", F.col("line").alias("record"))
+        .agg(F.count(F.lit(1)).alias("copies"))
+        .where(F.col("copies") >= 2)
+    )
+
+
 def empty_exports(spark: SparkSession, folder: str) -> DataFrame:
     """Matching exports with no data rows, and whether their load must fail."""
     s = _store(spark, folder)
@@ -170,6 +203,8 @@ def ragged_records(spark: SparkSession, folder: str) -> DataFrame:
     heads = s.csv_files.select("file_id").join(s.headers, "file_id").select(
         "file_id", "header_no", F.size("header").cast("int").alias("header_fields")
     )
-    lines = nonblank_lines(s.records).join(heads, "file_id").where(F.col("record_no") > F.col("header_no"))
+    lines = nonblank_lines(s.records).join(keep_now(heads), "file_id").where(
+        F.col("record_no") > F.col("header_no")
+    )
     counted = lines.select("file_id", "record_no", count_fields(F.col("line")).cast("int").alias("fields"), "header_fields")
     return counted.where(F.col("fields") != F.col("header_fields"))

@@ -30,8 +30,8 @@ def spread(records: DataFrame, min_partitions: int | None = None) -> DataFrame:
     """Spread records over the cluster when the table arrives in few partitions.
 
     Parsing is the costly step; a table stored as a handful of unsplittable
-    row groups would otherwise be parsed by a handful of tasks, once per
-    pass.  Such a table (small by construction: few row groups) is
+    row groups (fewer partitions than half the cores) would otherwise be
+    parsed by a handful of tasks, once per pass.  Such a table (small by construction: few row groups) is
     hash-partitioned on ``(file_id, record_no)`` and kept in executor
     memory, spilling to disk, so every pass of a job reads it in parallel
     and the scan and shuffle happen once.  Tables that already scan as many
@@ -39,9 +39,10 @@ def spread(records: DataFrame, min_partitions: int | None = None) -> DataFrame:
     executor's cached blocks are recomputed from the scan.
     """
     spark = records.sparkSession
-    wanted = min_partitions or 2 * spark.sparkContext.defaultParallelism
-    if records.rdd.getNumPartitions() >= wanted:
+    cores = spark.sparkContext.defaultParallelism
+    if records.rdd.getNumPartitions() >= max(1, cores // 2):
         return records
+    wanted = min_partitions or 2 * cores
     return records.repartition(wanted, "file_id", "record_no").persist(StorageLevel.MEMORY_AND_DISK)
 
 

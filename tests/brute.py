@@ -875,3 +875,31 @@ def drift_alerts_stream(t, files):
             if e["published_name"] != PERIOD and e["published_name"] not in renamed
         ]
     return out
+
+
+def repeated_rows(t, files):
+    out = []
+    # Raw data lines (line end removed) per file, after the first non-blank one.
+    by_file = defaultdict(list)
+    for r in t["export_records"]:
+        line = r["record"][:-1] if r["record"].endswith("\r") else r["record"]
+        if line != "":
+            by_file[r["file_id"]].append((r["record_no"], line))
+    csv_files = _csv_manifest(t)
+    for fid, lines in by_file.items():
+        if fid not in csv_files:
+            continue
+        lines.sort()
+        c = Counter(line for _, line in lines[1:])
+        out += [(fid, line, n) for line, n in c.items() if n >= 2]
+    return out
+
+
+def ingest_and_refresh_models(t, files):
+    per = defaultdict(lambda: [0, 0, None])
+    for feed, fid, no, i, n, v in ingest_snapshot(t, files):
+        e = per[(feed, n)]
+        e[0] += 1
+        e[1] += v is not None
+        e[2] = i if e[2] is None else min(e[2], i)
+    return [(feed, n, a, b, c) for (feed, n), (a, b, c) in per.items()]

@@ -25,7 +25,7 @@ NEEDS_FILES = {
     "missing_columns", "unexpected_columns", "snapshot_csv_records", "union_exports", "align_history",
     "history_rewrite_audit", "rename_history", "rename_then_align_history", "rename_request_check",
     "history_drift_report", "header_layouts", "column_lineage", "period_consistency", "describe_schema",
-    "schema_change_report", "published_applications",
+    "schema_change_report", "published_applications", "repeated_rows", "ingest_and_refresh_models",
 }
 
 JOBS = {
@@ -67,6 +67,8 @@ JOBS = {
     "describe_schema": hj.describe_schema,
     "schema_change_report": hj.schema_change_report,
     "published_applications": hj.published_applications,
+    "repeated_rows": sr.repeated_rows,
+    "ingest_and_refresh_models": ij.ingest_and_refresh_models,
 }
 
 HEAVY = [

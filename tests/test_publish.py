@@ -99,3 +99,35 @@ def test_empty_dataset_gets_a_header_only_file(spark, scratch_dir):
     pub.publish(spark, scratch_dir, rows, [pub.Target(7, "store/y/empty_2025.csv", "a,b", 0)])
     header, data = read_dataset(os.path.join(scratch_dir, "store/y/empty_2025.csv"))
     assert header == ["a", "b"] and data == []
+
+
+def test_contract_order_snapshot_has_contract_columns(spark, scratch_dir):
+    store = StoredFiles(read_tables(spark, scale_folder("sf0.001")))
+    written = pub.publish_snapshots(store, scratch_dir, raise_on_reject=False, contract_order=True)
+    t, files = tables("sf0.001")
+    contracts = brute._contracts(t)
+    feeds = {f["feed_id"]: f for f in t["feeds"]}
+    want = Counter(r[:3] for r in brute.ingest_snapshot_contract_order(t, files))
+    for feed, j in brute.ingest_judgement(t, files).items():
+        if j["outcome"] != "loaded":
+            continue
+        f = feeds[feed]
+        header, rows = read_dataset(os.path.join(scratch_dir, f"{f['current_folder']}/{f['snapshot_base']}_2025.csv"))
+        assert header == [e["published_name"] for e in contracts[f["contract_id"]]]
+        assert all(len(r) == len(header) for r in rows)
+    assert sum(written.values()) == sum(1 for _ in {k[:3] for k in want})
+
+
+def test_schema_documents(spark, scratch_dir):
+    import json
+
+    store = StoredFiles(read_tables(spark, scale_folder("sf0.001")))
+    written = pub.write_schema_documents(store, scratch_dir)
+    t, files = tables("sf0.001")
+    want = {row[1]: json.loads(row[2]) for row in brute.describe_schema(t, files)}
+    assert len(written) == len(want)
+    for path in written:
+        parts = [p for p in glob.glob(os.path.join(scratch_dir, path, "part-*")) if os.path.getsize(p) > 0]
+        doc = json.loads(open(parts[0], encoding="utf-8").read())
+        assert all(d["mode"] == "NULLABLE" and d["type"] == "STRING" for d in doc)
+        assert doc in want.values()
