@@ -102,9 +102,18 @@ def new_drops(tables: Tables, firsts: DataFrame) -> DataFrame:
 
 
 def judge_drops(tables: Tables, drops: DataFrame, period_column: str = PERIOD_COLUMN) -> DataFrame:
-    """Drops with their header, renamed header, missing entries and verdict."""
-    wanted = tables.export_records.join(drops.select("file_id"), "file_id", "left_semi")
-    heads = file_headers(wanted)
+    """Drops with their header, renamed header, missing entries and verdict.
+
+    A micro-batch holds few new drops, so their ids are read (bounded by the
+    batch) and pushed into the records scan as a literal filter, which
+    parquet statistics use to skip row groups of other files.  The records
+    table is re-read per batch so files added since the stream started are
+    seen.
+    """
+    drops = drops.persist()
+    ids = [r["file_id"] for r in drops.select("file_id").distinct().collect()]
+    records = read_tables(tables.spark, tables.folder).export_records.where(F.col("file_id").isin(ids))
+    heads = file_headers(records)
     heads = heads.select("file_id", "header", "data_rows", has_long_row(heads).alias("long_row"))
     maps = contract_maps(tables.column_contract)
     d = drops.join(heads, "file_id", "left").join(maps, "contract_id", "left")
@@ -193,10 +202,11 @@ class DropProcessor:
         fresh = firsts.join(seen, "file_id", "left_anti")
         fresh = fresh.persist()
         fresh.select("file_id").write.mode("overwrite").parquet(f"{self.seen_path}/epoch={epoch}")
-        judged = judge_drops(self.tables, new_drops(self.tables, fresh))
+        judged = judge_drops(self.tables, new_drops(self.tables, fresh)).persist()
         out = self.on_drops(judged, _earlier(spark, self.out_path, self.out_schema, epoch), epoch)
         out.write.mode("overwrite").parquet(f"{self.out_path}/epoch={epoch}")
         log.info("batch %s processed", epoch)
+        judged.unpersist()
         fresh.unpersist()
 
     def results(self) -> DataFrame:
