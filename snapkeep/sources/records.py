@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from snapkeep.functions.csv_text import count_fields, split_record, strip_bom, strip_line_end
-from snapkeep.sources.shared import keep_now
+from snapkeep.sources.shared import keep_counted, keep_now
 
 
 def spread(records: DataFrame, min_partitions: int | None = None) -> DataFrame:
@@ -98,17 +98,27 @@ def has_long_row(headers: DataFrame) -> Column:
     return headers["max_fields"] > F.size(headers["header"])
 
 
+# Largest file set pushed into the records scan as a literal ``file_id`` list.
+MAX_PUSHED_FILES = 1000
+
+
 def data_rows(records: DataFrame, headers: DataFrame) -> DataFrame:
     """Data rows of the files in ``headers``, with fields split.
 
     ``headers`` is any frame with ``file_id`` and ``header_no`` (typically a
     filtered :func:`file_headers`); its other columns are carried along.  It
     is kept and measured first, so the join broadcasts it when it is small
-    and the records are not shuffled.  The result has ``file_id, record_no,
+    and the records are not shuffled; when it names at most
+    :data:`MAX_PUSHED_FILES` files their ids are also pushed into the
+    records scan, where parquet statistics skip other files' row groups.  The result has ``file_id, record_no,
     fields`` plus those columns.
     """
+    plan, files = keep_counted(headers)
+    if files <= MAX_PUSHED_FILES:
+        ids = [r["file_id"] for r in plan.select("file_id").collect()]
+        records = records.where(F.col("file_id").isin(ids))
     lines = nonblank_lines(records)
-    joined = lines.join(keep_now(headers), "file_id").where(F.col("record_no") > F.col("header_no"))
+    joined = lines.join(plan, "file_id").where(F.col("record_no") > F.col("header_no"))
     return joined.withColumn("fields", split_record(F.col("line"))).drop("line")
 
 

@@ -26,3 +26,9 @@ def keep_now(df: DataFrame) -> DataFrame:
     kept = keep(df)
     kept.count()
     return kept
+
+
+def keep_counted(df: DataFrame) -> tuple[DataFrame, int]:
+    """Persist a frame, compute it now and return it with its row count."""
+    kept = keep(df)
+    return kept, kept.count()
