@@ -49,7 +49,7 @@ def _exists(spark: SparkSession, path: str) -> bool:
     return jpath.getFileSystem(spark._jsc.hadoopConfiguration()).exists(jpath)
 
 
-def read_export(spark: SparkSession, path: str, markers: Sequence[str] | None = DEFAULT_MARKERS) -> DataFrame:
+def read_export(spark: SparkSession, path: str | Sequence[str], markers: Sequence[str] | None = DEFAULT_MARKERS) -> DataFrame:
     """Read one CSV export (a file or a folder of parts) with every column as text.
 
     A missing path, a file without columns, a blank or repeated header name,
@@ -58,8 +58,9 @@ def read_export(spark: SparkSession, path: str, markers: Sequence[str] | None =
     checking that it stays empty.  Cells equal to a marker become null
     unless ``markers`` is None.
     """
-    if not _exists(spark, path):
-        raise FileNotFoundError(path)
+    for p in [path] if isinstance(path, str) else path:
+        if not _exists(spark, p):
+            raise FileNotFoundError(p)
     opts = dict(READ_OPTIONS, header="false")
     first = spark.read.options(**opts).csv(path).first()
     if first is None:
@@ -99,3 +100,37 @@ def folder_listing(spark: SparkSession, root: str, recursive: bool = False) -> D
         F.col("length").alias("size_bytes"),
         F.col("modificationTime").alias("modified_at"),
     )
+
+
+def file_headers_of(spark: SparkSession, paths: Sequence[str]) -> dict[str, str]:
+    """The first line (header text) of each CSV file, in one scan.
+
+    Lines are read as text with their file; within a file's task lines keep
+    file order, so the smallest generated row id per file is its first line.
+    Only one line per file reaches the driver.
+    """
+    lines = spark.read.text(list(paths)).select(
+        F.col("_metadata.file_path").alias("file"), F.monotonically_increasing_id().alias("row"), "value"
+    )
+    first = lines.groupBy("file").agg(F.min_by("value", "row").alias("header"))
+    return {r["file"]: (r["header"] or "").lstrip("\ufeff").rstrip("\r") for r in first.collect()}
+
+
+def read_history(spark: SparkSession, paths: Sequence[str], markers: Sequence[str] | None = DEFAULT_MARKERS) -> DataFrame:
+    """Read many CSV files, each under its own header, as one table by column name.
+
+    Files are grouped by exact header text, each group is read with one
+    scan, and the groups are combined by name (gaps null).  ``_file`` holds
+    each row's source file.
+    """
+    from snapkeep.operators.columns import union_exports
+
+    headers = file_headers_of(spark, paths)
+    groups: dict[str, list[str]] = {}
+    for file, header in headers.items():
+        groups.setdefault(header, []).append(file)
+    parts = []
+    for files in groups.values():
+        df = read_export(spark, files[0] if len(files) == 1 else files, markers)
+        parts.append(df.withColumn("_file", F.col("_metadata.file_path")))
+    return union_exports(parts)

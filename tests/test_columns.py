@@ -123,3 +123,14 @@ def test_folder_listing(spark, scratch_dir):
     write(scratch_dir, "_hidden.lock", "")
     listed = rows(folder_listing(spark, scratch_dir).select("name", "size_bytes"))
     assert listed == [("f 2023+x.csv", 4)]
+
+
+def test_read_history_groups_files_by_header(spark, scratch_dir):
+    from snapkeep.sources.csv_files import read_history
+
+    a = write(scratch_dir, "h_2019.csv", "a,b\nA1,B1\n")
+    b = write(scratch_dir, "h_2020.csv", "b,a,c\nB2,A2,C2\n")
+    c = write(scratch_dir, "h_2021.csv", "a,b\nA3,B3\n")
+    df = read_history(spark, [a, b, c])
+    got = sorted((r["a"], r["b"], r["c"], os.path.basename(r["_file"])) for r in df.collect())
+    assert got == [("A1", "B1", None, "h_2019.csv"), ("A2", "B2", "C2", "h_2020.csv"), ("A3", "B3", None, "h_2021.csv")]
