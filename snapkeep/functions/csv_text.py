@@ -7,7 +7,8 @@ run inside the JVM, fused into the surrounding projection.
 Dialect: fields are separated by commas; a field that starts with a double
 quote is quoted, a doubled quote inside it stands for one quote, and commas,
 CR and LF inside quotes are data.  Text after a closing quote up to the next
-comma is kept as is, and a quote inside an unquoted field is literal.  A
+comma is kept as is, a quote inside an unquoted field is literal, and a
+quote that is never closed runs to the end of the record.  A
 record that ends in CR comes from a file with CRLF line ends: the CR is part
 of the line end, not of the last field.
 """
@@ -22,7 +23,9 @@ from pyspark.sql import functions as F
 # last one, is exactly one non-empty match.  Possessive quantifiers keep the
 # JVM regex engine linear on fields of many kilobytes.
 _QUOTED = r'"[^"]*+(?:""[^"]*+)*+"'
-FIELD_PATTERN = r"(?s),(" + _QUOTED + r"[^,]*+|[^,]*+)"
+# A quote that is never closed runs to the end of the record, commas included.
+_OPEN_TO_END = r'"[^"]*+(?:""[^"]*+)*+\z'
+FIELD_PATTERN = r"(?s),(" + _QUOTED + r"[^,]*+|" + _OPEN_TO_END + r"|[^,]*+)"
 _QUOTED_HEAD = r"(?s)^" + _QUOTED
 _QUOTED_INNER = r'(?s)^"([^"]*+(?:""[^"]*+)*+)"'
 _QUOTED_TAIL = r"(?s)^" + _QUOTED + r"(.*)$"
@@ -46,10 +49,15 @@ def strip_bom(text: Column) -> Column:
 def _unquote(field: Column) -> Column:
     inner = F.regexp_extract(field, _QUOTED_INNER, 1)
     tail = F.regexp_extract(field, _QUOTED_TAIL, 1)
-    return F.when(
-        field.startswith('"') & field.rlike(_QUOTED_HEAD),
-        F.concat(F.replace(inner, F.lit('""'), F.lit('"')), tail),
-    ).otherwise(field)
+    unclosed = F.substring(field, 2, 1 << 30)
+    return (
+        F.when(
+            field.startswith('"') & field.rlike(_QUOTED_HEAD),
+            F.concat(F.replace(inner, F.lit('""'), F.lit('"')), tail),
+        )
+        .when(field.startswith('"'), F.replace(unclosed, F.lit('""'), F.lit('"')))
+        .otherwise(field)
+    )
 
 
 def split_record(line: Column) -> Column:

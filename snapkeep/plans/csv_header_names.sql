@@ -13,10 +13,11 @@ WITH latest AS (
 ), fields AS (
   SELECT file_id,
          list_transform(
-           regexp_extract_all(',' || header_line, '(?s),("[^"]*(?:""[^"]*)*"[^,]*|[^,]*)', 1),
+           regexp_extract_all(',' || header_line, '(?s),("[^"]*(?:""[^"]*)*"[^,]*|"[^"]*(?:""[^"]*)*\z|[^,]*)', 1),
            lambda f: CASE WHEN regexp_matches(f, '(?s)^"[^"]*(?:""[^"]*)*"')
                      THEN replace(regexp_extract(f, '(?s)^"([^"]*(?:""[^"]*)*)"', 1), '""', '"')
                           || regexp_extract(f, '(?s)^"[^"]*(?:""[^"]*)*"(.*)$', 1)
+                     WHEN starts_with(f, '"') THEN replace(substr(f, 2), '""', '"')
                      ELSE f END) AS header
   FROM heads
 )

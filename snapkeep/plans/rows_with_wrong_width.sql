@@ -9,7 +9,7 @@ WITH latest AS (
   FROM export_records
 ), widths AS (
   SELECT file_id, record_no,
-         len(regexp_extract_all(',' || line, '(?s),("[^"]*(?:""[^"]*)*"[^,]*|[^,]*)', 1)) AS fields
+         len(regexp_extract_all(',' || line, '(?s),("[^"]*(?:""[^"]*)*"[^,]*|"[^"]*(?:""[^"]*)*\z|[^,]*)', 1)) AS fields
   FROM lines WHERE line <> ''
 ), heads AS (
   SELECT file_id, min(record_no) AS header_no, arg_min(fields, record_no) AS header_fields

@@ -34,6 +34,9 @@ CASES = [
     ('""', [""]),
     ('"",""', ["", ""]),
     ('00501,1.50,true', ["00501", "1.50", "true"]),
+    ('"abc,def', ["abc,def"]),
+    ('a,"b""c', ["a", 'b"c']),
+    ('"', [""]),
 ]
 
 
