@@ -14,8 +14,8 @@ Every run stages first and swaps last:
    a file holding a large share of the rows is written by many tasks);
 2. the staged row counts are checked against the expected counts; on any
    mismatch nothing in storage changes;
-3. each dataset is rendered from its staged partition into
-   ``<root>/_staging/<run>/out/<path>``, with the header at the top of
+3. all datasets are rendered in one job into
+   ``<root>/_staging/<run>/out/key=<key>``, with the header at the top of
    every part;
 4. only then is each target swapped in: the current dataset, if any, is
    moved aside to ``<root>/_replaced/<run>/<path>`` (kept, never deleted)
@@ -30,8 +30,6 @@ from __future__ import annotations
 import logging
 import uuid
 from collections.abc import Iterable
-from concurrent.futures import ThreadPoolExecutor
-from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -42,14 +40,11 @@ from snapkeep.plans import ingest as ip
 from snapkeep.operators.files import snapshot_path
 from snapkeep.operators.renames import map_literal
 from snapkeep.sources.records import data_rows
+from snapkeep.sources.shared import keep
 from snapkeep.sources.storage import StoredFiles
 
 log = logging.getLogger(__name__)
 
-# Row number within a task's partition: the low 33 bits of the generated id.
-_ROW_IN_PARTITION_MASK = (1 << 33) - 1
-
-
 class LoadRejected(Exception):
     """Raised after a run for the feeds whose load was rejected."""
 
@@ -62,16 +57,6 @@ class VerificationFailed(Exception):
     """Staged output does not match the expected row counts; nothing was replaced."""
 
 
-@dataclass(frozen=True)
-class Target:
-    """One dataset to write: its key, final path, header record and row count."""
-
-    key: int
-    path: str
-    header: str
-    rows: int
-
-
 class Storage:
     """File operations on a storage root through Hadoop's FileSystem API."""
 
@@ -102,33 +87,68 @@ class Storage:
         self._fs.delete(self._Path(path), True)
 
 
-def _write_text_with_header(records: DataFrame, header: str, rows: int, dest: str) -> None:
-    """Write ``record`` strings as text parts, each part starting with ``header``."""
-    spark = records.sparkSession
-    if rows == 0:
-        spark.createDataFrame([(header,)], "value string").coalesce(1).write.text(dest)
-        return
-    first = F.monotonically_increasing_id().bitwiseAND(F.lit(_ROW_IN_PARTITION_MASK)) == 0
-    value = F.when(first, F.concat(F.lit(header + "\n"), F.col("record"))).otherwise(F.col("record"))
-    records.select(value.alias("value")).write.text(dest)
+def _with_header_rows(batches):
+    """Put a header row before the first data row of each dataset in a task.
 
+    Runs once per task over Arrow batches (``key, is_data, record,
+    header``); only the first sighting of each key in the task adds a row,
+    found with vectorised ``unique``/``index``.
+    """
+    import pyarrow as pa
+    import pyarrow.compute as pc
+
+    seen: set[int] = set()
+    for batch in batches:
+        keys = batch.column("key")
+        data = pc.equal(batch.column("is_data"), 1)
+        fresh = [k for k in pc.unique(pc.filter(keys, data)).to_pylist() if k not in seen]
+        if fresh:
+            first = [pc.index(pc.if_else(data, keys, None), k).as_py() for k in fresh]
+            heads = batch.take(pa.array(first))
+            seen.update(fresh)
+            yield pa.RecordBatch.from_arrays(
+                [heads.column("key"), pa.array([0] * len(first), pa.int32()), heads.column("header")],
+                names=["key", "is_data", "record"],
+            )
+        yield pa.RecordBatch.from_arrays(
+            [keys, batch.column("is_data"), batch.column("record")], names=["key", "is_data", "record"]
+        )
+
+
+def render(staged: DataFrame, targets: DataFrame, dest: str) -> None:
+    """Write every dataset's records as text parts under ``dest/key=<key>``.
+
+    One job for all datasets.  Each task emits a header row before its first
+    row of each dataset, rows are sorted by ``(key, is_data)`` within the
+    task (so the header comes first and the partitioned writer needs no
+    other sort), and the writer starts one file per task and dataset.
+    Datasets without rows get a header-only file.
+    """
+    heads = keep(targets.select("key", "header"))
+    data = staged.select("key", F.lit(1).alias("is_data"), "record").join(heads, "key")
+    marked = data.mapInArrow(_with_header_rows, "key bigint, is_data int, record string")
+    empty = targets.where(F.col("rows") == 0).select("key", F.lit(0).alias("is_data"), F.col("header").alias("record"))
+    rows = marked.unionByName(empty).sortWithinPartitions("key", "is_data").select("key", "record")
+    rows.write.option("maxRecordsPerFile", 0).partitionBy("key").text(dest)
 
-def publish(
-    spark: SparkSession,
-    root: str,
-    rows: DataFrame,
-    targets: list[Target],
-    workers: int = 4,
-) -> dict[str, int]:
+
+def publish(spark: SparkSession, root: str, rows: DataFrame, targets: DataFrame) -> dict[str, int]:
     """Stage, verify and swap in a set of datasets.
 
     ``rows`` holds ``key`` (the dataset's key) and ``record`` (one CSV
-    record per data row).  Returns the rows written per final path.
+    record per data row); ``targets`` holds ``key, path, header, rows``
+    (the final path relative to ``root``, the header record and the
+    expected row count).  Only keys, paths and counts reach the driver.
+    Returns the rows written per final path.
     """
     store = Storage(spark, root)
     run = uuid.uuid4().hex
     staging = store.full(f"_staging/{run}")
     aside = store.full(f"_replaced/{run}")
+    targets = keep(targets.select(F.col("key").cast("bigint"), "path", "header", F.col("rows").cast("bigint")))
+    plan = {r["key"]: (r["path"], r["rows"]) for r in targets.select("key", "path", "rows").collect()}
+    if not plan:
+        return {}
     try:
         rows.select(F.col("key").cast("bigint"), "record").write.partitionBy("key").parquet(f"{staging}/rows")
         if store.exists(f"{staging}/rows"):
@@ -136,32 +156,22 @@ def publish(
         else:
             staged = spark.createDataFrame([], "record string, key bigint")
         counts = {r["key"]: r["n"] for r in staged.groupBy("key").agg(F.count(F.lit(1)).alias("n")).collect()}
-        wrong = {t.path: (t.rows, counts.get(t.key, 0)) for t in targets if counts.get(t.key, 0) != t.rows}
+        wrong = {path: (n, counts.get(k, 0)) for k, (path, n) in plan.items() if counts.get(k, 0) != n}
         if wrong:
             raise VerificationFailed(f"staged rows differ from expected for {len(wrong)} datasets: {wrong}")
-
-        def render(t: Target) -> None:
-            part = staged.where(F.col("key") == t.key).select("record")
-            _write_text_with_header(part, t.header, t.rows, f"{staging}/out/{t.path}")
-
-        with ThreadPoolExecutor(max_workers=workers) as pool:
-            list(pool.map(render, targets))
+        render(staged, targets, f"{staging}/out")
     except Exception:
         store.remove_own(staging)
         raise
-    for t in targets:
-        final = store.full(t.path)
+    for key, (path, _) in plan.items():
+        final = store.full(path)
         if store.exists(final):
-            store.move(final, f"{aside}/{t.path}")
-        store.move(f"{staging}/out/{t.path}", final)
+            store.move(final, f"{aside}/{path}")
+        store.move(f"{staging}/out/key={key}", final)
     store.remove_own(staging)
     log.info("published %d datasets (%d rows); replaced versions kept under %s",
-             len(targets), sum(t.rows for t in targets), aside)
-    return {t.path: t.rows for t in targets}
-
-
-def _collect_targets(frame: DataFrame) -> list[Target]:
-    return [Target(int(r["key"]), r["path"], r["header"], int(r["rows"])) for r in frame.collect()]
+             len(plan), sum(n for _, n in plan.values()), aside)
+    return {path: n for path, n in plan.values()}
 
 
 def publish_snapshots(
@@ -190,22 +200,25 @@ def publish_snapshots(
         decisions = decisions.withColumn("published", names)
         rows = rows.withColumn("values", F.transform(ip.contract_order_values(period), lambda c: c["value"]))
     feeds = store.feeds.select("feed_id", "current_folder", "snapshot_base")
-    plan = decisions.join(feeds, "feed_id").select(
-        "feed_id",
-        "file_id",
-        "outcome",
-        "data_rows",
-        F.col("feed_id").alias("key"),
-        snapshot_path(F.col("current_folder"), F.col("snapshot_base"), F.lit(period)).alias("path"),
-        format_record(F.col("published")).alias("header"),
-        F.coalesce(F.col("data_rows"), F.lit(0)).alias("rows"),
-    ).collect()
-    for r in plan:
+    plan = keep(
+        decisions.join(feeds, "feed_id").select(
+            "feed_id",
+            "file_id",
+            "outcome",
+            "data_rows",
+            F.col("feed_id").alias("key"),
+            snapshot_path(F.col("current_folder"), F.col("snapshot_base"), F.lit(period)).alias("path"),
+            format_record(F.col("published")).alias("header"),
+            F.coalesce(F.col("data_rows"), F.lit(0)).alias("rows"),
+        )
+    )
+    outcomes = plan.select("feed_id", "file_id", "data_rows", "outcome").collect()
+    for r in outcomes:
         log.info("feed %s: export %s, %s data rows, %s", r["feed_id"], r["file_id"], r["data_rows"], r["outcome"])
-    targets = [Target(int(r["key"]), r["path"], r["header"], int(r["rows"])) for r in plan if r["outcome"] == "loaded"]
+    targets = plan.where(F.col("outcome") == "loaded").select("key", "path", "header", "rows")
     records = rows.select(F.col("feed_id").alias("key"), format_record(F.col("values")).alias("record"))
-    written = publish(spark, root, records, targets) if targets else {}
-    rejected = {int(r["feed_id"]): r["outcome"] for r in plan if r["outcome"] != "loaded"}
+    written = publish(spark, root, records, targets)
+    rejected = {int(r["feed_id"]): r["outcome"] for r in outcomes if r["outcome"] != "loaded"}
     if rejected and raise_on_reject:
         raise LoadRejected(rejected)
     return written
@@ -242,7 +255,7 @@ def rewrite_history(
     rows = hp.aligned_rows(store, targets).select(
         F.col("file_id").alias("key"), format_record(F.col("values")).alias("record")
     )
-    written = publish(store.spark, root, rows, _collect_targets(plan))
+    written = publish(store.spark, root, rows, plan)
     log.info("rewrote %d history datasets", len(written))
     return written
 
@@ -265,7 +278,7 @@ def rename_history(store: StoredFiles, root: str, mapping: dict[str, str]) -> di
     rows = data_rows(store.records, renamed.select("file_id", "header_no")).select(
         F.col("file_id").alias("key"), format_record(F.col("fields")).alias("record")
     )
-    written = publish(store.spark, root, rows, _collect_targets(plan))
+    written = publish(store.spark, root, rows, plan)
     log.info("renamed columns in %d history datasets", len(written))
     return written
 
@@ -280,12 +293,14 @@ def write_schema_documents(store: StoredFiles, root: str, period: str = "2025")
 
     snaps = store.snapshot_headers(period)
     docs = describe_schema(snaps).join(store.feeds.select("feed_id", "current_folder", "snapshot_base"), "feed_id")
-    targets = [
-        Target(int(r["feed_id"]), f"{r['current_folder']}/{r['snapshot_base']}_{period}.schema.json", r["schema_json"], 0)
-        for r in docs.collect()
-    ]
+    targets = docs.select(
+        F.col("feed_id").alias("key"),
+        F.concat("current_folder", F.lit("/"), "snapshot_base", F.lit(f"_{period}.schema.json")).alias("path"),
+        F.col("schema_json").alias("header"),
+        F.lit(0).alias("rows"),
+    )
     empty = store.spark.createDataFrame([], "key bigint, record string")
-    return publish(store.spark, root, empty, targets) if targets else {}
+    return publish(store.spark, root, empty, targets)
 
 
 def move_to_archive(spark: SparkSession, root: str, moves: Iterable[tuple[str, str]]) -> int:

@@ -79,7 +79,7 @@ def test_rewrite_history_conforms_every_dataset(spark, scratch_dir):
 
 def test_failed_verification_changes_nothing(spark, scratch_dir):
     rows = spark.createDataFrame([(1, "a,b"), (1, "c,d")], "key int, record string")
-    targets = [pub.Target(1, "store/x/file_2024.csv", "h1,h2", 3)]
+    targets = spark.createDataFrame([(1, "store/x/file_2024.csv", "h1,h2", 3)], "key int, path string, header string, rows int")
     with pytest.raises(pub.VerificationFailed):
         pub.publish(spark, scratch_dir, rows, targets)
     assert not os.path.exists(os.path.join(scratch_dir, "store"))
@@ -94,9 +94,24 @@ def test_rejected_rename_changes_nothing(spark, scratch_dir):
     assert os.listdir(scratch_dir) == []
 
 
+def test_every_part_of_a_large_dataset_starts_with_the_header(spark, scratch_dir):
+    rows = spark.range(0, 50000, numPartitions=12).selectExpr("CAST(id % 3 AS INT) AS key", "CAST(id AS STRING) AS record")
+    targets = spark.createDataFrame(
+        [(k, f"store/z/d{k}_2025.csv", "n", n) for k, n in [(0, 16667), (1, 16667), (2, 16666)]],
+        "key int, path string, header string, rows int",
+    )
+    pub.publish(spark, scratch_dir, rows, targets)
+    for k in range(3):
+        parts = [p for p in glob.glob(os.path.join(scratch_dir, f"store/z/d{k}_2025.csv", "part-*")) if os.path.getsize(p) > 0]
+        assert len(parts) > 1
+        header, data = read_dataset(os.path.join(scratch_dir, f"store/z/d{k}_2025.csv"))
+        assert header == ["n"] and len(data) == (16667 if k < 2 else 16666)
+
+
 def test_empty_dataset_gets_a_header_only_file(spark, scratch_dir):
     rows = spark.createDataFrame([], "key int, record string")
-    pub.publish(spark, scratch_dir, rows, [pub.Target(7, "store/y/empty_2025.csv", "a,b", 0)])
+    targets = spark.createDataFrame([(7, "store/y/empty_2025.csv", "a,b", 0)], "key int, path string, header string, rows int")
+    pub.publish(spark, scratch_dir, rows, targets)
     header, data = read_dataset(os.path.join(scratch_dir, "store/y/empty_2025.csv"))
     assert header == ["a", "b"] and data == []
 
