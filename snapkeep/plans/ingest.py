@@ -194,14 +194,19 @@ def round_trip_differences(rows: DataFrame, markers=DEFAULT_MARKERS) -> DataFram
         read_names.alias("rn"),
     )
     width = F.greatest(F.size("w"), F.size("r"), F.size("wn"), F.size("rn"))
-    pos = r.select("*", F.explode(F.sequence(F.lit(0), width - 1)).alias("position"))
-    same = (
-        F.get("w", F.col("position")).eqNullSafe(F.get("r", F.col("position")))
-        & F.get("wn", F.col("position")).eqNullSafe(F.get("rn", F.col("position")))
-        & (F.col("position") < F.size("w"))
-        & (F.col("position") < F.size("r"))
-    )
-    return pos.where(~same).select(
+
+    def same(i: Column) -> Column:
+        return (
+            F.get("w", i).eqNullSafe(F.get("r", i))
+            & F.get("wn", i).eqNullSafe(F.get("rn", i))
+            & (i < F.size("w"))
+            & (i < F.size("r"))
+        )
+
+    # Positions are compared inside each row; only differing ones become rows.
+    differing = F.filter(F.sequence(F.lit(0), width - 1), lambda i: ~same(i))
+    pos = r.select("*", F.explode(differing).alias("position"))
+    return pos.select(
         "feed_id",
         "record_no",
         F.col("position").cast("int").alias("position"),

@@ -186,15 +186,19 @@ def scan_export(spark: SparkSession, folder: str) -> DataFrame:
 def marker_census(spark: SparkSession, folder: str, markers=NON_EMPTY_MARKERS) -> DataFrame:
     """Per file, column and marker, the cells a load will turn into nulls.
 
-    Counting happens before the shuffle (partial aggregation), so a file
-    holding many of the cells adds no skew.
+    Each row's cells are filtered to marker cells before they are exploded,
+    so only matching cells become rows; counting combines map-side, so a
+    file holding many of the cells adds no skew.
     """
-    cells = scan_export(spark, folder)
-    return (
-        cells.where(F.col("value").isin(*markers))
-        .groupBy("file_id", "position", "column_name", F.col("value").alias("marker"))
-        .agg(F.count(F.lit(1)).alias("cells"))
+    s = _store(spark, folder)
+    rows = data_rows(s.records, _loadable_csv(s))
+    fields = F.col("fields")
+    cells = F.transform(
+        F.col("header"),
+        lambda name, i: F.struct(i.alias("position"), name.alias("column_name"), F.get(fields, i).alias("marker")),
     )
+    hits = rows.select("file_id", F.inline(F.filter(cells, lambda c: c["marker"].isin(*markers))))
+    return hits.groupBy("file_id", "position", "column_name", "marker").agg(F.count(F.lit(1)).alias("cells"))
 
 
 def ragged_records(spark: SparkSession, folder: str) -> DataFrame:
