@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from snapkeep.functions.markers import nullify_markers
+from snapkeep.operators import files as fo
 from snapkeep.operators.files import ARCHIVE_SUBFOLDER, is_export_name
 from snapkeep.plans import ingest as ip
 from snapkeep.sources.records import data_rows, header_is_defective, has_long_row
@@ -154,3 +155,37 @@ def ingest_and_refresh_models(spark: SparkSession, folder: str, period: str = SN
         F.count("value").alias("filled"),
         F.min("position").cast("int").alias("position"),
     )
+
+
+def feed_status(
+    spark: SparkSession, folder: str, period: str = SNAPSHOT_PERIOD, as_of=None, settle_seconds: int = 30
+) -> DataFrame:
+    """One row per feed for a daily check: what a load would do now.
+
+    Columns: ``feed_id``, ``file_id`` (the newest export, null if none),
+    ``outcome`` and ``data_rows`` (as the load judges it), ``needs_load``
+    (the published snapshot is absent or older than the export, null without
+    an export), ``ready`` (the landing folder holds a settled upload as of
+    ``as_of``, default the newest listing time) and ``unsettled`` (landing
+    files that look unfinished).  Every part is a per-feed frame, so the
+    result is joins of one row per feed.
+    """
+    s = _store(spark, folder)
+    decisions = ip.ingest_rejections(ip.ingest_decisions(s)).select("feed_id", "file_id", "outcome", "data_rows")
+    stale = fo.stale_snapshots(s.feeds, s.manifest, period).select("feed_id", "needs_load")
+    when = as_of if as_of is not None else s.tables.file_listing.agg(F.max("listed_at")).first()[0]
+    ready = fo.ready_folders(s.feeds, s.tables.file_listing, when, settle_seconds).select("feed_id", "ready")
+    unsettled = (
+        fo.unsettled_files(s.feeds, s.tables.file_listing)
+        .groupBy("feed_id")
+        .agg(F.count_distinct("file_id").alias("unsettled"))
+    )
+    return (
+        decisions.join(stale, "feed_id", "left")
+        .join(ready, "feed_id", "left")
+        .join(unsettled, "feed_id", "left")
+        .select(
+            "feed_id", "file_id", "outcome", "data_rows", "needs_load", "ready",
+            F.coalesce("unsettled", F.lit(0)).cast("bigint").alias("unsettled"),
+        )
+    )

@@ -903,3 +903,17 @@ def ingest_and_refresh_models(t, files):
         e[1] += v is not None
         e[2] = i if e[2] is None else min(e[2], i)
     return [(feed, n, a, b, c) for (feed, n), (a, b, c) in per.items()]
+
+
+def feed_status(t, files):
+    judged = {r[0]: r for r in ingest_rejections(t, files)}
+    stale = {r[0]: r[5] for r in stale_snapshots(t)}
+    as_of = max(r["listed_at"] for r in t["file_listing"])
+    ready = {r[0]: r[3] for r in ready_folders(t, as_of=as_of)}
+    unsettled = defaultdict(set)
+    for feed, fid, path, reason in unsettled_files(t):
+        unsettled[feed].add(fid)
+    return [
+        (feed, r[1], r[2], r[3], stale.get(feed), ready.get(feed), len(unsettled[feed]))
+        for feed, r in judged.items()
+    ]

@@ -25,7 +25,7 @@ NEEDS_FILES = {
     "missing_columns", "unexpected_columns", "snapshot_csv_records", "union_exports", "align_history",
     "history_rewrite_audit", "rename_history", "rename_then_align_history", "rename_request_check",
     "history_drift_report", "header_layouts", "column_lineage", "period_consistency", "describe_schema",
-    "schema_change_report", "published_applications", "repeated_rows", "ingest_and_refresh_models",
+    "schema_change_report", "published_applications", "repeated_rows", "ingest_and_refresh_models", "feed_status",
 }
 
 JOBS = {
@@ -69,6 +69,7 @@ JOBS = {
     "published_applications": hj.published_applications,
     "repeated_rows": sr.repeated_rows,
     "ingest_and_refresh_models": ij.ingest_and_refresh_models,
+    "feed_status": ij.feed_status,
 }
 
 HEAVY = [
