@@ -37,7 +37,9 @@ from pyspark.sql import functions as F
 from snapkeep.functions.csv_text import format_record
 from snapkeep.plans import history as hp
 from snapkeep.plans import ingest as ip
+from snapkeep.plans.ingest_jobs import ingest_and_refresh_models
 from snapkeep.operators.files import snapshot_path
+from snapkeep.operators.headers import describe_schema
 from snapkeep.operators.renames import map_literal
 from snapkeep.sources.records import data_rows
 from snapkeep.sources.shared import keep
@@ -289,8 +291,6 @@ def write_schema_documents(store: StoredFiles, root: str, period: str = "2025")
     The document goes to ``<current_folder>/<snapshot_base>_<period>.schema.json``
     beside the snapshot, staged and swapped like every other write.
     """
-    from snapkeep.operators.headers import describe_schema
-
     snaps = store.snapshot_headers(period)
     docs = describe_schema(snaps).join(store.feeds.select("feed_id", "current_folder", "snapshot_base"), "feed_id")
     targets = docs.select(
@@ -303,6 +303,40 @@ def write_schema_documents(store: StoredFiles, root: str, period: str = "2025")
     return publish(store.spark, root, empty, targets)
 
 
+def ingest_and_refresh(store: StoredFiles, root: str, period: str = "2025") -> dict[str, int]:
+    """Publish the period's snapshots, then rebuild the model tables that read them.
+
+    The model is ``<root>/models/snapshot_columns/period=<period>``: per feed
+    and published column, the loaded rows, filled cells and position
+    (parquet), staged and swapped like the snapshots.  Rejected feeds are
+    reported as :func:`publish_snapshots` does, after the model is rebuilt
+    from the accepted ones.
+    """
+    rejected: LoadRejected | None = None
+    try:
+        written = publish_snapshots(store, root, period)
+    except LoadRejected as err:
+        rejected, written = err, {}
+    storage = Storage(store.spark, root)
+    run = uuid.uuid4().hex
+    staged = storage.full(f"_staging/{run}/model")
+    final = storage.full(f"models/snapshot_columns/period={period}")
+    model = ingest_and_refresh_models(store.spark, store.tables.folder, period)
+    try:
+        model.write.parquet(staged)
+    except Exception:
+        storage.remove_own(storage.full(f"_staging/{run}"))
+        raise
+    if storage.exists(final):
+        storage.move(final, storage.full(f"_replaced/{run}/models/snapshot_columns/period={period}"))
+    storage.move(staged, final)
+    storage.remove_own(storage.full(f"_staging/{run}"))
+    log.info("rebuilt model %s", final)
+    if rejected is not None:
+        raise rejected
+    return written
+
+
 def move_to_archive(spark: SparkSession, root: str, moves: Iterable[tuple[str, str]]) -> int:
     """Move landing files to their archive paths (``from_path, to_path`` pairs).
 

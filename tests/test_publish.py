@@ -146,3 +146,13 @@ def test_schema_documents(spark, scratch_dir):
         doc = json.loads(open(parts[0], encoding="utf-8").read())
         assert all(d["mode"] == "NULLABLE" and d["type"] == "STRING" for d in doc)
         assert doc in want.values()
+
+
+def test_ingest_and_refresh_rebuilds_the_model(spark, scratch_dir):
+    store = StoredFiles(read_tables(spark, scale_folder("sf0.001")))
+    with pytest.raises(pub.LoadRejected):
+        pub.ingest_and_refresh(store, scratch_dir)
+    model = spark.read.parquet(os.path.join(scratch_dir, "models/snapshot_columns/period=2025"))
+    t, files = tables("sf0.001")
+    want = Counter(brute.ingest_and_refresh_models(t, files))
+    assert Counter(tuple(r) for r in model.collect()) == want
