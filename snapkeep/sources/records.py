@@ -56,7 +56,7 @@ def nonblank_lines(records: DataFrame) -> DataFrame:
     return file_lines(records).where(F.col("line") != "")
 
 
-def file_headers(records: DataFrame) -> DataFrame:
+def file_headers(records: DataFrame, measure: bool = True) -> DataFrame:
     """One row per file that has a non-blank record.
 
     Columns: ``file_id``, ``header_no`` (record number of the header),
@@ -66,18 +66,20 @@ def file_headers(records: DataFrame) -> DataFrame:
     exactly when ``max_fields > size(header)``.
 
     The per-file numbers come from a hash aggregation of fixed-width values
-    (partial aggregation before the shuffle), kept and measured; the header
-    text is then fetched by an equi-join on ``(file_id, record_no)``, a
-    broadcast join while the per-file table is small.
+    (partial aggregation before the shuffle), kept and measured unless
+    ``measure`` is false (then adaptive execution sizes the join at run
+    time); the header text is then fetched by an equi-join on
+    ``(file_id, record_no)``, a broadcast join while the per-file table is
+    small.
     """
     lines = nonblank_lines(records)
-    per_file = keep_now(
-        lines.groupBy("file_id").agg(
-            F.min("record_no").alias("header_no"),
-            (F.count(F.lit(1)) - 1).alias("data_rows"),
-            F.max(count_fields(F.col("line"))).cast("int").alias("max_fields"),
-        )
+    per_file = lines.groupBy("file_id").agg(
+        F.min("record_no").alias("header_no"),
+        (F.count(F.lit(1)) - 1).alias("data_rows"),
+        F.max(count_fields(F.col("line"))).cast("int").alias("max_fields"),
     )
+    if measure:
+        per_file = keep_now(per_file)
     head = lines.withColumnRenamed("record_no", "header_no").join(per_file, ["file_id", "header_no"])
     return head.select(
         "file_id",

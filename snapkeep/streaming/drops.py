@@ -110,10 +110,9 @@ def judge_drops(tables: Tables, drops: DataFrame, period_column: str = PERIOD_CO
     table is re-read per batch so files added since the stream started are
     seen.
     """
-    drops = drops.persist()
     ids = [r["file_id"] for r in drops.select("file_id").distinct().collect()]
     records = read_tables(tables.spark, tables.folder).export_records.where(F.col("file_id").isin(ids))
-    heads = file_headers(records)
+    heads = file_headers(records, measure=False)
     heads = heads.select("file_id", "header", "data_rows", has_long_row(heads).alias("long_row"))
     maps = contract_maps(tables.column_contract)
     d = drops.join(heads, "file_id", "left").join(maps, "contract_id", "left")
