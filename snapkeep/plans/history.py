@@ -145,23 +145,6 @@ def rewrite_audit(targets: DataFrame, rows: DataFrame) -> DataFrame:
     )
 
 
-def rename_cells(datasets: DataFrame, renamed: DataFrame) -> DataFrame:
-    """Header positions of each dataset before and after a rename."""
-    pair = datasets.select("feed_id", "file_id", F.col("header").alias("old")).join(
-        renamed.select("file_id", F.col("header").alias("new")), "file_id"
-    )
-    cells = F.arrays_zip(F.col("old").alias("old_name"), F.col("new").alias("new_name"))
-    return pair.where(F.col("old").isNotNull()).select(
-        "feed_id", "file_id", F.posexplode(cells).alias("position", "c")
-    ).select(
-        "feed_id",
-        "file_id",
-        F.col("position").cast("int").alias("position"),
-        F.col("c.old_name").alias("old_name"),
-        F.col("c.new_name").alias("new_name"),
-    )
-
-
 def rename_rejected(renamed: DataFrame) -> Column:
     """True for a renamed header that would hold a name twice."""
     h = F.col("header")

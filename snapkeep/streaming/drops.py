@@ -31,7 +31,6 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 from pyspark.sql.window import Window
 
 from snapkeep.functions.names import folder_of, name_of
@@ -214,10 +213,6 @@ class DropProcessor:
         return self.spark.read.schema(self.out_schema + ", epoch bigint").parquet(self.out_path).drop("epoch")
 
 
-def listing_schema(spark: SparkSession, sample_path: str) -> StructType:
-    return spark.read.parquet(sample_path).schema
-
-
 def run_drop_stream(
     tables: Tables,
     listing_dir: str,

@@ -156,3 +156,25 @@ def test_ingest_and_refresh_rebuilds_the_model(spark, scratch_dir):
     t, files = tables("sf0.001")
     want = Counter(brute.ingest_and_refresh_models(t, files))
     assert Counter(tuple(r) for r in model.collect()) == want
+
+
+def test_move_to_archive_moves_without_overwriting(spark, scratch_dir):
+    os.makedirs(os.path.join(scratch_dir, "sftp/x"))
+    for name in ("Export 1.csv", "_transfer.lock"):
+        with open(os.path.join(scratch_dir, "sftp/x", name), "w") as fh:
+            fh.write("a\n")
+    moves = [("sftp/x/Export 1.csv", "sftp/x/archive/Export 1.csv"), ("sftp/x/_transfer.lock", "sftp/x/archive/_transfer.lock")]
+    assert pub.move_to_archive(spark, scratch_dir, moves) == 2
+    assert sorted(os.listdir(os.path.join(scratch_dir, "sftp/x/archive"))) == ["Export 1.csv", "_transfer.lock"]
+    with open(os.path.join(scratch_dir, "sftp/x", "Export 1.csv"), "w") as fh:
+        fh.write("b\n")
+    with pytest.raises(FileExistsError):
+        pub.move_to_archive(spark, scratch_dir, moves[:1])
+
+
+def test_recommended_settings():
+    from snapkeep.session import recommended_conf, shuffle_partitions
+
+    assert shuffle_partitions(0, 8) == 16
+    assert shuffle_partitions(100 * 1024**4, 8) == 409600
+    assert recommended_conf()["spark.sql.session.timeZone"] == "UTC"
