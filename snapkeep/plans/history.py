@@ -32,7 +32,7 @@ def dataset_headers(store: StoredFiles) -> DataFrame:
     data_rows, long_row``; header columns are null for a file without a
     non-blank record."""
     datasets = store.history_datasets()
-    heads = store.headers_of(datasets)
+    heads = store.headers_with_widths(datasets)
     heads = heads.select(
         "file_id", "header_no", "header", "data_rows", has_long_row(heads).alias("long_row")
     )

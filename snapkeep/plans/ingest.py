@@ -42,7 +42,7 @@ def ingest_decisions(store: StoredFiles, period_column: str = PERIOD_COLUMN) ->
     """
     feeds = store.feeds.select("feed_id", "contract_id", "reject_empty")
     drops = latest_file(store.feeds, store.manifest).select("feed_id", "file_id")
-    heads = store.headers_of(drops)
+    heads = store.headers_with_widths(drops)
     heads = heads.select(
         "file_id", "header_no", "header", "data_rows", has_long_row(heads).alias("long_row")
     )

@@ -102,7 +102,7 @@ def union_exports(spark: SparkSession, folder: str) -> DataFrame:
         ).alias("folders"),
     ).select("feed_id", "report_name", F.explode("folders").alias("folder"))
     exports = s.manifest.join(f, "folder").where(is_export_name("name", "report_name"))
-    heads = s.headers_of(exports)
+    heads = s.headers_with_widths(exports)
     heads = heads.where(~header_is_defective(F.col("header")) & ~has_long_row(heads)).select(
         "file_id", "header_no", "header"
     )

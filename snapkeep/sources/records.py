@@ -56,13 +56,24 @@ def nonblank_lines(records: DataFrame) -> DataFrame:
     return file_lines(records).where(F.col("line") != "")
 
 
-def file_headers(records: DataFrame, measure: bool = True) -> DataFrame:
+def file_widths(records: DataFrame) -> DataFrame:
+    """Per file, the field count of its widest non-blank record: ``file_id, max_fields``.
+
+    This is the only step that splits every record, so it runs only for the
+    files whose long rows matter (loads, aligns, unions), after the records
+    are narrowed to those files.
+    """
+    lines = nonblank_lines(records)
+    return lines.groupBy("file_id").agg(F.max(count_fields(F.col("line"))).cast("int").alias("max_fields"))
+
+
+def file_headers(records: DataFrame, measure: bool = True, widths: bool = True) -> DataFrame:
     """One row per file that has a non-blank record.
 
     Columns: ``file_id``, ``header_no`` (record number of the header),
     ``header`` (``array<string>`` of names), ``data_rows`` (non-blank records
-    after the header) and ``max_fields`` (field count of the widest
-    non-blank record, header included).  A data row is longer than the header
+    after the header) and, with ``widths``, ``max_fields`` (field count of
+    the widest non-blank record, header included).  A data row is longer than the header
     exactly when ``max_fields > size(header)``.
 
     The per-file numbers come from a hash aggregation of fixed-width values
@@ -73,11 +84,10 @@ def file_headers(records: DataFrame, measure: bool = True) -> DataFrame:
     small.
     """
     lines = nonblank_lines(records)
-    per_file = lines.groupBy("file_id").agg(
-        F.min("record_no").alias("header_no"),
-        (F.count(F.lit(1)) - 1).alias("data_rows"),
-        F.max(count_fields(F.col("line"))).cast("int").alias("max_fields"),
-    )
+    facts = [F.min("record_no").alias("header_no"), (F.count(F.lit(1)) - 1).alias("data_rows")]
+    if widths:
+        facts.append(F.max(count_fields(F.col("line"))).cast("int").alias("max_fields"))
+    per_file = lines.groupBy("file_id").agg(*facts)
     if measure:
         per_file = keep_now(per_file)
     head = lines.withColumnRenamed("record_no", "header_no").join(per_file, ["file_id", "header_no"])
@@ -86,7 +96,7 @@ def file_headers(records: DataFrame, measure: bool = True) -> DataFrame:
         "header_no",
         split_record(strip_bom(F.col("line"))).alias("header"),
         "data_rows",
-        "max_fields",
+        *(["max_fields"] if widths else []),
     )
 
 

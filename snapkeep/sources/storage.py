@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from snapkeep.operators.files import snapshot_files
 from snapkeep.sources.manifest import file_manifest
-from snapkeep.sources.records import file_headers, spread
+from snapkeep.sources.records import file_headers, file_widths, spread
 from snapkeep.sources.shared import keep
 from snapkeep.sources.tables import Tables
 
@@ -57,8 +57,22 @@ class StoredFiles:
 
     @cached_property
     def headers(self) -> DataFrame:
-        """Header facts of every file with a non-blank record (one pass, materialised)."""
-        return keep(file_headers(self.records))
+        """Header facts of every file with a non-blank record (one pass, kept).
+
+        Only header records are split here; row widths are computed on
+        demand by :meth:`headers_with_widths`.
+        """
+        return keep(file_headers(self.records, widths=False))
+
+    def headers_with_widths(self, files: DataFrame) -> DataFrame:
+        """Header facts plus ``max_fields`` for the files in ``files``.
+
+        Widths need every record of a file split, so only the wanted files'
+        records are counted.
+        """
+        wanted = files.select("file_id").distinct()
+        widths = keep(file_widths(self.records.join(wanted, "file_id", "left_semi")))
+        return self.headers_of(files).join(widths, "file_id", "left")
 
     def history_datasets(self) -> DataFrame:
         """Per feed, its history files: folder equals ``history_folder``, name ends '.csv'.
