@@ -26,6 +26,9 @@ SQL_FILES = {
     "empty_exports": "exports_without_rows.sql",
     "header_catalog": "csv_header_names.sql",
     "ragged_records": "rows_with_wrong_width.sql",
+    "header_defects": "unsafe_header_names.sql",
+    "header_layouts": "history_header_layouts.sql",
+    "column_lineage": "column_years.sql",
 }
 
 

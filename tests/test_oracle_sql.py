@@ -9,6 +9,7 @@ import duckdb
 import pytest
 
 from conftest import scale_folder
+from snapkeep.plans import history_jobs as hj
 from snapkeep.plans import storage_reports as sr
 from snapkeep.plans.oracle_sql import SQL_FILES, read_sql
 
@@ -18,6 +19,8 @@ TABLES = ("feeds", "file_listing", "export_records", "column_contract", "rename_
 def normal(v):
     if isinstance(v, dt.datetime) and v.tzinfo is not None:
         return v.astimezone(dt.timezone.utc).replace(tzinfo=None)
+    if isinstance(v, (list, tuple)):
+        return tuple(normal(x) for x in v)
     return v
 
 
@@ -33,7 +36,8 @@ def duck_rows(sql: str, folder: str) -> Counter:
 @pytest.mark.parametrize("scale", ["sf0.001", "odd", "sf0.01"])
 def test_job_matches_sql(spark, name, scale):
     folder = scale_folder(scale)
-    df = getattr(sr, name)(spark, folder)
+    df = getattr(sr, name, None) or getattr(hj, name)
+    df = df(spark, folder)
     got = Counter(tuple(normal(v) for v in r) for r in df.collect())
     want = duck_rows(read_sql(SQL_FILES[name]), folder)
     assert got == want, f"{name}: extra {list((got - want))[:2]}, lacking {list((want - got))[:2]}"
