@@ -29,6 +29,8 @@ SQL_FILES = {
     "header_defects": "unsafe_header_names.sql",
     "header_layouts": "history_header_layouts.sql",
     "column_lineage": "column_years.sql",
+    "scan_export": "csv_cells.sql",
+    "marker_census": "marker_cells_per_column.sql",
 }
 
 
