@@ -31,6 +31,7 @@ SQL_FILES = {
     "column_lineage": "column_years.sql",
     "scan_export": "csv_cells.sql",
     "marker_census": "marker_cells_per_column.sql",
+    "period_consistency": "period_cells_matching_names.sql",
 }
 
 
