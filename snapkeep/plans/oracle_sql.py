@@ -32,6 +32,7 @@ SQL_FILES = {
     "scan_export": "csv_cells.sql",
     "marker_census": "marker_cells_per_column.sql",
     "period_consistency": "period_cells_matching_names.sql",
+    "ingest_rejections": "load_outcomes.sql",
 }
 
 

@@ -10,6 +10,7 @@ import pytest
 
 from conftest import scale_folder
 from snapkeep.plans import history_jobs as hj
+from snapkeep.plans import ingest_jobs as ij
 from snapkeep.plans import storage_reports as sr
 from snapkeep.plans.oracle_sql import SQL_FILES, read_sql
 
@@ -36,7 +37,7 @@ def duck_rows(sql: str, folder: str) -> Counter:
 @pytest.mark.parametrize("scale", ["sf0.001", "odd", "sf0.01"])
 def test_job_matches_sql(spark, name, scale):
     folder = scale_folder(scale)
-    df = getattr(sr, name, None) or getattr(hj, name)
+    df = getattr(sr, name, None) or getattr(hj, name, None) or getattr(ij, name)
     df = df(spark, folder)
     got = Counter(tuple(normal(v) for v in r) for r in df.collect())
     want = duck_rows(read_sql(SQL_FILES[name]), folder)
