@@ -33,6 +33,8 @@ SQL_FILES = {
     "marker_census": "marker_cells_per_column.sql",
     "period_consistency": "period_cells_matching_names.sql",
     "ingest_rejections": "load_outcomes.sql",
+    "missing_columns": "contract_columns_lacking.sql",
+    "unexpected_columns": "columns_outside_contract.sql",
 }
 
 
