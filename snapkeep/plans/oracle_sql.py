@@ -35,6 +35,8 @@ SQL_FILES = {
     "ingest_rejections": "load_outcomes.sql",
     "missing_columns": "contract_columns_lacking.sql",
     "unexpected_columns": "columns_outside_contract.sql",
+    "history_drift_report": "history_names_against_snapshot.sql",
+    "schema_change_report": "snapshot_names_added_removed.sql",
 }
 
 
