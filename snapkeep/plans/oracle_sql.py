@@ -37,6 +37,7 @@ SQL_FILES = {
     "unexpected_columns": "columns_outside_contract.sql",
     "history_drift_report": "history_names_against_snapshot.sql",
     "schema_change_report": "snapshot_names_added_removed.sql",
+    "repeated_rows": "repeated_data_rows.sql",
 }
 
 
