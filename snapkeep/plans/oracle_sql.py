@@ -38,6 +38,7 @@ SQL_FILES = {
     "history_drift_report": "history_names_against_snapshot.sql",
     "schema_change_report": "snapshot_names_added_removed.sql",
     "repeated_rows": "repeated_data_rows.sql",
+    "rename_request_check": "rename_pair_status.sql",
 }
 
 
