@@ -39,6 +39,7 @@ SQL_FILES = {
     "schema_change_report": "snapshot_names_added_removed.sql",
     "repeated_rows": "repeated_data_rows.sql",
     "rename_request_check": "rename_pair_status.sql",
+    "cumulative_rename_map": "contract_names_after_renames.sql",
 }
 
 
