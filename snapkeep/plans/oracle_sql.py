@@ -40,6 +40,7 @@ SQL_FILES = {
     "repeated_rows": "repeated_data_rows.sql",
     "rename_request_check": "rename_pair_status.sql",
     "cumulative_rename_map": "contract_names_after_renames.sql",
+    "describe_schema": "snapshot_schema_documents.sql",
 }
 
 
