@@ -41,6 +41,7 @@ SQL_FILES = {
     "rename_request_check": "rename_pair_status.sql",
     "cumulative_rename_map": "contract_names_after_renames.sql",
     "describe_schema": "snapshot_schema_documents.sql",
+    "union_exports": "feed_exports_by_name.sql",
 }
 
 
