@@ -42,6 +42,7 @@ SQL_FILES = {
     "cumulative_rename_map": "contract_names_after_renames.sql",
     "describe_schema": "snapshot_schema_documents.sql",
     "union_exports": "feed_exports_by_name.sql",
+    "history_rewrite_audit": "align_run_audit.sql",
 }
 
 
