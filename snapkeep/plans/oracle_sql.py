@@ -43,6 +43,7 @@ SQL_FILES = {
     "describe_schema": "snapshot_schema_documents.sql",
     "union_exports": "feed_exports_by_name.sql",
     "history_rewrite_audit": "align_run_audit.sql",
+    "ingest_snapshot": "snapshot_load_cells.sql",
 }
 
 
