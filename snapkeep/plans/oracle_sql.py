@@ -44,6 +44,7 @@ SQL_FILES = {
     "union_exports": "feed_exports_by_name.sql",
     "history_rewrite_audit": "align_run_audit.sql",
     "ingest_snapshot": "snapshot_load_cells.sql",
+    "ingest_snapshot_contract_order": "snapshot_load_contract_order.sql",
 }
 
 
