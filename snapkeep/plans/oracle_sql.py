@@ -45,6 +45,7 @@ SQL_FILES = {
     "history_rewrite_audit": "align_run_audit.sql",
     "ingest_snapshot": "snapshot_load_cells.sql",
     "ingest_snapshot_contract_order": "snapshot_load_contract_order.sql",
+    "align_history": "history_aligned_cells.sql",
 }
 
 
