@@ -1,4 +1,4 @@
-"""Laws the history jobs keep: idempotent align, invertible renames, no drift after align."""
+"""Laws the jobs keep: idempotent align, invertible renames, no drift after align, lossless CSV round trip."""
 
 from __future__ import annotations
 
@@ -12,6 +12,8 @@ from snapkeep.functions.csv_text import format_record
 from snapkeep.operators.renames import map_literal
 from snapkeep.plans import history as hp
 from snapkeep.plans import history_jobs as hj
+from snapkeep.plans import ingest as ip
+from snapkeep.plans import ingest_jobs as ij
 from snapkeep.sources.storage import StoredFiles
 from snapkeep.sources.tables import TABLE_NAMES, read_tables
 
@@ -65,3 +67,32 @@ def test_rename_then_inverse_restores_headers(spark):
     changed = {r["file_id"]: r["header"] for r in there.collect()}
     assert restored == original
     assert any(changed[k] != original[k] for k in original)
+
+
+def test_snapshot_round_trip_changes_nothing(spark):
+    for scale in ("sf0.001", "odd"):
+        assert ij.snapshot_round_trip(spark, scale_folder(scale)).count() == 0
+
+
+def test_round_trip_keeps_awkward_text(spark):
+    # Made-up cells for the test: commas, quotes, line breaks, edge spaces, zeros, a marker-like ' NA'.
+    published = ["id", "note, with comma", 'quote"d', "enrollment_year"]
+    values = [
+        ["00501", 'say "hi", then go', "line one\nline two", "2025"],
+        [" NA", "  leading and trailing  ", None, "2025"],
+        ["x" * 5000, "\r\n", '""', "2025"],
+    ]
+    rows = spark.createDataFrame(
+        [(1, i, published, v) for i, v in enumerate(values)],
+        "feed_id bigint, record_no bigint, published array<string>, values array<string>",
+    )
+    assert ip.round_trip_differences(rows).count() == 0
+
+
+def test_round_trip_reports_a_cell_that_reads_back_as_null(spark):
+    rows = spark.createDataFrame(
+        [(1, 0, ["id", "flag"], ["7", "NA"])],
+        "feed_id bigint, record_no bigint, published array<string>, values array<string>",
+    )
+    got = [tuple(r) for r in ip.round_trip_differences(rows).collect()]
+    assert got == [(1, 0, 1, "NA", None)]
