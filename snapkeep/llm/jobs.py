@@ -7,8 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from snapkeep.llm import piece_tokens, source_mixing
-from snapkeep.llm.checkpoints import checkpoint
+from snapkeep.llm import piece_tokens, source_mixing, warc_archives
+from snapkeep.llm.checkpoints import shared_folder, stage_table
 from snapkeep.llm.word_text import word_count
 
 MIX_WEIGHTS = (3.0, 1.0, 2.0)
@@ -31,14 +31,27 @@ def piece_token_digests(spark: SparkSession, folder: str) -> DataFrame:
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     """Words that a mix of one and a half times the corpus takes of every document, by source weight."""
     docs = table(spark, folder, "documents")
-    sizes = checkpoint(
+    sizes = stage_table(
         docs.select(
             "doc_id",
             source_mixing.source_key(docs.source).alias("source_key"),
             source_mixing.document_hash(docs.doc_id, docs.text).alias("place"),
             word_count(docs.text).alias("size"),
-        )
+        ),
+        "sizes",
     )
     plan = source_mixing.source_thresholds(sizes, source_mixing.cycled_weights(sizes, MIX_WEIGHTS))
     taken = source_mixing.copies_taken(F.col("place")) * F.col("size")
     return sizes.join(plan, "source_key").select("doc_id", "size", "source_size", "target", taken.alias("taken"))
+
+
+def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """How each page is stored after writing all pages to WARC files and reading the files back."""
+    files = warc_archives.write_archives(table(spark, folder, "pages"), shared_folder(spark), "2025-01-01T00:00:00Z")
+    return warc_archives.read_archives(files, with_payload=False).select(
+        F.col("id").cast("long").alias("page_id"),
+        "payload_bytes",
+        "payload_digest",
+        "record_type",
+        F.col("refers_to").cast("long").alias("refers_to"),
+    )

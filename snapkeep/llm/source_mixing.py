@@ -17,6 +17,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from snapkeep.llm.checkpoints import stage_table
+
 BITS = 12  # hash bits that one histogram splits
 LEVELS = 3  # histograms; 36 bits tell apart the documents of any source
 
@@ -57,10 +59,11 @@ def source_thresholds(sizes: DataFrame, weights: DataFrame, share: float = 1.5,
     """One row per source: its size, target, whole copies and the hash below which one more copy is taken.
 
     ``sizes`` has (source_key, place, size) per document, ``weights`` has
-    (source_key, weight).
+    (source_key, weight).  Rows per source are written between steps, so
+    Spark knows how small they are and does not shuffle documents by source.
     """
     totals = sizes.groupBy("source_key").agg(F.sum("size").alias("source_size"))
-    plan = share_targets(totals.join(weights, "source_key"), share, most)
+    plan = share_targets(stage_table(totals.join(weights, "source_key"), "mix_sources"), share, most)
     copies = F.when(F.col("source_size") > 0, F.floor(F.col("target") / F.col("source_size"))).otherwise(0)
     plan = plan.withColumn("copies", copies.cast("long")).withColumn(
         "budget", F.col("target") - F.col("copies") * F.col("source_size")
@@ -86,17 +89,17 @@ def source_thresholds(sizes: DataFrame, weights: DataFrame, share: float = 1.5,
                 F.col("end.words").alias("words"),
             )
         )
-        if level < LEVELS:
-            bounds = bounds.drop("words")
+        bounds = stage_table(bounds if level == LEVELS else bounds.drop("words"), "mix_ends")
     nearer = F.col("left") * 2 >= F.col("words")
     ends = bounds.select("source_key", F.col("budget").alias("left"), "below", "words")
-    return plan.join(ends, "source_key").select(
+    thresholds = plan.join(ends, "source_key").select(
         "source_key",
         "source_size",
         "target",
         "copies",
         F.when((F.col("left") > 0) & nearer, F.col("below") + 1).otherwise(F.col("below")).alias("threshold"),
     )
+    return stage_table(thresholds, "mix_thresholds")
 
 
 def copies_taken(place: Column) -> Column:

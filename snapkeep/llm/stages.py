@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from snapkeep.llm import piece_tokens, source_mixing
-from snapkeep.llm.checkpoints import checkpoint
+from snapkeep.llm.checkpoints import stage_table
 from snapkeep.llm.jobs import MIX_WEIGHTS, piece_model
 from snapkeep.llm.word_text import word_count
 
@@ -15,7 +15,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents repeated or left out so that each source's words come near its target."""
     key = source_mixing.source_key(docs.source)
     place = source_mixing.document_hash(docs.doc_id, docs.text)
-    sizes = checkpoint(docs.select(key.alias("source_key"), place.alias("place"), word_count(docs.text).alias("size")))
+    sizes = docs.select(key.alias("source_key"), place.alias("place"), word_count(docs.text).alias("size"))
+    sizes = stage_table(sizes, "sizes")
     plan = source_mixing.source_thresholds(sizes, source_mixing.cycled_weights(sizes, MIX_WEIGHTS))
     # The plan has one row per source.
     taken = docs.join(plan, key == plan.source_key).withColumn("taken", source_mixing.copies_taken(place))
