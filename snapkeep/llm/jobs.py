@@ -7,11 +7,12 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from snapkeep.llm import piece_tokens, source_mixing, warc_archives
+from snapkeep.llm import piece_tokens, repeated_passages, source_mixing, warc_archives
 from snapkeep.llm.checkpoints import shared_folder, stage_table
 from snapkeep.llm.word_text import word_count
 
 MIX_WEIGHTS = (3.0, 1.0, 2.0)
+PASSAGE_WORDS = 35
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -55,3 +56,11 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
         "record_type",
         F.col("refers_to").cast("long").alias("refers_to"),
     )
+
+
+def repeated_passage_removal(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every document without passages of 35 words or more that occur elsewhere."""
+    docs = table(spark, folder, "documents").select("doc_id", "text")
+    return repeated_passages.without_repeated_passages(docs, PASSAGE_WORDS).select(
+        "doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256")
+    )
