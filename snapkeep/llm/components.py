@@ -1,0 +1,37 @@
+"""Connected components of a graph whose links lie in a table."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from snapkeep.llm.checkpoints import stage_table
+
+
+def connected_components(links: DataFrame) -> DataFrame:
+    """(node, component) for every node of ``links`` (a, b); a component is named by its smallest node.
+
+    Alternates two steps until nothing changes: each node links its larger
+    neighbours to its smallest one, then its smaller neighbours and itself.
+    Neighbours are never gathered, so a node may have any number of them.
+    """
+    links = links.select(F.greatest("a", "b").alias("node"), F.least("a", "b").alias("to")).filter("node > to").distinct()
+    links, seen = stage_table(links, "links"), None
+    while True:
+        state = links.agg(F.count("*"), F.sum(F.xxhash64("node", "to").cast("decimal(38,0)"))).first()
+        if state == seen:
+            return component_table(links)
+        seen = state
+        both = links.unionByName(links.select(F.col("to").alias("node"), F.col("node").alias("to")))
+        least = both.groupBy("node").agg(F.least(F.min("to"), F.first("node")).alias("least"))
+        larger = both.filter("to > node").join(least, "node").select(F.col("to").alias("node"), F.col("least").alias("to"))
+        larger = larger.filter("node != to").distinct()
+        least = larger.groupBy("node").agg(F.min("to").alias("least"))
+        smaller = larger.join(least, "node").select(F.explode(F.array("node", "to")).alias("node"), F.col("least").alias("to"))
+        links = stage_table(smaller.filter("node != to").distinct(), "links")
+
+
+def component_table(stars: DataFrame) -> DataFrame:
+    """Nodes with the centre of their star, the centres themselves included."""
+    centres = stars.select(F.col("to").alias("node"), F.col("to").alias("component")).distinct()
+    return stars.select("node", F.col("to").alias("component")).unionByName(centres)

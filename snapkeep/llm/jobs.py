@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from snapkeep.llm import piece_tokens, repeated_passages, source_mixing, warc_archives
+from snapkeep.llm import piece_tokens, repeated_passages, shingle_join, source_mixing, warc_archives
 from snapkeep.llm.checkpoints import shared_folder, stage_table
 from snapkeep.llm.word_text import word_count
 
@@ -64,3 +64,8 @@ def repeated_passage_removal(spark: SparkSession, folder: str) -> DataFrame:
     return repeated_passages.without_repeated_passages(docs, PASSAGE_WORDS).select(
         "doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256")
     )
+
+
+def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """The group of near copies that each document belongs to."""
+    return shingle_join.similar_documents(table(spark, folder, "documents"))
