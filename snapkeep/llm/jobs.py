@@ -4,15 +4,26 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from snapkeep.llm import piece_tokens, repeated_passages, shingle_join, source_mixing, warc_archives
+from snapkeep.llm import (
+    embedding_cells,
+    language_profiles,
+    neighbour_graph,
+    piece_tokens,
+    quality_rules,
+    repeated_passages,
+    shingle_join,
+    source_mixing,
+    warc_archives,
+)
 from snapkeep.llm.checkpoints import shared_folder, stage_table
 from snapkeep.llm.word_text import word_count
 
 MIX_WEIGHTS = (3.0, 1.0, 2.0)
 PASSAGE_WORDS = 35
+GOOD_SCORE = 0.7
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -69,3 +80,38 @@ def repeated_passage_removal(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     """The group of near copies that each document belongs to."""
     return shingle_join.similar_documents(table(spark, folder, "documents"))
+
+
+def held_out(doc_id: Column) -> Column:
+    """A fixed quarter of the documents, kept out of training to measure what was learned."""
+    return F.coalesce(F.crc32(doc_id.cast("string").cast("binary")) % 4 == 2, F.lit(False))
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """The language of every document, told from its text."""
+    docs = table(spark, folder, "documents").select("doc_id", "text", "lang")
+    prototypes = language_profiles.language_prototypes(docs.filter(~held_out(F.col("doc_id"))))
+    return language_profiles.predict_language(docs, prototypes).select(
+        "doc_id", held_out(F.col("doc_id")).alias("held_out"), "lang_pred", "score"
+    )
+
+
+def scored_statistics(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """(doc_id, held_out, score) of every document; rules are learned from labelled documents that are not held out."""
+    statistics = quality_rules.with_statistics(docs.select("doc_id", "text")).select("doc_id", "statistics")
+    statistics = stage_table(statistics, "statistics")
+    labelled = statistics.filter(~held_out(F.col("doc_id"))).join(labels.select("doc_id", "quality"), "doc_id")
+    intercept, rules = quality_rules.learn_rules(stage_table(labelled, "labelled"))
+    score = quality_rules.quality_score(intercept, rules)
+    return statistics.select("doc_id", "statistics.*").select("doc_id", held_out(F.col("doc_id")).alias("held_out"), score.alias("score"))
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Quality score of every document, and whether training would keep it."""
+    scores = scored_statistics(table(spark, folder, "documents"), table(spark, folder, "labels"))
+    return scores.withColumn("predicted", (F.col("score") >= GOOD_SCORE).cast("int"))
+
+
+def embedding_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of near-equal embeddings with the same label, and the one of each group to keep."""
+    return embedding_cells.near_duplicates(table(spark, folder, "embeddings"))

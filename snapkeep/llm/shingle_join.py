@@ -32,6 +32,7 @@ from snapkeep.llm.word_hashes import mixed, window_hashes, word_hashes
 FACTS = "docs array<long>, totals array<int>, matches array<int>, sums array<long>"
 ORDERS = 2
 PIVOTS = 4
+BLOCK = 128  # documents on either side of a comparison
 SHARED = f"bucket int, owners array<long>, sizes array<int>, tokens array<long>, {FACTS}"
 
 
@@ -160,27 +161,58 @@ def token_lists(docs: np.ndarray, texts: pa.Array, size: int, buckets: int) -> p
     )
 
 
-def shared_tokens(rows: pa.Table) -> pa.Table:
-    """Per document of a bucket, its tokens that other documents have too, and in how many documents each is."""
+def shared_tokens(rows: pa.Table, buckets: int) -> pa.Table:
+    """Tokens of a bucket that several documents have, with their number of documents, sorted by the documents' home."""
     docs, totals, sizes, tokens = (flat(rows[c], np.int64) for c in ("docs", "totals", "sizes", "tokens"))
     _, inverse, counts = np.unique(tokens, return_inverse=True, return_counts=True)
     counts = counts[inverse] if len(tokens) else tokens
-    kept = counts > 1
-    left = np.bincount(np.repeat(np.arange(len(docs)), sizes)[kept], minlength=len(docs))
-    some = left > 0
-    bounds = np.append(0, np.cumsum(left[some]))
+    kept = np.flatnonzero(counts > 1)
+    owner = np.repeat(np.arange(len(docs)), sizes)[kept]
+    home = (mixed(docs.view(np.uint64)) % np.uint64(buckets)).astype(np.int64)[owner]
+    order = np.lexsort((owner, home))
+    kept, owner, home = kept[order], owner[order], home[order]
+    run = np.flatnonzero(np.diff(owner, prepend=-1) != 0)
+    homes, first = np.unique(home[run], return_index=True)
+    per_row = np.append(first, len(run))
+    per_token = np.append(run, len(kept))[per_row]
     return pa.table(
         {
-            "doc": pa.array(docs[some], pa.int64()),
-            "total": pa.array(totals[some], pa.int64()),
-            "tokens": lists(tokens[kept], bounds, pa.int64()),
-            "counts": lists(counts[kept], bounds, pa.int32()),
+            "home": pa.array(homes, pa.int32()),
+            "docs": lists(docs[owner[run]], per_row, pa.int64()),
+            "totals": lists(totals[owner[run]], per_row, pa.int32()),
+            "sizes": lists(np.diff(np.append(run, len(kept))), per_row, pa.int32()),
+            "tokens": lists(tokens[kept], per_token, pa.int64()),
+            "counts": lists(counts[kept], per_token, pa.int32()),
         }
     )
 
 
+def document_sets(rows: pa.Table, percent: int) -> pa.Table:
+    """One row for each document of a home that has enough shared tokens for a link."""
+    docs, totals, sizes, tokens, counts = (
+        flat(rows[c], np.int64) for c in ("docs", "totals", "sizes", "tokens", "counts")
+    )
+    owner = np.repeat(docs, sizes)
+    order = np.argsort(owner, kind="stable")
+    tokens, counts = tokens[order], counts[order]
+    found, first = np.unique(docs, return_index=True)
+    bounds = np.append(np.searchsorted(owner[order], found), len(tokens))
+    out = []
+    for doc, total, start, end in zip(found, totals[first], bounds, bounds[1:]):
+        length = end - start - int(least_overlap(total, percent)) + 1
+        if length > 0:
+            own = tokens[start:end]
+            ranks = [ordered(own.view(np.uint64), k) for k in range(PIVOTS)]
+            prefixes = [own[np.lexsort((rank, counts[start:end]))[:length]] for rank in ranks[:ORDERS]]
+            out.append((doc, total, own, prefixes, [own[np.argmin(rank)] for rank in ranks]))
+    longs = pa.list_(pa.int64())
+    kinds = {"doc": pa.int64(), "total": pa.int64(), "tokens": longs, "prefixes": pa.list_(longs), "least": longs}
+    columns = zip(*out) if out else [[]] * len(kinds)
+    return pa.table({name: pa.array(list(c), kind) for (name, kind), c in zip(kinds.items(), columns)})
+
+
 def shared_sets(docs: DataFrame, size: int, percent: int) -> DataFrame:
-    """(doc, total, tokens, prefixes) for (doc, text) rows that can be linked.
+    """(doc, total, tokens, prefixes, least) for (doc, text) rows that can be linked.
 
     ``tokens`` are the document's shingles that others have too.  ``prefixes``
     has the first tokens in each of several global orders; all orders put
@@ -194,30 +226,13 @@ def shared_sets(docs: DataFrame, size: int, percent: int) -> DataFrame:
         for batch in batches:
             yield token_lists(batch.column(0).to_numpy(zero_copy_only=False), batch.column(1), size, buckets)
 
-    def prefixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            rows = []
-            for row in batch.to_pylist():
-                tokens, counts = np.array(row["tokens"], np.int64), np.array(row["counts"])
-                length = len(tokens) - int(least_overlap(np.int64(row["total"]), percent)) + 1
-                if length > 0:
-                    ranks = [np.lexsort((ordered(tokens.view(np.uint64), k), counts))[:length] for k in range(ORDERS)]
-                    least = [tokens[np.argmin(ordered(tokens.view(np.uint64), k))] for k in range(PIVOTS)]
-                    rows.append((row["doc"], row["total"], tokens, [tokens[r] for r in ranks], least))
-            columns = zip(*rows) if rows else ([], [], [], [], [])
-            longs = pa.list_(pa.int64())
-            arrays = [pa.array(list(c), k) for c, k in zip(columns, (pa.int64(), pa.int64(), longs, pa.list_(longs), longs))]
-            yield pa.RecordBatch.from_arrays(arrays, ["doc", "total", "tokens", "prefixes", "least"])
-
-    packed = "bucket int, docs array<long>, totals array<int>, sizes array<int>, tokens array<long>"
-    parts = docs.mapInArrow(by_bucket, packed).groupBy("bucket")
-    parts = parts.applyInArrow(lambda rows: shared_tokens(rows), "doc long, total long, tokens array<long>, counts array<int>")
-    whole = parts.groupBy("doc").agg(
-        F.first("total").alias("total"),
-        F.flatten(F.collect_list("tokens")).alias("tokens"),
-        F.flatten(F.collect_list("counts")).alias("counts"),
+    packed = "docs array<long>, totals array<int>, sizes array<int>, tokens array<long>"
+    parts = docs.mapInArrow(by_bucket, f"bucket int, {packed}").groupBy("bucket")
+    parts = parts.applyInArrow(lambda rows: shared_tokens(rows, buckets), f"home int, {packed}, counts array<int>")
+    return parts.groupBy("home").applyInArrow(
+        lambda rows: document_sets(rows, percent),
+        "doc long, total long, tokens array<long>, prefixes array<array<long>>, least array<long>",
     )
-    return whole.mapInArrow(prefixes, "doc long, total long, tokens array<long>, prefixes array<array<long>>, least array<long>")
 
 
 def linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -239,62 +254,87 @@ def with_component(rows: DataFrame, links: DataFrame) -> DataFrame:
     return rows.join(groups, "doc", "left").withColumn("component", F.coalesce("component", "doc"))
 
 
-def mixed_tokens(sets: DataFrame, groups: DataFrame, order: int) -> DataFrame:
-    """(token, doc, component, main) of prefix tokens that documents of several components share.
-
-    ``main`` is the component that most of the token's documents are in.
-    """
-    tokens = groups.join(sets, "doc").select("doc", "component", F.explode(F.col("prefixes")[order]).alias("token"))
-    sizes = tokens.groupBy("token", "component").count().groupBy("token")
-    mains = sizes.agg(F.count("*").alias("n"), F.max_by("component", F.struct("count", "component")).alias("main"))
-    return tokens.join(mains.filter("n > 1").select("token", "main"), "token")
-
-
-def pair(a: str, b: str) -> list:
-    return [F.least(a, b).alias("a"), F.greatest(a, b).alias("b")]
-
-
 def pivot_pairs(sets: DataFrame) -> DataFrame:
     """Each document with the first document that has the same least token."""
     least = sets.select("doc", F.posexplode("least").alias("order", "token"))
-    first = least.groupBy("order", "token").agg(F.min("doc").alias("first"))
-    return least.join(first, ["order", "token"]).filter("doc != first").select(*pair("doc", "first")).distinct()
-
-
-def bridge_pairs(tokens: DataFrame) -> DataFrame:
-    """Documents outside a token's main component, each with one document of that component per token."""
-    inside = tokens.filter("component = main").groupBy("token")
-    bridge = inside.agg(F.min_by("doc", F.xxhash64("doc", "token")).alias("bridge"))
-    return tokens.filter("component != main").join(bridge, "token").select(*pair("doc", "bridge")).distinct()
+    first = least.groupBy("order", "token").agg(F.min("doc").alias("a"))
+    return least.join(first, ["order", "token"]).filter("doc != a").select("a", F.col("doc").alias("b")).distinct()
 
 
-def open_pairs(tokens: DataFrame) -> DataFrame:
-    """All pairs of documents of different components that share a token."""
-    left = tokens.filter("component != main").select("token", "doc", "component")
-    right = tokens.select("token", F.col("doc").alias("other"), F.col("component").alias("beside"), "main")
-    apart = (F.col("component") != F.col("beside")) & ((F.col("beside") == F.col("main")) | (F.col("doc") < F.col("other")))
-    return left.join(right, "token").filter(apart).select(*pair("doc", "other")).distinct()
+def families(sets: DataFrame, groups: DataFrame, order: int) -> DataFrame:
+    """(doc, family) of documents that shared prefix tokens tie to documents of other groups."""
+    tokens = groups.join(sets, "doc").select("doc", "component", F.explode(F.col("prefixes")[order]).alias("token"))
+    spread = tokens.groupBy("token").agg(F.min("doc").alias("a"), F.min("component").alias("c"), F.max("component").alias("d"))
+    ties = tokens.join(spread.filter("c != d"), "token").select("a", F.col("doc").alias("b"))
+    return connected_components(ties).select(F.col("node").alias("doc"), F.col("component").alias(f"family{order}"))
+
+
+def block_links(rows: pa.Table, percent: int) -> pa.Table:
+    """Links between the left and the right documents of a block, one for each left document and right group."""
+    left = np.array(rows["left"].to_pylist(), bool)
+    docs, totals, groups = (rows[c].to_numpy() for c in ("doc", "total", "component"))
+    tokens = rows["tokens"].combine_chunks()
+    sizes = tokens.value_lengths().to_numpy(zero_copy_only=False).astype(np.int64)
+    _, ids = np.unique(tokens.flatten().to_numpy(), return_inverse=True)
+    bounds = np.append(0, np.cumsum(sizes))
+    right = np.flatnonzero(~left)
+    right_ids = np.concatenate([*[ids[bounds[r] : bounds[r + 1]] for r in right], np.zeros(0, np.int64)])
+    right_bounds = np.append(0, np.cumsum(sizes[right]))
+    marks, pairs = np.zeros(len(ids) + 1, bool), []
+    for one in np.flatnonzero(left):
+        own = ids[bounds[one] : bounds[one + 1]]
+        marks[own] = True
+        both = np.diff(np.append(0, np.cumsum(marks[right_ids]))[right_bounds])
+        marks[own] = False
+        alike = (100 * both >= percent * (totals[one] + totals[right] - both)) & (groups[right] != groups[one])
+        _, first = np.unique(groups[right][alike], return_index=True)
+        pairs += [(docs[one], other) for other in docs[right][alike][first]]
+    a, b = zip(*pairs) if pairs else ((), ())
+    return pa.table({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())})
+
+
+def links_between_groups(sets: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
+    """Links (a, b) that join different groups, at least one for each document and group that it is linked with.
+
+    Documents are compared if shared prefix tokens tie them together in every
+    order.  Families are compared in blocks of bounded size; documents of the
+    largest group of a family are not compared with each other.
+    """
+    tied = stage_table(families(sets, groups, 0), "families")
+    keys = ["family0"]
+    for order in range(1, ORDERS):
+        tied = tied.join(stage_table(families(sets, groups, order), "families"), "doc")
+        keys.append(f"family{order}")
+    members = stage_table(tied.join(groups, "doc"), "members")
+    sizes = members.groupBy(*keys, "component").count().groupBy(*keys)
+    sizes = sizes.agg(F.sum("count").alias("n"), F.max(F.struct("count", "component")).alias("main"))
+    blocks = lambda n: F.ceil(n / BLOCK).cast("int")
+    sized = sizes.filter(F.col("n") > F.col("main.count")).select(
+        *keys, F.col("main.component").alias("main"), blocks(F.col("n")).alias("rights"), blocks(F.col("n") - F.col("main.count")).alias("lefts")
+    )
+    rows = members.join(sized, keys).join(sets.select("doc", "total", "tokens"), "doc")
+    place = F.xxhash64("doc")
+    columns = [*keys, "doc", "component", "total", "tokens"]
+    every = lambda n: F.explode(F.sequence(F.lit(0), F.col(n) - 1))
+    left = rows.filter("component != main").select(
+        *columns, F.lit(True).alias("left"), F.pmod(place, "lefts").cast("int").alias("i"), every("rights").alias("j")
+    )
+    right = rows.select(*columns, F.lit(False).alias("left"), every("lefts").alias("i"), F.pmod(place, "rights").cast("int").alias("j"))
+    return left.unionByName(right).groupBy(*keys, "i", "j").applyInArrow(lambda rows: block_links(rows, percent), "a long, b long")
 
 
 def similar_groups(sets: DataFrame, percent: int) -> DataFrame:
     """(doc, component) over documents of different texts.
 
-    Links are sought in three rounds, so that a large group of near copies
-    needs few comparisons: with the first document that has the same least
-    token, with one document of the component that a shared token leads to,
-    and at last between all documents that are still apart and share prefix
-    tokens in every order.  The last round makes the result complete.
+    First, each document is compared with the first document that has the
+    same least token, which gathers most near copies with few comparisons.
+    Then documents of different groups that may still be linked are compared,
+    which makes the result complete.
     """
     links = stage_table(linked(pivot_pairs(sets), sets, percent), "pivot_links")
     groups = stage_table(with_component(sets.select("doc"), links), "groups")
-    more = linked(bridge_pairs(mixed_tokens(sets, groups, 0)), sets, percent)
-    links = links.unionByName(stage_table(more, "bridge_links"))
-    groups = stage_table(with_component(sets.select("doc"), links), "groups")
-    pairs = open_pairs(stage_table(mixed_tokens(sets, groups, 0), "open_tokens"))
-    for order in range(1, ORDERS):
-        pairs = pairs.join(open_pairs(stage_table(mixed_tokens(sets, groups, order), "open_tokens")), ["a", "b"])
-    links = links.unionByName(stage_table(linked(pairs, sets, percent), "last_links"))
-    return with_component(sets.select("doc"), links)
+    more = stage_table(links_between_groups(sets, groups, percent), "group_links")
+    return with_component(sets.select("doc"), links.unionByName(more))
 
 
 def similar_documents(
