@@ -96,22 +96,31 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def scored_statistics(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """(doc_id, held_out, score) of every document; rules are learned from labelled documents that are not held out."""
-    statistics = quality_rules.with_statistics(docs.select("doc_id", "text")).select("doc_id", "statistics")
-    statistics = stage_table(statistics, "statistics")
+def quality_model(statistics: DataFrame, labels: DataFrame) -> tuple[float, list[quality_rules.Rule]]:
+    """Rules learned from labelled documents that are not held out."""
     labelled = statistics.filter(~held_out(F.col("doc_id"))).join(labels.select("doc_id", "quality"), "doc_id")
-    intercept, rules = quality_rules.learn_rules(stage_table(labelled, "labelled"))
-    score = quality_rules.quality_score(intercept, rules)
-    return statistics.select("doc_id", "statistics.*").select("doc_id", held_out(F.col("doc_id")).alias("held_out"), score.alias("score"))
+    return quality_rules.learn_rules(stage_table(labelled, "labelled"))
+
+
+def text_statistics(docs: DataFrame) -> DataFrame:
+    """(doc_id, statistics) of every document, written so that texts are read once."""
+    return stage_table(quality_rules.with_statistics(docs.select("doc_id", "text")).drop("text"), "statistics")
 
 
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Quality score of every document, and whether training would keep it."""
-    scores = scored_statistics(table(spark, folder, "documents"), table(spark, folder, "labels"))
+    statistics = text_statistics(table(spark, folder, "documents"))
+    score = quality_rules.quality_score(*quality_model(statistics, table(spark, folder, "labels")))
+    scores = statistics.select("doc_id", held_out(F.col("doc_id")).alias("held_out"), score.alias("score"))
     return scores.withColumn("predicted", (F.col("score") >= GOOD_SCORE).cast("int"))
 
 
 def embedding_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of near-equal embeddings with the same label, and the one of each group to keep."""
     return embedding_cells.near_duplicates(table(spark, folder, "embeddings"))
+
+
+def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 nearest embeddings of every twentieth one, a standing sample for search quality."""
+    vectors = table(spark, folder, "embeddings")
+    return neighbour_graph.nearest_vectors(vectors, F.col("vec_id") % 20 == 0)

@@ -1,0 +1,174 @@
+"""Approximate nearest neighbours by inner product, over a graph of neighbours.
+
+NN-descent builds the graph: starting from rough neighbours, each vector
+introduces its neighbours to each other, and every vector keeps the nearest
+it has met.  A search walks the graph greedily: from the query's own vector
+it goes on to the neighbours of the nearest vectors found, until these have
+all been visited.
+
+Equal vectors are one node.  Vectors that are null, zero or hold null or
+non-finite components take no part, neither as queries nor as results.
+Ties go to the smaller id.  Fewer than the asked number of results are
+returned only where there are fewer candidates.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+
+import numpy as np
+import pandas as pd
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType
+
+from snapkeep.llm.checkpoints import stage_table
+from snapkeep.llm.embedding_cells import usable
+
+NEIGHBOURS = 24
+INTRODUCED = 12  # nearest others that a vector is introduced to in one list
+ROUNDS = 5
+START_PIVOTS = 4096  # most vectors that rough neighbours are gathered around
+START_PLACES = 4  # nearest pivots whose cells a vector joins
+START_BLOCK = 600
+BEAM = 40  # nearest vectors that a search keeps
+STEPS = 12
+LINK = "id long, other long, score double"
+
+
+def top(rows: DataFrame, key: str, count: int) -> DataFrame:
+    """The ``count`` best-scored rows of each key; Spark drops the others before it shuffles."""
+    order = Window.partitionBy(key).orderBy(F.desc("score"), "other")
+    return rows.withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= count)
+
+
+def best_links(ids: np.ndarray, others: np.ndarray, scores: np.ndarray, count: int) -> pa.RecordBatch:
+    """The ``count`` best distinct links of each id."""
+    order = np.lexsort((others, -scores, ids))
+    ids, others, scores = ids[order], others[order], scores[order]
+    new = np.append(True, (ids[1:] != ids[:-1]) | (others[1:] != others[:-1]))[: len(ids)]
+    ids, others, scores = ids[new], others[new], scores[new]
+    starts = np.flatnonzero(np.append(True, ids[1:] != ids[:-1])[: len(ids)])
+    place = np.arange(len(ids)) - np.repeat(starts, np.diff(np.append(starts, len(ids))))
+    kept = place < count
+    return pa.RecordBatch.from_arrays([pa.array(c[kept]) for c in (ids, others, scores)], ["id", "other", "score"])
+
+
+def links_within(ids: np.ndarray, vectors: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Each vector's ``count`` nearest others in each of several equally long lists."""
+    scores = vectors @ vectors.transpose(0, 2, 1)
+    size = ids.shape[1]
+    scores[:, np.arange(size), np.arange(size)] = -np.inf
+    count = min(count, size - 1)
+    nearest = np.argpartition(-scores, count - 1, axis=2)[:, :, :count]
+    others = np.take_along_axis(np.broadcast_to(ids[:, None, :], scores.shape), nearest, axis=2)
+    return np.repeat(ids.ravel(), count), others.ravel(), np.take_along_axis(scores, nearest, axis=2).ravel()
+
+
+def rough_links(nodes: DataFrame) -> DataFrame:
+    """Nearest others among vectors that are closest to the same pivot."""
+    count = min(START_PIVOTS, -(-START_PLACES * nodes.count() // START_BLOCK))
+    pivots = nodes.orderBy(F.xxhash64("id")).limit(count).select("vector").toPandas()["vector"]
+    pivots = np.stack(pivots).astype(np.float64)
+
+    @F.pandas_udf("array<int>")
+    def nearest(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        for batch in batches:
+            yield pd.Series(list(np.argsort(-(np.stack(batch) @ pivots.T), axis=1)[:, :START_PLACES].astype(np.int32)))
+
+    placed = stage_table(nodes.select("id", "vector", F.explode(nearest("vector")).alias("pivot")), "rough_cells")
+    sizes = placed.groupBy("pivot").agg(F.ceil(F.count("*") / START_BLOCK).alias("blocks"))
+    blocks = placed.join(sizes, "pivot").withColumn("block", F.pmod(F.xxhash64("id", "pivot"), "blocks"))
+
+    def links(rows: pa.Table) -> pa.Table:
+        ids = rows["id"].to_numpy()[None, :]
+        if ids.shape[1] < 2:
+            return pa.table({"id": ids[0][:0], "other": ids[0][:0], "score": np.zeros(0)})
+        found = links_within(ids, np.stack(rows["vector"].to_numpy()).astype(np.float64)[None], NEIGHBOURS)
+        return pa.Table.from_batches([best_links(*found, NEIGHBOURS)])
+
+    return blocks.groupBy("pivot", "block").applyInArrow(links, LINK)
+
+
+def introductions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Links between the members of each list of (id, vector) structs."""
+    for batch in batches:
+        members = batch.column(0)
+        sizes = members.value_lengths().to_numpy(zero_copy_only=False)
+        flat = members.flatten()
+        ids = flat.field("other").to_numpy()
+        vectors = flat.field("vector").flatten().to_numpy().astype(np.float64).reshape(len(ids), -1)
+        starts, parts = np.append(0, np.cumsum(sizes)), []
+        for size in np.unique(sizes[sizes > 1]):
+            rows = np.flatnonzero(sizes == size)
+            for few in np.array_split(rows, -(-len(rows) // 1000)):
+                places = starts[few][:, None] + np.arange(size)
+                parts.append(links_within(ids[places], vectors[places], INTRODUCED))
+        if parts:
+            yield best_links(*(np.concatenate(column) for column in zip(*parts)), NEIGHBOURS)
+
+
+def neighbour_graph(nodes: DataFrame) -> DataFrame:
+    """(id, other, score): up to NEIGHBOURS links of every node (id, vector)."""
+    rough = rough_links(nodes).groupBy("id", "other").agg(F.max("score").alias("score"))
+    graph = stage_table(top(rough, "id", NEIGHBOURS).drop("rank"), "graph")
+    named = nodes.withColumnRenamed("id", "other")
+    itself = nodes.select("id", F.col("id").alias("other"))
+    for _ in range(ROUNDS):
+        # A vector also introduces those that have it as a neighbour, the nearest of them only.
+        back = top(graph.select(F.col("other").alias("id"), F.col("id").alias("other"), "score"), "id", NEIGHBOURS)
+        lists = graph.select("id", "other").unionByName(back.select("id", "other")).unionByName(itself).distinct()
+        lists = lists.join(named, "other").groupBy("id").agg(F.collect_list(F.struct("other", "vector")).alias("members"))
+        met = lists.select("members").mapInArrow(introductions, LINK)
+        # The same product may differ in its last bits between lists.
+        met = graph.unionByName(met).groupBy("id", "other").agg(F.max("score").alias("score"))
+        graph = stage_table(top(met, "id", NEIGHBOURS).drop("rank"), "graph")
+    return graph
+
+
+@F.pandas_udf(DoubleType())
+def inner_product(left: pd.Series, right: pd.Series) -> pd.Series:
+    if not len(left):
+        return pd.Series([], dtype=float)
+    return pd.Series(np.einsum("ij,ij->i", np.stack(left).astype(np.float64), np.stack(right).astype(np.float64)))
+
+
+def walk(graph: DataFrame, nodes: DataFrame, queries: DataFrame) -> DataFrame:
+    """(id, other, score): the nearest nodes found from each query node, itself included."""
+    start = queries.select("id", F.col("id").alias("other"), inner_product("vector", "vector").alias("score"))
+    found = stage_table(start.withColumn("visited", F.lit(False)), "found")
+    links = graph.select(F.col("id").alias("other"), F.col("other").alias("next"))
+    ends, asked = nodes.select(F.col("id").alias("other"), "vector"), queries.select("id", F.col("vector").alias("asked"))
+    for _ in range(STEPS):
+        open_nodes = found.filter("not visited")
+        if open_nodes.isEmpty():
+            break
+        met = open_nodes.join(links, "other").select("id", F.col("next").alias("other")).distinct()
+        met = met.join(found.select("id", "other"), ["id", "other"], "left_anti").join(ends, "other").join(asked, "id")
+        met = met.select("id", "other", inner_product("vector", "asked").alias("score"), F.lit(False).alias("visited"))
+        found = stage_table(top(found.withColumn("visited", F.lit(True)).unionByName(met), "id", BEAM).drop("rank"), "found")
+    return found.drop("visited")
+
+
+def nearest_vectors(
+    vectors: DataFrame, is_query: Column, count: int = 20, id_col: str = "vec_id", vector_col: str = "embedding"
+) -> DataFrame:
+    """(query_id, rank, id, score): the ``count`` nearest other rows of each row where ``is_query`` holds."""
+    rows = vectors.select(vectors[id_col].alias("own"), vectors[vector_col].alias("vector"), is_query.alias("asks"))
+    rows = rows.filter(usable(F.col("vector")) & F.col("own").isNotNull())
+    nodes = stage_table(rows.groupBy("vector").agg(F.min("own").alias("id")), "nodes")
+    if nodes.isEmpty():
+        graph = nodes.select("id", F.col("id").alias("other"), F.lit(0.0).alias("score"))
+    else:
+        graph = neighbour_graph(nodes)
+    # A query needs at most the first ids of each node, one more for its own.
+    first = Window.partitionBy("vector").orderBy("own")
+    members = rows.select("vector", "own").distinct().withColumn("place", F.row_number().over(first))
+    members = members.filter(F.col("place") <= count + 1).join(nodes, "vector")
+    members = members.select(F.col("id").alias("other"), F.col("own").alias("member"))
+    asking = stage_table(rows.filter("asks").select("own", "vector").distinct().join(nodes, "vector"), "asking")
+    found = walk(graph, nodes, asking.select("id", "vector").distinct())
+    results = asking.select("own", "id").join(found, "id").join(members, "other").filter("own != member")
+    results = top(results.select("own", F.col("member").alias("other"), "score"), "own", count)
+    return results.select(F.col("own").alias("query_id"), "rank", F.col("other").alias(id_col), "score")

@@ -47,10 +47,11 @@ class Rule:
     path: tuple[tuple[str, str, float], ...]
     weight: float = 0.0
 
-    def holds(self) -> Column:
+    def holds(self, within: str = "") -> Column:
         result = F.lit(True)
         for name, sign, bound in self.path:
-            result = result & (F.col(name) <= bound if sign == "<=" else F.col(name) > bound)
+            value = F.col(within + name)
+            result = result & (value <= bound if sign == "<=" else value > bound)
         return result
 
 
@@ -115,8 +116,8 @@ def learn_rules(labelled: DataFrame, label_col: str = "quality") -> tuple[float,
 
 
 def quality_score(intercept: float, rules: list[Rule]) -> Column:
-    """Probability of label 1, over columns named as in STATISTICS."""
+    """Probability of label 1, from the column ``statistics``."""
     total = F.lit(intercept)
     for rule in rules:
-        total = total + F.when(rule.holds(), rule.weight).otherwise(0.0)
+        total = total + F.when(rule.holds("statistics."), rule.weight).otherwise(0.0)
     return 1 / (1 + F.exp(-total))

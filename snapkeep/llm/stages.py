@@ -5,12 +5,33 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from snapkeep.llm import piece_tokens, source_mixing
+from snapkeep.llm import piece_tokens, quality_rules, repeated_passages, shingle_join, source_mixing
 from snapkeep.llm.checkpoints import stage_table
-from snapkeep.llm.jobs import MIX_WEIGHTS, piece_model
+from snapkeep.llm.jobs import GOOD_SCORE, MIX_WEIGHTS, PASSAGE_WORDS, piece_model, quality_model, table, text_statistics
 from snapkeep.llm.word_text import word_count
 
 
+def keep_good_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+    """Documents whose quality score is high enough."""
+    score = quality_rules.quality_score(*quality_model(text_statistics(docs), table(spark, folder, "labels")))
+    return quality_rules.with_statistics(docs).filter(score >= GOOD_SCORE).select(*docs.columns)
+
+
+def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+    """The first document of each group of near copies; documents without an id stay."""
+    groups = stage_table(shingle_join.similar_documents(docs), "near_groups")
+    first = groups.filter(F.col("doc_id") == F.col("component_id")).select("doc_id")
+    kept = docs.join(first, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    return kept.unionByName(docs.filter(F.col("doc_id").isNull()))
+
+
+def drop_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+    """Documents without the passages that others repeat; documents without such passages keep their layout."""
+    cut = repeated_passages.without_repeated_passages(docs, PASSAGE_WORDS)
+    text = F.when(F.col("n_removed") > 0, F.col("kept_text")).otherwise(F.col("text"))
+    return cut.withColumn("text", text).withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns)
+
+
 def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents repeated or left out so that each source's words come near its target."""
     key = source_mixing.source_key(docs.source)
