@@ -12,9 +12,9 @@ from snapkeep.llm.checkpoints import stage_table
 Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
 
 STAGES: list[tuple[str, Stage]] = [
-    #     ("quality", stages.keep_good_documents),
-    #     ("near_duplicates", stages.keep_one_of_each_group),
-    #     ("repeated_passages", stages.drop_repeated_passages),
+    ("quality", stages.keep_good_documents),
+    ("near_duplicates", stages.keep_one_of_each_group),
+    ("repeated_passages", stages.drop_repeated_passages),
     ("source_mix", stages.mix_sources),
     ("tokens", stages.add_token_ids),
 ]
