@@ -62,6 +62,7 @@ class PieceTokens:
         alone = "" if any("\n" in piece for piece in self.pieces) else "\n"
         self.words = re.compile(f" *[^ {alone}]+| +" + (f"|{alone}" if alone else "")).findall
         self.neighbours = {pair for piece in self.pieces for pair in zip(piece, piece[1:])}
+        self.ids_of: dict[str, list[int]] = {}
         self.runs: dict[str, list[int]] = {}
         self.known: dict[str, tuple[int, str, str]] = {}
         self.known_before: dict[str, tuple[int, str, str]] = {}
@@ -155,7 +156,18 @@ class PieceTokens:
 
     def encode(self, text: str) -> list[int]:
         """Ids of a text, without the end id."""
-        return [i for word in self.split(text) for i in self.word_ids(word.replace(" ", SPACE))]
+        ids: list[int] = []
+        for word in self.split(text):
+            ids += self.ids_of.get(word) or self.remembered_ids(word)
+        return ids
+
+    def remembered_ids(self, word: str) -> list[int]:
+        ids = self.word_ids(word.replace(" ", SPACE))
+        if len(word) <= REMEMBERED_LENGTH:
+            if len(self.ids_of) >= REMEMBERED_WORDS:
+                self.ids_of.clear()
+            self.ids_of[word] = ids
+        return ids
 
     def split(self, text: str) -> list[str]:
         """Words with the blanks before them; the library reads a written-out blank sign as a blank too."""

@@ -19,13 +19,14 @@ own: each makes the windows of the others repeated.  Null ids are allowed.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from snapkeep.llm.word_hashes import sliding_minimum, window_hashes, word_hashes
+from snapkeep.llm.word_hashes import sliding_minimum, text_parts, window_hashes, word_hashes
 
 INNER = 8  # words of the inner windows that choose a bucket
 BUCKETS_PER_TASK = 4
@@ -126,8 +127,8 @@ def repeated_intervals(docs: DataFrame, size: int) -> DataFrame:
     buckets = BUCKETS_PER_TASK * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
     def runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield window_runs(batch.column(0).to_numpy(zero_copy_only=False), batch.column(1), size, buckets)
+        for part in chain.from_iterable(map(text_parts, batches)):
+            yield window_runs(part.column(0).to_numpy(zero_copy_only=False), part.column(1), size, buckets)
 
     def repeated(group: pa.Table) -> pa.Table:
         return repeated_runs(group, size)
@@ -161,11 +162,10 @@ def without_repeated_passages(docs: DataFrame, size: int, id_col: str = "doc_id"
     rows = rows.join(spans, "doc_key", "left").select("row", "text", "spans")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            kept = [kept_words(t.as_py(), s.as_py()) for t, s in zip(batch.column("text"), batch.column("spans"))]
-            columns = zip(*kept) if kept else ([], [], [])
-            arrays = [pa.array(c, t) for c, t in zip(columns, (pa.string(), pa.int64(), pa.int64()))]
-            yield pa.RecordBatch.from_arrays([batch.column("row"), *arrays], ["row", *results])
+        for part in chain.from_iterable(map(text_parts, batches)):
+            kept = [kept_words(t.as_py(), s.as_py()) for t, s in zip(part.column("text"), part.column("spans"))]
+            arrays = [pa.array(c, t) for c, t in zip(zip(*kept), (pa.string(), pa.int64(), pa.int64()))]
+            yield pa.RecordBatch.from_arrays([part.column("row"), *arrays], ["row", *results])
 
     kind = rows.schema["row"].dataType.simpleString()
     out = rows.mapInArrow(cut, f"row {kind}, kept_text string, n_words long, n_removed long")

@@ -18,6 +18,7 @@ without an id are returned without a component.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -27,7 +28,7 @@ from pyspark.sql import functions as F
 from snapkeep.llm.checkpoints import stage_table
 from snapkeep.llm.components import connected_components
 from snapkeep.llm.repeated_passages import flat, lists
-from snapkeep.llm.word_hashes import mixed, window_hashes, word_hashes
+from snapkeep.llm.word_hashes import mixed, text_parts, window_hashes, word_hashes
 
 FACTS = "docs array<long>, totals array<int>, matches array<int>, sums array<long>"
 ORDERS = 2
@@ -120,8 +121,8 @@ def shingle_facts(docs: DataFrame, size: int, percent: int) -> DataFrame:
     buckets = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
     def tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield batch_tokens(batch.column(0).to_numpy(zero_copy_only=False), batch.column(1), size, percent, buckets)
+        for part in chain.from_iterable(map(text_parts, batches)):
+            yield batch_tokens(part.column(0).to_numpy(zero_copy_only=False), part.column(1), size, percent, buckets)
 
     counted = "doc_key long, n_shingles long, matches long, set_sum long"
     parts = docs.mapInArrow(tokens, SHARED).groupBy("bucket").applyInArrow(lambda rows: bucket_matches(rows), counted)
@@ -223,8 +224,8 @@ def shared_sets(docs: DataFrame, size: int, percent: int) -> DataFrame:
     buckets = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
     def by_bucket(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield token_lists(batch.column(0).to_numpy(zero_copy_only=False), batch.column(1), size, buckets)
+        for part in chain.from_iterable(map(text_parts, batches)):
+            yield token_lists(part.column(0).to_numpy(zero_copy_only=False), part.column(1), size, buckets)
 
     packed = "docs array<long>, totals array<int>, sizes array<int>, tokens array<long>"
     parts = docs.mapInArrow(by_bucket, f"bucket int, {packed}").groupBy("bucket")

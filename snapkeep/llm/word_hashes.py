@@ -9,10 +9,14 @@ besides its text.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 PIECE_BYTES = 1 << 21
+PART_BYTES = 1 << 23
 BASE = 0x9E3779B97F4A7C15  # odd, so powers have inverses modulo 2**64
 WORD_BASE = np.uint64(0xD1342543DE82EF95)
 SPACES = np.zeros(256, bool)
@@ -21,6 +25,17 @@ LOWER = np.arange(256, dtype=np.uint8)
 LOWER[ord("A") : ord("Z") + 1] += 32
 
 
+def text_parts(batch: pa.RecordBatch, column: int = 1) -> Iterator[pa.RecordBatch]:
+    """Slices of a batch with at most PART_BYTES of text each, or a single longer text."""
+    sizes = pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False)
+    ends, start = np.cumsum(sizes), 0
+    while start < batch.num_rows:
+        before = ends[start - 1] if start else 0
+        end = max(start + 1, int(np.searchsorted(ends, before + PART_BYTES, "right")))
+        yield batch.slice(start, end - start)
+        start = end
+
+
 def mixed(values: np.ndarray) -> np.ndarray:
     """Spread the bits of 64-bit values."""
     values = (values ^ (values >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)

@@ -1,0 +1,10 @@
+"""A model file of the tokenizer tests."""
+
+import os
+
+import pytest
+
+
+@pytest.fixture(scope="session")
+def piece_model():
+    return os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
