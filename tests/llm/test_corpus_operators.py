@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 import random
 
 import numpy as np
@@ -27,6 +28,11 @@ from snapkeep.llm.word_text import word_count
 DOCS = "doc_id long, text string, source string, n_words int"
 
 
+@pytest.fixture(scope="module")
+def piece_model():
+    return os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+
+
 def words(count: int, seed: int) -> list[str]:
     rng = random.Random(seed)
     return ["".join(rng.choices("abcdefgh", k=4)) for _ in range(count)]
