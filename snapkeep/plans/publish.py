@@ -165,17 +165,32 @@ def publish(spark: SparkSession, root: str, rows: DataFrame, targets: DataFrame)
     except Exception:
         store.remove_own(staging)
         raise
+    moves = []
     for key, (path, _) in plan.items():
         final = store.full(path)
         if store.exists(final):
-            store.move(final, f"{aside}/{path}")
-        store.move(f"{staging}/out/key={key}", final)
+            moves.append((final, f"{aside}/{path}"))
+        moves.append((f"{staging}/out/key={key}", final))
+    move_all(store, moves)
     store.remove_own(staging)
     log.info("published %d datasets (%d rows); replaced versions kept under %s",
              len(plan), sum(n for _, n in plan.values()), aside)
     return {path: n for path, n in plan.values()}
 
 
+def move_all(store, moves: list[tuple[str, str]]) -> None:
+    """Make all moves (from, to) in order; if one fails, undo those before it and raise its error."""
+    done = []
+    try:
+        for source, target in moves:
+            store.move(source, target)
+            done.append((source, target))
+    except Exception:
+        for source, target in reversed(done):
+            store.move(target, source)
+        raise
+
+
 def publish_snapshots(
     store: StoredFiles,
     root: str,

@@ -178,3 +178,24 @@ def test_recommended_settings():
     assert shuffle_partitions(0, 8) == 16
     assert shuffle_partitions(100 * 1024**4, 8) == 409600
     assert recommended_conf()["spark.sql.session.timeZone"] == "UTC"
+
+
+@pytest.mark.parametrize("failing", range(4))
+def test_failed_move_restores_every_dataset(failing):
+    class Store:
+        """Paths with their content; one move fails."""
+
+        def __init__(self):
+            self.files, self.calls = {"a": "old a", "b": "old b", "new/a": "new a", "new/b": "new b"}, 0
+
+        def move(self, source, target):
+            self.calls += 1
+            if self.calls == failing + 1:
+                raise OSError("storage is not reachable")
+            self.files[target] = self.files.pop(source)
+
+    store = Store()
+    before = dict(store.files)
+    with pytest.raises(OSError):
+        pub.move_all(store, [("a", "aside/a"), ("new/a", "a"), ("b", "aside/b"), ("new/b", "b")])
+    assert store.files == before
