@@ -27,12 +27,12 @@ from snapkeep.llm.checkpoints import stage_table
 from snapkeep.llm.embedding_cells import usable
 
 NEIGHBOURS = 24
-INTRODUCED = 12  # nearest others that a vector is introduced to in one list
+INTRODUCED = 16  # nearest others that a vector is introduced to in one list
 ROUNDS = 5
 START_PIVOTS = 4096  # most vectors that rough neighbours are gathered around
-START_PLACES = 4  # nearest pivots whose cells a vector joins
-START_BLOCK = 600
-BEAM = 40  # nearest vectors that a search keeps
+START_PLACES = 8  # nearest pivots whose cells a vector joins
+START_BLOCK = 1000
+BEAM = 64  # nearest vectors that a search keeps
 STEPS = 12
 LINK = "id long, other long, score double"
 
