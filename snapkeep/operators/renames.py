@@ -5,9 +5,9 @@ command line.  All pairs apply at once: a swap exchanges two names and a
 chain moves each name one step only.  For an old name given twice the higher
 ``pair_no`` wins.  Names match exactly; white space and case matter.
 
-Requests are run parameters, so :func:`rename_mappings` reads them into
-Python dicts (with a bound on their size); applying a mapping is then a
-projection of each header with a literal map, done on the executors.
+Requests stay in a table: :func:`request_maps` gives one name map per request.
+Only the pairs of one chosen request, a run's own parameters, are read into a
+Python dict, by :func:`rename_mapping`.
 """
 
 from __future__ import annotations
@@ -18,9 +18,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-# Upper bound on the rename pairs read as run parameters.
-MAX_RENAME_PAIRS = 100_000
-
 
 def unique_pairs(requests: DataFrame) -> DataFrame:
     """Requests with copied rows collapsed (one row per request and pair)."""
@@ -38,16 +35,23 @@ def effective_pairs(requests: DataFrame) -> DataFrame:
     )
 
 
-def rename_mappings(requests: DataFrame, max_pairs: int = MAX_RENAME_PAIRS) -> dict[int, dict[str, str]]:
-    """Read every request's effective mapping, keyed by ``request_id``."""
-    pairs = effective_pairs(requests)
-    rows = pairs.limit(max_pairs + 1).collect()
-    if len(rows) > max_pairs:
-        raise ValueError(f"more than {max_pairs} rename pairs; run requests one at a time")
-    out: dict[int, dict[str, str]] = {}
-    for r in sorted(rows, key=lambda r: (r.request_id, r.pair_no)):
-        out.setdefault(int(r.request_id), {})[r.old_name] = r.new_name
-    return out
+def request_pairs(requests: DataFrame) -> DataFrame:
+    """``request_id, pairs``: the old and new names that each request applies."""
+    pairs = effective_pairs(requests).where(F.col("old_name").isNotNull())
+    return pairs.groupBy("request_id").agg(
+        F.array_sort(F.collect_list(F.struct("old_name", "new_name"))).alias("pairs")
+    )
+
+
+def request_maps(requests: DataFrame) -> DataFrame:
+    """``request_id, renames``: one name map per request."""
+    return request_pairs(requests).select("request_id", F.map_from_entries("pairs").alias("renames"))
+
+
+def rename_mapping(requests: DataFrame, request_id: int) -> dict[str, str]:
+    """The names that one request maps; other requests are not read to the caller."""
+    pairs = effective_pairs(requests.where(F.col("request_id") == request_id))
+    return {r.old_name: r.new_name for r in pairs.collect() if r.old_name is not None}
 
 
 def map_literal(mapping: Mapping[str, str]) -> Column:
@@ -120,16 +124,20 @@ def check_requests(requests: DataFrame, header_names: DataFrame) -> DataFrame:
     )
 
 
-def fold_requests(names: DataFrame, mappings: Mapping[int, Mapping[str, str]]) -> DataFrame:
+def fold_requests(names: DataFrame, requests: DataFrame) -> DataFrame:
     """Apply requests in increasing id to a whole set of names.
 
     ``names`` holds one ``original_name`` per column.  A request that would
     leave two equal names in the set is skipped.  The set is folded in one
-    ``aggregate`` expression over the (bounded) list of requests.  Returns
+    ``aggregate`` expression over the requests' maps.  Returns
     ``original_name, final_name, changes``.
     """
-    reqs = [map_literal(mappings[k]).alias("m") for k in sorted(mappings)]
-    collected = names.agg(F.collect_list("original_name").alias("orig"))
+    # Collecting skips nulls, so both lists come from one aggregation.
+    runs = request_pairs(requests).select(F.struct("request_id", "pairs").alias("run"))
+    collected = names.select("original_name").unionByName(runs, allowMissingColumns=True)
+    collected = collected.agg(
+        F.collect_list("original_name").alias("orig"), F.array_sort(F.collect_list("run")).alias("runs")
+    )
     init = F.struct(
         F.col("orig").alias("cur"),
         F.transform("orig", lambda _: F.lit(0)).alias("changes"),
@@ -141,10 +149,7 @@ def fold_requests(names: DataFrame, mappings: Mapping[int, Mapping[str, str]]) -
         changed = F.transform(acc["changes"], lambda c, i: c + F.when(ok & (F.get(new, i) != F.get(acc["cur"], i)), 1).otherwise(0))
         return F.struct(F.when(ok, new).otherwise(acc["cur"]).alias("cur"), changed.alias("changes"))
 
-    if reqs:
-        folded = F.aggregate(F.array(*reqs), init, step)
-    else:
-        folded = init
+    folded = F.aggregate(F.transform("runs", lambda run: F.map_from_entries(run["pairs"])), init, step)
     out = collected.select("orig", folded.alias("f"))
     cells = F.arrays_zip(
         F.col("orig").alias("original_name"), F.col("f.cur").alias("final_name"), F.col("f.changes").alias("changes")

@@ -27,11 +27,15 @@ def _no_names() -> Column:
     return F.array().cast("array<string>")
 
 
-def dataset_headers(store: StoredFiles) -> DataFrame:
+def dataset_headers(store: StoredFiles, widths: bool = True) -> DataFrame:
     """Per history dataset: ``feed_id, file_id, path, name, header_no, header,
     data_rows, long_row``; header columns are null for a file without a
-    non-blank record."""
+    non-blank record.  Without ``widths`` there is no ``long_row`` and only
+    header records are split."""
     datasets = store.history_datasets()
+    if not widths:
+        heads = store.headers_of(datasets).select("file_id", "header_no", "header", "data_rows")
+        return datasets.join(heads, "file_id", "left")
     heads = store.headers_with_widths(datasets)
     heads = heads.select(
         "file_id", "header_no", "header", "data_rows", has_long_row(heads).alias("long_row")

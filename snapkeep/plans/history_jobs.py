@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from snapkeep.operators import headers as ho
 from snapkeep.operators.drift import target_drift
-from snapkeep.operators.renames import check_requests, fold_requests, map_literal, rename_mappings
+from snapkeep.operators.renames import check_requests, fold_requests, map_literal, rename_mapping, request_maps
 from snapkeep.plans import history as hp
 from snapkeep.plans import ingest as ip
 from snapkeep.sources.records import header_cells
@@ -54,10 +54,6 @@ def history_rewrite_audit(spark: SparkSession, folder: str, period: str = SNAPSH
     return hp.rewrite_audit(targets, rows)
 
 
-def _request_renames(spark: SparkSession, folder: str) -> dict[int, dict[str, str]]:
-    return rename_mappings(read_tables(spark, folder).rename_requests)
-
-
 def rename_history(spark: SparkSession, folder: str) -> DataFrame:
     """Every rename request applied to every history dataset's header.
 
@@ -66,21 +62,14 @@ def rename_history(spark: SparkSession, folder: str) -> DataFrame:
     request, dataset and header position with the old and new name.
     """
     s = _store(spark, folder)
-    mappings = _request_renames(spark, folder)
-    datasets = hp.dataset_headers(s).where(F.col("header").isNotNull())
-    if not mappings:
-        return spark.createDataFrame(
-            [], "request_id bigint, feed_id bigint, file_id bigint, position int, old_name string, new_name string"
-        )
-    runs = F.array(
-        *[F.struct(F.lit(rid).cast("bigint").alias("request_id"), map_literal(m).alias("m")) for rid, m in sorted(mappings.items())]
-    )
-    per_run = datasets.select("feed_id", "file_id", "header", F.explode(runs).alias("run")).select(
+    datasets = hp.dataset_headers(s, widths=False).where(F.col("header").isNotNull())
+    # Every request runs on every dataset: that product is the result, one row of headers for each.
+    per_run = datasets.select("feed_id", "file_id", "header").crossJoin(request_maps(s.tables.rename_requests)).select(
         "feed_id",
         "file_id",
-        F.col("run.request_id").alias("request_id"),
+        F.col("request_id").cast("bigint").alias("request_id"),
         F.col("header").alias("old"),
-        F.transform("header", lambda n: F.coalesce(F.try_element_at(F.col("run.m"), n), n)).alias("new"),
+        F.transform("header", lambda n: F.coalesce(F.try_element_at(F.col("renames"), n), n)).alias("new"),
     )
     rejected = (
         per_run.where(F.size(F.array_distinct("new")) < F.size("new")).select("request_id").distinct()
@@ -106,8 +95,7 @@ def rename_then_align_history(
     rows and leaves history untouched.
     """
     s = _store(spark, folder)
-    mapping = _request_renames(spark, folder).get(request_id, {})
-    renames = map_literal(mapping)
+    renames = map_literal(rename_mapping(s.tables.rename_requests, request_id))
     datasets = hp.with_renamed_headers(hp.dataset_headers(s), renames)
     rejected = datasets.where(hp.rename_rejected(datasets)).select(F.lit(1).alias("r")).limit(1)
     targets = hp.align_targets(s, datasets, period)
@@ -120,7 +108,7 @@ def rename_then_align_history(
 def rename_request_check(spark: SparkSession, folder: str) -> DataFrame:
     """Status of every rename pair: overridden, no_op, absent, collision, swap, chain or ok."""
     s = _store(spark, folder)
-    names = header_cells(hp.dataset_headers(s).where(F.col("header").isNotNull()).select("file_id", "header"))
+    names = header_cells(hp.dataset_headers(s, widths=False).where(F.col("header").isNotNull()).select("file_id", "header"))
     return check_requests(s.tables.rename_requests, names)
 
 
@@ -130,7 +118,7 @@ def cumulative_rename_map(spark: SparkSession, folder: str, contract_id: int = 1
     names = t.column_contract.where(F.col("contract_id") == contract_id).select(
         F.col("published_name").alias("original_name")
     )
-    return fold_requests(names, rename_mappings(t.rename_requests))
+    return fold_requests(names, t.rename_requests)
 
 
 def history_drift_report(spark: SparkSession, folder: str, period: str = SNAPSHOT_PERIOD) -> DataFrame:
@@ -139,7 +127,7 @@ def history_drift_report(spark: SparkSession, folder: str, period: str = SNAPSHO
     targets = s.snapshot_headers(period).where(F.col("header").isNotNull()).select(
         "feed_id", F.col("header").alias("target")
     )
-    datasets = hp.dataset_headers(s).join(targets, "feed_id")
+    datasets = hp.dataset_headers(s, widths=False).join(targets, "feed_id")
     return target_drift(datasets)
 
 
@@ -163,7 +151,7 @@ def column_lineage(spark: SparkSession, folder: str) -> DataFrame:
 def period_consistency(spark: SparkSession, folder: str) -> DataFrame:
     """Per yearly history dataset, whether its period cells match its file name."""
     s = _store(spark, folder)
-    return hp.period_consistency(s, hp.dataset_headers(s))
+    return hp.period_consistency(s, hp.dataset_headers(s, widths=False))
 
 
 def describe_schema(spark: SparkSession, folder: str, period: str = SNAPSHOT_PERIOD) -> DataFrame:

@@ -18,32 +18,27 @@ splits a skewed file's partition otherwise.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from snapkeep.functions.csv_text import count_fields, split_record, strip_bom, strip_line_end
-from snapkeep.sources.shared import keep_counted, keep_now
+from snapkeep.sources.shared import keep, keep_now
 
 
-def spread(records: DataFrame, min_partitions: int | None = None) -> DataFrame:
-    """Spread records over the cluster when the table arrives in few partitions.
+PARTITIONS_SETTING = "snapkeep.records.partitions"
 
-    Parsing is the costly step; a table stored as a handful of unsplittable
-    row groups (fewer partitions than half the cores) would otherwise be
-    parsed by a handful of tasks, once per pass.  Such a table (small by construction: few row groups) is
-    hash-partitioned on ``(file_id, record_no)`` and kept in executor
-    memory, spilling to disk, so every pass of a job reads it in parallel
-    and the scan and shuffle happen once.  Tables that already scan as many
-    partitions are returned unchanged: no shuffle, no cache.  A lost
-    executor's cached blocks are recomputed from the scan.
+
+def spread(records: DataFrame) -> DataFrame:
+    """Records in as many partitions as the session setting ``snapkeep.records.partitions`` names.
+
+    Parsing is the costly step, so a table stored as a few large row groups
+    is worth one shuffle and a kept copy.  Without the setting the table is
+    read as it is stored.
     """
-    spark = records.sparkSession
-    cores = spark.sparkContext.defaultParallelism
-    if records.rdd.getNumPartitions() >= max(1, cores // 2):
+    partitions = records.sparkSession.conf.get(PARTITIONS_SETTING, None)
+    if partitions is None:
         return records
-    wanted = min_partitions or 2 * cores
-    return records.repartition(wanted, "file_id", "record_no").persist(StorageLevel.MEMORY_AND_DISK)
+    return keep(records.repartition(int(partitions), "file_id", "record_no"))
 
 
 def file_lines(records: DataFrame) -> DataFrame:
@@ -110,26 +105,20 @@ def has_long_row(headers: DataFrame) -> Column:
     return headers["max_fields"] > F.size(headers["header"])
 
 
-# Largest file set pushed into the records scan as a literal ``file_id`` list.
-MAX_PUSHED_FILES = 1000
-
-
 def data_rows(records: DataFrame, headers: DataFrame) -> DataFrame:
     """Data rows of the files in ``headers``, with fields split.
 
     ``headers`` is any frame with ``file_id`` and ``header_no`` (typically a
     filtered :func:`file_headers`); its other columns are carried along.  It
     is kept and measured first, so the join broadcasts it when it is small
-    and the records are not shuffled; when it names at most
-    :data:`MAX_PUSHED_FILES` files their ids are also pushed into the
-    records scan, where parquet statistics skip other files' row groups.  The result has ``file_id, record_no,
-    fields`` plus those columns.
+    and the records are not shuffled.  The least and greatest of its ids are
+    pushed into the records scan, where parquet statistics skip row groups
+    outside that range.  The result has ``file_id, record_no, fields`` plus
+    those columns.
     """
-    plan, files = keep_counted(headers)
-    if files <= MAX_PUSHED_FILES:
-        ids = [r["file_id"] for r in plan.select("file_id").collect()]
-        records = records.where(F.col("file_id").isin(ids))
-    lines = nonblank_lines(records)
+    plan = keep_now(headers)
+    least, greatest = plan.agg(F.min("file_id"), F.max("file_id")).first()
+    lines = nonblank_lines(records.where(F.col("file_id").between(least, greatest)))
     joined = lines.join(plan, "file_id").where(F.col("record_no") > F.col("header_no"))
     return joined.withColumn("fields", split_record(F.col("line"))).drop("line")
 

@@ -8,27 +8,36 @@ against such a frame becomes a broadcast hash join when it is below
 ``spark.sql.autoBroadcastJoinThreshold`` and a shuffle join (with adaptive
 skew splitting) otherwise.  A lost executor's blocks are recomputed from
 their lineage.
+
+Kept frames belong to one job.  Reading the tables for the next job releases
+them, so it sees files that arrived in the meantime.  A result of an earlier
+job that has not run yet stays valid and computes them again.
 """
 
 from __future__ import annotations
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+
+
+_kept: list[DataFrame] = []
 
 
 def keep(df: DataFrame) -> DataFrame:
     """Persist a frame; it is computed on first use."""
-    return df.persist(StorageLevel.MEMORY_AND_DISK)
+    _kept.append(df.persist(StorageLevel.MEMORY_AND_DISK))
+    return df
 
 
 def keep_now(df: DataFrame) -> DataFrame:
     """Persist a frame and compute it now, so joins see its real size."""
-    kept = keep(df)
-    kept.count()
-    return kept
+    keep(df).count()
+    return df
 
 
-def keep_counted(df: DataFrame) -> tuple[DataFrame, int]:
-    """Persist a frame, compute it now and return it with its row count."""
-    kept = keep(df)
-    return kept, kept.count()
+def release_kept(spark: SparkSession) -> None:
+    """Drop the frames that earlier jobs of this session kept."""
+    mine = [df for df in _kept if df.sparkSession is spark]
+    _kept[:] = [df for df in _kept if df.sparkSession is not spark]
+    for df in reversed(mine):
+        df.unpersist()

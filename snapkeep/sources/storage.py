@@ -34,7 +34,7 @@ class StoredFiles:
 
     @cached_property
     def records(self) -> DataFrame:
-        """The records table, spread for parsing when it scans as few partitions."""
+        """The records table, spread for parsing where the session asks for it."""
         return spread(self.tables.export_records)
 
     @property

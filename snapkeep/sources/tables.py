@@ -22,6 +22,8 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
+from snapkeep.sources.shared import release_kept
+
 # Column layout of each table; reading with it skips footer-based inference.
 SCHEMAS = {
     "feeds": (
@@ -87,5 +89,6 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 def read_tables(spark: SparkSession, folder: str) -> Tables:
-    """The six tables of a deployment in ``folder``, read lazily."""
+    """The six tables of a deployment in ``folder``, read lazily, for a new job."""
+    release_kept(spark)
     return Tables(spark, folder)

@@ -110,7 +110,7 @@ def judge_drops(tables: Tables, drops: DataFrame, period_column: str = PERIOD_CO
     seen.
     """
     ids = [r["file_id"] for r in drops.select("file_id").distinct().collect()]
-    records = read_tables(tables.spark, tables.folder).export_records.where(F.col("file_id").isin(ids))
+    records = Tables(tables.spark, tables.folder).export_records.where(F.col("file_id").isin(ids))
     heads = file_headers(records, measure=False)
     heads = heads.select("file_id", "header", "data_rows", has_long_row(heads).alias("long_row"))
     maps = contract_maps(tables.column_contract)
