@@ -28,11 +28,12 @@ from snapkeep.llm.embedding_cells import usable
 
 NEIGHBOURS = 24
 INTRODUCED = 16  # nearest others that a vector is introduced to in one list
-ROUNDS = 5
+ROUNDS = 8  # most rounds of introductions
+SETTLED = 0.05  # share of new links at which the graph is done
 START_PIVOTS = 4096  # most vectors that rough neighbours are gathered around
 START_PLACES = 8  # nearest pivots whose cells a vector joins
 START_BLOCK = 1000
-BEAM = 64  # nearest vectors that a search keeps
+BEAM = 160  # nearest vectors that a search keeps
 STEPS = 12
 LINK = "id long, other long, score double"
 
@@ -112,7 +113,7 @@ def introductions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 def neighbour_graph(nodes: DataFrame) -> DataFrame:
     """(id, other, score): up to NEIGHBOURS links of every node (id, vector)."""
     rough = rough_links(nodes).groupBy("id", "other").agg(F.max("score").alias("score"))
-    graph = stage_table(top(rough, "id", NEIGHBOURS).drop("rank"), "graph")
+    graph = stage_table(top(rough, "id", NEIGHBOURS).drop("rank"), "graph").withColumn("new", F.lit(True))
     named = nodes.withColumnRenamed("id", "other")
     itself = nodes.select("id", F.col("id").alias("other"))
     for _ in range(ROUNDS):
@@ -120,11 +121,15 @@ def neighbour_graph(nodes: DataFrame) -> DataFrame:
         back = top(graph.select(F.col("other").alias("id"), F.col("id").alias("other"), "score"), "id", NEIGHBOURS)
         lists = graph.select("id", "other").unionByName(back.select("id", "other")).unionByName(itself).distinct()
         lists = lists.join(named, "other").groupBy("id").agg(F.collect_list(F.struct("other", "vector")).alias("members"))
-        met = lists.select("members").mapInArrow(introductions, LINK)
+        met = lists.select("members").mapInArrow(introductions, LINK).withColumn("new", F.lit(True))
         # The same product may differ in its last bits between lists.
-        met = graph.unionByName(met).groupBy("id", "other").agg(F.max("score").alias("score"))
+        met = graph.withColumn("new", F.lit(False)).unionByName(met).groupBy("id", "other")
+        met = met.agg(F.max("score").alias("score"), F.min("new").alias("new"))
         graph = stage_table(top(met, "id", NEIGHBOURS).drop("rank"), "graph")
-    return graph
+        new, links = graph.agg(F.count_if("new"), F.count("*")).first()
+        if new <= SETTLED * links:
+            break
+    return graph.drop("new")
 
 
 @F.pandas_udf(DoubleType())
