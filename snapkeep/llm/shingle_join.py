@@ -348,7 +348,8 @@ def similar_documents(
     facts = stage_table(keyed.select("id", "doc_key").join(facts, "doc_key"), "shingle_facts")
     total = F.col("n_shingles")
     least = F.floor((percent * total + 99) / 100) - F.floor((percent - 15) * total / 100)
-    likely = facts.filter((total > 0) & (F.col("matches") >= least))
+    # Sets of different sizes are rounded apart, so a link may leave the smaller one a match short, but never without one.
+    likely = facts.filter((total > 0) & (F.col("matches") >= F.greatest(least - 1, F.lit(1))))
     same = likely.groupBy("set_sum", "n_shingles").agg(F.min("id").alias("doc"))
     same = stage_table(same, "equal_sets")
     texts = keyed.join(same.select(F.col("doc").alias("id")), "id", "left_semi").select(F.col("id").alias("doc"), "text")

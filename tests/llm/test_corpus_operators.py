@@ -74,6 +74,16 @@ def test_shingle_groups(odd_docs):
     assert shingle_join.similar_documents(odd_docs).count() == odd_docs.count()
 
 
+def test_short_texts_link_with_longer_copies(spark):
+    texts = []
+    for seed in range(50):
+        own = words(15, 1000 + seed)
+        texts += [own[:8], own[:9]] if seed % 2 else [own[:13], own]
+    docs = spark.createDataFrame([(k, " ".join(own)) for k, own in enumerate(texts)], "doc_id long, text string")
+    found = {r.doc_id: r.component_id for r in shingle_join.similar_documents(docs).collect()}
+    assert found == {k: k - k % 2 for k in range(100)}
+
+
 def test_operators_take_empty_tables(odd_docs, piece_model):
     none = odd_docs.limit(0)
     assert repeated_passages.without_repeated_passages(none, 35).count() == 0
