@@ -2,11 +2,13 @@
 
 The two sides of a pair are conversations that begin alike.  Their longest
 common prefix of turns is rendered once as the prompt; what follows is the
-completion of each side.  Only assistant turns of completions are trained on.
+completion of each side.  Only assistant messages of completions are trained
+on.
 
-The result has a row per pair and turn, so a conversation of any length is
-never gathered in one place.  Joining the rendered columns in turn order
-gives the prompt and the two completions.
+The result has a row per pair, turn and message, so a conversation of any
+length is never gathered in one place and every message has a mask of its own.
+Joining the rendered columns in order of turn and part gives the prompt and
+the two completions.
 
 Turns of a pair are matched by turn number; a null turn comes first.  Rows
 that repeat a turn exactly count once; different rows of one turn are
@@ -23,18 +25,18 @@ from pyspark.sql import functions as F
 TRAINED_ROLE = "assistant"
 
 
-def rendered(messages: Column) -> Column:
-    """Chat markup of one turn's messages."""
-    one = lambda m: F.concat(F.lit("<|im_start|>"), m["role"], F.lit("\n"), m["text"], F.lit("<|im_end|>\n"))
-    return F.array_join(F.transform(messages, one), "")
+def rendered(message: Column) -> Column:
+    """Chat markup of one message."""
+    return F.concat(F.lit("<|im_start|>"), message["role"], F.lit("\n"), message["text"], F.lit("<|im_end|>\n"))
 
 
 def preference_pairs(chosen: DataFrame, rejected: DataFrame) -> DataFrame:
-    """Rows of (pair_id, turn, prompt, chosen, chosen_trained, rejected, rejected_trained).
+    """Rows of (pair_id, turn, part, prompt, chosen, chosen_trained, rejected, rejected_trained).
 
     Both inputs have (pair_id, turn, role, text); other columns are ignored.
-    ``prompt`` is set for turns of the common prefix, the other columns for
-    later turns; a side that has ended is null.
+    ``part`` counts the messages of a turn from 0.  ``prompt`` is set for
+    turns of the common prefix, the other columns for later turns; a side
+    that has no such message is null.
     """
     message = F.struct(F.coalesce("role", F.lit("user")).alias("role"), F.coalesce("text", F.lit("")).alias("text"))
     columns = ["pair_id", "turn", message.alias("message")]
@@ -48,15 +50,19 @@ def preference_pairs(chosen: DataFrame, rejected: DataFrame) -> DataFrame:
     )
     shared = F.col("parting").isNull() | (here < F.col("parting"))
 
-    def completion(name: str, turn: str) -> list[Column]:
-        own = ~shared & (F.size(turn) > 0)
-        trained = F.exists(F.col(turn), lambda m: m["role"] == TRAINED_ROLE)
-        return [F.when(own, rendered(F.col(turn))).alias(name), F.when(own, trained).alias(f"{name}_trained")]
+    def completion(name: str, message: Column) -> list[Column]:
+        own = ~F.col("shared") & message.isNotNull()
+        trained = message["role"] == TRAINED_ROLE
+        return [F.when(own, rendered(message)).alias(name), F.when(own, trained).alias(f"{name}_trained")]
 
-    return turns.join(partings, F.col("pair_id").eqNullSafe(F.col("parted_id")), "left").select(
+    parts = turns.join(partings, F.col("pair_id").eqNullSafe(F.col("parted_id")), "left").select(
+        "pair_id", "turn", shared.alias("shared"), F.posexplode(F.arrays_zip("c", "r")).alias("part", "sides")
+    )
+    return parts.select(
         "pair_id",
         "turn",
-        F.when(shared, rendered(F.col("c"))).alias("prompt"),
-        *completion("chosen", "c"),
-        *completion("rejected", "r"),
+        "part",
+        F.when(F.col("shared"), rendered(F.col("sides.c"))).alias("prompt"),
+        *completion("chosen", F.col("sides.c")),
+        *completion("rejected", F.col("sides.r")),
     )

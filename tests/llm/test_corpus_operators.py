@@ -202,3 +202,14 @@ def test_preference_pairs(spark):
     assert "yes" in rows[1, 1].chosen and rows[1, 1].chosen_trained and "no" in rows[1, 1].rejected
     assert rows[1, 2].rejected is None and rows[1, 2].chosen_trained is False
     assert rows[2, 0].prompt and rows[2, 0].chosen is None
+
+
+def test_only_assistant_messages_are_trained(spark):
+    kind = "pair_id long, turn int, role string, text string"
+    # Made-up conversations with two messages in one turn.
+    chosen = spark.createDataFrame([(1, 0, "user", "hi"), (1, 1, "assistant", "yes"), (1, 1, "user", "why")], kind)
+    rejected = spark.createDataFrame([(1, 0, "user", "hi"), (1, 1, "assistant", "no")], kind)
+    rows = preference_chat.preference_pairs(chosen, rejected).collect()
+    trained = {r.chosen: r.chosen_trained for r in rows if r.chosen}
+    assert trained == {"<|im_start|>assistant\nyes<|im_end|>\n": True, "<|im_start|>user\nwhy<|im_end|>\n": False}
+    assert [(r.rejected, r.rejected_trained) for r in rows if r.rejected] == [("<|im_start|>assistant\nno<|im_end|>\n", True)]
