@@ -16,6 +16,7 @@ Letters beyond Latin share codes.  Null texts and texts without a letter are
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -33,9 +34,9 @@ PLACES = 3
 
 @lru_cache(maxsize=1)
 def letter_codes() -> np.ndarray:
-    """A code for each character of the basic plane."""
-    codes = np.zeros(0x10000, np.int32)
-    letters = [c for c in range(0x10000) if chr(c).isalpha()]
+    """A code for each character."""
+    codes = np.zeros(sys.maxunicode + 1, np.int32)
+    letters = [c for c in range(len(codes)) if chr(c).isalpha()]
     codes[letters] = 1 + np.arange(len(letters)) % (CODES - 1)
     return codes
 
@@ -50,7 +51,7 @@ def letter_vectors() -> np.ndarray:
 def groups_of(text: str) -> tuple[np.ndarray, np.ndarray]:
     """The groups of three letters in a text and how often each occurs; words are set apart by one blank."""
     points = np.frombuffer(text.lower().encode("utf-32-le", "replace"), np.uint32)
-    codes = letter_codes()[np.where(points < 0x10000, points, 0x4E00)]
+    codes = letter_codes()[points]
     codes = np.concatenate([[0], codes, [0]])
     codes = codes[np.append(True, (codes[1:] != 0) | (codes[:-1] != 0))]
     if len(codes) < PLACES:

@@ -183,6 +183,14 @@ def test_languages_are_told_apart(spark):
     assert [r.lang_pred for r in found] == ["x"] * 20 + ["y"] * 20 + ["und", "und"]
 
 
+def test_emoji_are_no_letters(spark):
+    docs = spark.createDataFrame([("abc abd", "x"), ("xyz xyw", "y"), ("😀😀 🎉🎉🎉", None), ("𐐨𐐩𐐪", None)], "text string, lang string")
+    found = language_profiles.predict_language(docs, language_profiles.language_prototypes(docs)).collect()
+    assert (found[2].lang_pred, found[2].score) == ("und", 0.0) and found[3].lang_pred != "und"
+    with_emoji, plain = language_profiles.groups_of("abc 😀 abd🎉"), language_profiles.groups_of("abc abd")
+    assert all((a == b).all() for a, b in zip(with_emoji, plain))
+
+
 def test_quality_rules(spark):
     good = [(" ".join(words(30 + k, k)), 1) for k in range(60)]
     junk = [("### ".join(words(30 + k, k)), 0) for k in range(40)]  # made-up junk
