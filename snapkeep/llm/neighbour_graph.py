@@ -2,9 +2,13 @@
 
 NN-descent builds the graph: starting from rough neighbours, each vector
 introduces its neighbours to each other, and every vector keeps the nearest
-it has met.  A search walks the graph greedily: from the query's own vector
-it goes on to the neighbours of the nearest vectors found, until these have
-all been visited.
+it has met.  A search walks the graph greedily, along links in both
+directions: from the query's own vector it goes on to the neighbours of the
+nearest vectors found, until these have all been visited.
+
+The more vectors there are, the fewer of a vector's links lead to its true
+neighbours.  A search therefore keeps as many vectors as the square root of
+their number, and never fewer than BEAM.
 
 Equal vectors are one node.  Vectors that are null, zero or hold null or
 non-finite components take no part, neither as queries nor as results.
@@ -14,6 +18,7 @@ returned only where there are fewer candidates.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -33,8 +38,8 @@ SETTLED = 0.05  # share of new links at which the graph is done
 START_PIVOTS = 4096  # most vectors that rough neighbours are gathered around
 START_PLACES = 8  # nearest pivots whose cells a vector joins
 START_BLOCK = 1000
-BEAM = 160  # nearest vectors that a search keeps
-STEPS = 12
+BEAM = 160  # fewest vectors that a search keeps
+ARRIVING = 96  # links that a search follows backwards from one vector
 LINK = "id long, other long, score double"
 
 
@@ -110,6 +115,11 @@ def introductions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
             yield best_links(*(np.concatenate(column) for column in zip(*parts)), NEIGHBOURS)
 
 
+def backwards(graph: DataFrame, count: int) -> DataFrame:
+    """(id, other): the ``count`` best links that lead to each node."""
+    return top(graph.select(F.col("other").alias("id"), F.col("id").alias("other"), "score"), "id", count).select("id", "other")
+
+
 def neighbour_graph(nodes: DataFrame) -> DataFrame:
     """(id, other, score): up to NEIGHBOURS links of every node (id, vector)."""
     rough = rough_links(nodes).groupBy("id", "other").agg(F.max("score").alias("score"))
@@ -118,8 +128,7 @@ def neighbour_graph(nodes: DataFrame) -> DataFrame:
     itself = nodes.select("id", F.col("id").alias("other"))
     for _ in range(ROUNDS):
         # A vector also introduces those that have it as a neighbour, the nearest of them only.
-        back = top(graph.select(F.col("other").alias("id"), F.col("id").alias("other"), "score"), "id", NEIGHBOURS)
-        lists = graph.select("id", "other").unionByName(back.select("id", "other")).unionByName(itself).distinct()
+        lists = graph.select("id", "other").unionByName(backwards(graph, NEIGHBOURS)).unionByName(itself).distinct()
         lists = lists.join(named, "other").groupBy("id").agg(F.collect_list(F.struct("other", "vector")).alias("members"))
         met = lists.select("members").mapInArrow(introductions, LINK).withColumn("new", F.lit(True))
         # The same product may differ in its last bits between lists.
@@ -139,20 +148,24 @@ def inner_product(left: pd.Series, right: pd.Series) -> pd.Series:
     return pd.Series(np.einsum("ij,ij->i", np.stack(left).astype(np.float64), np.stack(right).astype(np.float64)))
 
 
+def beam_width(count: int) -> int:
+    """How many of the nearest vectors found a search among ``count`` vectors keeps."""
+    return max(BEAM, math.isqrt(count))
+
+
 def walk(graph: DataFrame, nodes: DataFrame, queries: DataFrame) -> DataFrame:
     """(id, other, score): the nearest nodes found from each query node, itself included."""
+    beam = beam_width(nodes.count())
     start = queries.select("id", F.col("id").alias("other"), inner_product("vector", "vector").alias("score"))
     found = stage_table(start.withColumn("visited", F.lit(False)), "found")
-    links = graph.select(F.col("id").alias("other"), F.col("other").alias("next"))
+    links = stage_table(graph.select("id", "other").unionByName(backwards(graph, ARRIVING)).distinct(), "links")
+    links = links.select(F.col("id").alias("other"), F.col("other").alias("next"))
     ends, asked = nodes.select(F.col("id").alias("other"), "vector"), queries.select("id", F.col("vector").alias("asked"))
-    for _ in range(STEPS):
-        open_nodes = found.filter("not visited")
-        if open_nodes.isEmpty():
-            break
+    while not (open_nodes := found.filter("not visited")).isEmpty():
         met = open_nodes.join(links, "other").select("id", F.col("next").alias("other")).distinct()
         met = met.join(found.select("id", "other"), ["id", "other"], "left_anti").join(ends, "other").join(asked, "id")
         met = met.select("id", "other", inner_product("vector", "asked").alias("score"), F.lit(False).alias("visited"))
-        found = stage_table(top(found.withColumn("visited", F.lit(True)).unionByName(met), "id", BEAM).drop("rank"), "found")
+        found = stage_table(top(found.withColumn("visited", F.lit(True)).unionByName(met), "id", beam).drop("rank"), "found")
     return found.drop("visited")
 
 

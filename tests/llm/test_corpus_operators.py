@@ -174,6 +174,17 @@ def test_search_recall(spark):
     assert hits >= 0.9 * 300
 
 
+def test_search_follows_links_backwards(spark):
+    nodes = spark.createDataFrame([(k, [1.0, k / 10]) for k in range(4)], "id long, vector array<double>")
+    graph = spark.createDataFrame([(1, 0, 1.0), (2, 1, 1.02), (3, 2, 1.06)], "id long, other long, score double")
+    found = neighbour_graph.walk(graph, nodes, nodes.filter("id = 0")).collect()
+    assert sorted(r.other for r in found) == [0, 1, 2, 3]
+
+
+def test_search_widens_with_the_table():
+    assert [neighbour_graph.beam_width(n) for n in (100, 10_000, 90_000, 1_000_000)] == [160, 160, 300, 1000]
+
+
 def test_languages_are_told_apart(spark):
     rng = random.Random(8)
     text = lambda letters: " ".join("".join(rng.choices(letters, k=5)) for _ in range(40))
