@@ -12,6 +12,7 @@ from snapkeep.llm import (
     language_profiles,
     neighbour_graph,
     piece_tokens,
+    pivot_join,
     quality_rules,
     repeated_passages,
     shingle_join,
@@ -124,3 +125,8 @@ def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     """The 20 nearest embeddings of every twentieth one, a standing sample for search quality."""
     vectors = table(spark, folder, "embeddings")
     return neighbour_graph.nearest_vectors(vectors, F.col("vec_id") % 20 == 0)
+
+
+def exact_neighbours(spark: SparkSession, folder: str) -> DataFrame:
+    """The 5 nearest embeddings of every fiftieth one by exact search, to measure approximate searches against."""
+    return pivot_join.nearest_rows(table(spark, folder, "embeddings"), F.col("vec_id") % 50 == 0)
