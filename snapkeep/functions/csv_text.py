@@ -65,15 +65,18 @@ def split_record(line: Column) -> Column:
 
     Returns ``array<string>`` with quotes resolved.  Fields are never trimmed
     or retyped; an empty field is ``''``.  A line always has at least one
-    field.
+    field.  Lines without a double quote, the most by far, are cut at their
+    commas.
     """
     raw = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(FIELD_PATTERN), 1)
-    return F.transform(raw, _unquote)
+    return F.when(line.contains('"'), F.transform(raw, _unquote)).otherwise(F.split(line, ",", -1))
 
 
 def count_fields(line: Column) -> Column:
     """Number of fields in a CSV line, without materialising them."""
-    return F.regexp_count(F.concat(F.lit(","), line), F.lit(FIELD_PATTERN))
+    commas = F.length(line) - F.length(F.replace(line, F.lit(","), F.lit("")))
+    fields = F.regexp_count(F.concat(F.lit(","), line), F.lit(FIELD_PATTERN))
+    return F.when(line.contains('"'), fields).otherwise(commas + 1)
 
 
 def format_field(value: Column) -> Column:
@@ -94,3 +97,13 @@ def format_field(value: Column) -> Column:
 def format_record(values: Column) -> Column:
     """Join an ``array<string>`` of cells into one CSV record (no line end)."""
     return F.array_join(F.transform(values, format_field), ",")
+
+
+def format_line(values: Column) -> Column:
+    """A record as it is written to files: like :func:`format_record`, but never empty.
+
+    Readers skip blank lines, so the only cell of a one-column row is quoted
+    when it is empty.
+    """
+    record = format_record(values)
+    return F.when(record == "", F.lit('""')).otherwise(record)

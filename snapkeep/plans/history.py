@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from snapkeep.functions.markers import DEFAULT_MARKERS, blank_nulls, nullify_markers
 from snapkeep.functions.names import year_in_name
 from snapkeep.operators.drift import PERIOD_COLUMN, rename_names
+from snapkeep.sources.layouts import with_layouts
 from snapkeep.sources.records import data_rows, header_is_defective, has_long_row
 from snapkeep.sources.storage import StoredFiles
 
@@ -29,18 +30,19 @@ def _no_names() -> Column:
 
 def dataset_headers(store: StoredFiles, widths: bool = True) -> DataFrame:
     """Per history dataset: ``feed_id, file_id, path, name, header_no, header,
-    data_rows, long_row``; header columns are null for a file without a
-    non-blank record.  Without ``widths`` there is no ``long_row`` and only
-    header records are split."""
+    columns, data_rows, long_row``; header columns are null for a file without
+    a non-blank record.  Without ``widths`` there is no ``long_row`` and only
+    header records are split.  ``columns`` has the stored column behind each
+    name."""
     datasets = store.history_datasets()
     if not widths:
         heads = store.headers_of(datasets).select("file_id", "header_no", "header", "data_rows")
-        return datasets.join(heads, "file_id", "left")
+        return with_layouts(datasets.join(heads, "file_id", "left"), store.layouts)
     heads = store.headers_with_widths(datasets)
     heads = heads.select(
         "file_id", "header_no", "header", "data_rows", has_long_row(heads).alias("long_row")
     )
-    return datasets.join(heads, "file_id", "left")
+    return with_layouts(datasets.join(heads, "file_id", "left"), store.layouts)
 
 
 def with_renamed_headers(datasets: DataFrame, renames: Column) -> DataFrame:
@@ -85,13 +87,17 @@ def align_targets(
 ) -> DataFrame:
     """Per dataset of an accepted feed, its target header and index array.
 
-    ``src_idx[i]`` is the dataset position of target name ``i``, or -1.
+    ``src_idx[i]`` is the stored column behind target name ``i``, or -1.
     """
-    ok = align_accepted_feeds(store, datasets, period, period_column)
-    joined = datasets.join(ok, "feed_id")
+    return with_indexes(datasets.join(align_accepted_feeds(store, datasets, period, period_column), "feed_id"))
+
+
+def with_indexes(datasets: DataFrame) -> DataFrame:
+    """Datasets with ``src_idx``, the stored column behind each name of ``target``, or -1."""
     header = F.coalesce(F.col("header"), _no_names())
-    src_idx = F.transform("target", lambda n: (F.array_position(header, n) - 1).cast("int"))
-    return joined.withColumn("src_idx", src_idx)
+    place = lambda n: (F.array_position(header, n) - 1).cast("int")
+    src_idx = F.transform("target", lambda n: F.when(place(n) >= 0, F.get("columns", place(n))).otherwise(-1))
+    return datasets.withColumn("src_idx", src_idx)
 
 
 def aligned_values(markers=DEFAULT_MARKERS) -> Column:
@@ -104,6 +110,18 @@ def aligned_values(markers=DEFAULT_MARKERS) -> Column:
     )
 
 
+def present_values(markers=DEFAULT_MARKERS) -> Column:
+    """One data row's cells under the present header of its dataset; null for markers and columns without a source."""
+    return F.transform("columns", lambda c: F.when(c >= 0, nullify_markers(F.get("fields", c), markers)))
+
+
+def stored_rows(store: StoredFiles, datasets: DataFrame) -> DataFrame:
+    """Data rows as they are stored now: ``file_id, values``.  Until an align conforms them, cells are as they came."""
+    wanted = datasets.where(F.col("header_no").isNotNull()).select("file_id", "header_no", "columns", "conformed")
+    rows = data_rows(store.records, wanted)
+    return rows.select("file_id", F.when(F.col("conformed"), present_values()).otherwise(F.col("fields")).alias("values"))
+
+
 def aligned_rows(store: StoredFiles, targets: DataFrame, markers=DEFAULT_MARKERS) -> DataFrame:
     """Rewritten rows: ``feed_id, file_id, record_no, target, values``."""
     wanted = targets.where(F.col("header_no").isNotNull()).select(

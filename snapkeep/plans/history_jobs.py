@@ -17,6 +17,7 @@ from snapkeep.operators.renames import check_requests, fold_requests, map_litera
 from snapkeep.plans import history as hp
 from snapkeep.plans import ingest as ip
 from snapkeep.sources.records import header_cells
+from snapkeep.sources.shared import keep
 from snapkeep.sources.storage import StoredFiles
 from snapkeep.sources.tables import read_tables
 
@@ -167,6 +168,16 @@ def schema_change_report(
     return ho.schema_change(s.snapshot_headers(period), s.snapshot_headers(previous))
 
 
+def accepted_by_both(store: StoredFiles, period: str = SNAPSHOT_PERIOD) -> tuple[DataFrame, DataFrame]:
+    """Load decisions and align targets of the feeds that a load and an align run both accept."""
+    loaded = ip.ingest_decisions(store).where(F.col("outcome") == "loaded")
+    datasets = hp.dataset_headers(store)
+    aligned = hp.align_accepted_feeds(store, datasets, period)
+    decisions = keep(loaded.join(aligned, "feed_id", "left_semi"))
+    both = aligned.join(decisions, "feed_id", "left_semi")
+    return decisions, hp.with_indexes(datasets.join(both, "feed_id"))
+
+
 def published_applications(spark: SparkSession, folder: str, period: str = SNAPSHOT_PERIOD) -> DataFrame:
     """Each feed's application table across years: the snapshot plus aligned history.
 
@@ -175,16 +186,8 @@ def published_applications(spark: SparkSession, folder: str, period: str = SNAPS
     history).
     """
     s = _store(spark, folder)
-    decisions = ip.ingest_decisions(s)
-    rows = ip.ingest_rows(s, decisions, period)
-    datasets = hp.dataset_headers(s)
-    targets = hp.align_targets(s, datasets, period)
-    both = (
-        decisions.where(F.col("outcome") == "loaded")
-        .select("feed_id")
-        .join(hp.align_accepted_feeds(s, datasets, period).select("feed_id"), "feed_id", "left_semi")
-    )
-    snap = ip.ingest_cells(rows).join(both, "feed_id", "left_semi")
-    hist = hp.aligned_cells(hp.aligned_rows(s, targets)).join(both, "feed_id", "left_semi")
+    decisions, targets = accepted_by_both(s, period)
+    snap = ip.ingest_cells(ip.ingest_rows(s, decisions, period))
+    hist = hp.aligned_cells(hp.aligned_rows(s, targets))
     cols = ["feed_id", "file_id", "record_no", "column_name", "value"]
     return snap.select(*cols).unionByName(hist.select(*cols))

@@ -32,22 +32,28 @@ OUTCOMES = ("no_file", "bad_header", "long_row", "missing_columns", "empty", "lo
 
 
 def ingest_decisions(store: StoredFiles, period_column: str = PERIOD_COLUMN) -> DataFrame:
-    """One row per feed: the export a load reads and whether it is accepted.
+    """One row per feed: its newest export and whether a load accepts it; see :func:`load_decisions`."""
+    drops = latest_file(store.feeds, store.manifest).select("feed_id", "file_id")
+    return load_decisions(store, store.feeds.select("feed_id").join(drops, "feed_id", "left"), period_column)
+
+
+def load_decisions(store: StoredFiles, exports: DataFrame, period_column: str = PERIOD_COLUMN) -> DataFrame:
+    """Whether a load accepts each export (feed_id, file_id); a null file stands for a feed without one.
 
     Columns: ``feed_id, file_id, contract_id, reject_empty, header_no,
     header, data_rows, published`` (header after stamping and renaming),
     ``period_pos`` (0-based position of the period column), ``entries``
-    (contract entries), ``missing`` (absent published entries) and
+    (contract entries), ``missing`` (absent published entries), ``renames``
+    (source to published names) and
     ``outcome``, the first of :data:`OUTCOMES` that applies.
     """
     feeds = store.feeds.select("feed_id", "contract_id", "reject_empty")
-    drops = latest_file(store.feeds, store.manifest).select("feed_id", "file_id")
-    heads = store.headers_with_widths(drops)
+    heads = store.headers_with_widths(exports.where(F.col("file_id").isNotNull()))
     heads = heads.select(
         "file_id", "header_no", "header", "data_rows", has_long_row(heads).alias("long_row")
     )
     maps = contract_maps(store.tables.column_contract)
-    d = feeds.join(drops, "feed_id", "left").join(heads, "file_id", "left").join(maps, "contract_id", "left")
+    d = exports.join(feeds, "feed_id").join(heads, "file_id", "left").join(maps, "contract_id", "left")
     stamped = stamp_names(F.col("header"), period_column)
     d = d.withColumn("published", rename_names(stamped, F.col("renames")))
     d = d.withColumn("period_pos", (F.array_position(stamped, period_column) - 1).cast("int"))
@@ -72,6 +78,7 @@ def ingest_decisions(store: StoredFiles, period_column: str = PERIOD_COLUMN) ->
         "period_pos",
         "entries",
         "missing",
+        "renames",
         "outcome",
     )
 

@@ -19,7 +19,12 @@ Every run stages first and swaps last:
    every part;
 4. only then is each target swapped in: the current dataset, if any, is
    moved aside to ``<root>/_replaced/<run>/<path>`` (kept, never deleted)
-   and the staged one is moved into place.
+   and the staged one is moved into place, the layouts that later runs build
+   on last.
+
+All moves are listed in ``<root>/_journal`` before the first one.  When one
+fails, those before it are undone; when the process dies, the next run
+finishes them.  One run at a time may write to a root.
 
 Folders this module creates for a run are removed by it when the run fails
 before the swap; it never deletes a path it did not create in that run.
@@ -27,26 +32,32 @@ before the swap; it never deletes a path it did not create in that run.
 
 from __future__ import annotations
 
+import json
 import logging
+import time
 import uuid
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from snapkeep.functions.csv_text import format_record
+from snapkeep.functions.csv_text import format_line
 from snapkeep.plans import history as hp
 from snapkeep.plans import ingest as ip
 from snapkeep.plans.ingest_jobs import ingest_and_refresh_models
+from snapkeep.plans.replay import Replay
 from snapkeep.operators.files import snapshot_path
 from snapkeep.operators.headers import describe_schema
 from snapkeep.operators.renames import map_literal
-from snapkeep.sources.records import data_rows
+from snapkeep.sources.layouts import LAYOUTS, SCHEMA as LAYOUT_SCHEMA
 from snapkeep.sources.shared import keep
 from snapkeep.sources.storage import StoredFiles
 
 log = logging.getLogger(__name__)
 
+JOURNAL = "_journal"
+
+
 class LoadRejected(Exception):
     """Raised after a run for the feeds whose load was rejected."""
 
@@ -84,8 +95,22 @@ class Storage:
         if not self._fs.rename(self._Path(src), self._Path(dst)):
             raise OSError(f"could not move {src} to {dst}")
 
+    def names(self, folder: str) -> list[str]:
+        """Names in a folder, none if it does not exist."""
+        return [f.getPath().getName() for f in self._fs.listStatus(self._Path(folder))] if self.exists(folder) else []
+
+    def write_text(self, path: str, text: str) -> None:
+        """Write a small file that is either whole or absent."""
+        stream = self._fs.create(self._Path(path + ".part"))
+        stream.write(bytearray(text.encode()))
+        stream.close()
+        self.move(path + ".part", path)
+
+    def read_text(self, path: str) -> str:
+        return self.spark.read.text(path, wholetext=True).first()[0]
+
     def remove_own(self, path: str) -> None:
-        """Remove a folder this run created (staging only)."""
+        """Remove a folder or file that this run created."""
         self._fs.delete(self._Path(path), True)
 
 
@@ -134,16 +159,21 @@ def render(staged: DataFrame, targets: DataFrame, dest: str) -> None:
     rows.write.option("maxRecordsPerFile", 0).partitionBy("key").text(dest)
 
 
-def publish(spark: SparkSession, root: str, rows: DataFrame, targets: DataFrame) -> dict[str, int]:
+def publish(
+    spark: SparkSession, root: str, rows: DataFrame, targets: DataFrame, layouts: DataFrame | None = None
+) -> dict[str, int]:
     """Stage, verify and swap in a set of datasets.
 
     ``rows`` holds ``key`` (the dataset's key) and ``record`` (one CSV
     record per data row); ``targets`` holds ``key, path, header, rows``
     (the final path relative to ``root``, the header record and the
-    expected row count).  Only keys, paths and counts reach the driver.
+    expected row count).  ``layouts`` is what later runs need to build on
+    these datasets (see :mod:`snapkeep.sources.layouts`).  Only keys, paths
+    and counts reach the driver.
     Returns the rows written per final path.
     """
     store = Storage(spark, root)
+    finish_moves(store)
     run = uuid.uuid4().hex
     staging = store.full(f"_staging/{run}")
     aside = store.full(f"_replaced/{run}")
@@ -162,6 +192,9 @@ def publish(spark: SparkSession, root: str, rows: DataFrame, targets: DataFrame)
         if wrong:
             raise VerificationFailed(f"staged rows differ from expected for {len(wrong)} datasets: {wrong}")
         render(staged, targets, f"{staging}/out")
+        if layouts is not None:
+            columns = [c.split()[0] for c in LAYOUT_SCHEMA.split(", ")]
+            layouts.withColumn("written_at", F.lit(time.time_ns())).select(*columns).write.parquet(f"{staging}/layouts")
     except Exception:
         store.remove_own(staging)
         raise
@@ -171,16 +204,19 @@ def publish(spark: SparkSession, root: str, rows: DataFrame, targets: DataFrame)
         if store.exists(final):
             moves.append((final, f"{aside}/{path}"))
         moves.append((f"{staging}/out/key={key}", final))
-    move_all(store, moves)
+    if layouts is not None:
+        moves.append((f"{staging}/layouts", store.full(f"{LAYOUTS}/{run}")))
+    move_all(store, moves, store.full(f"{JOURNAL}/{run}"))
     store.remove_own(staging)
     log.info("published %d datasets (%d rows); replaced versions kept under %s",
              len(plan), sum(n for _, n in plan.values()), aside)
     return {path: n for path, n in plan.values()}
 
 
-def move_all(store, moves: list[tuple[str, str]]) -> None:
+def move_all(store, moves: list[tuple[str, str]], journal: str) -> None:
     """Make all moves (from, to) in order; if one fails, undo those before it and raise its error."""
     done = []
+    store.write_text(journal, json.dumps(moves))
     try:
         for source, target in moves:
             store.move(source, target)
@@ -188,7 +224,26 @@ def move_all(store, moves: list[tuple[str, str]]) -> None:
     except Exception:
         for source, target in reversed(done):
             store.move(target, source)
+        store.remove_own(journal)
         raise
+    store.remove_own(journal)
+
+
+def finish_moves(store: Storage) -> None:
+    """Finish the moves of a run whose process died among them; its journal is kept with what it replaced.
+
+    Everything that a journal names was staged whole, and a move whose target
+    exists was made.
+    """
+    for name in store.names(store.full(JOURNAL)):
+        if name.endswith(".part"):
+            continue
+        journal = store.full(f"{JOURNAL}/{name}")
+        for source, target in json.loads(store.read_text(journal)):
+            if not store.exists(target):
+                store.move(source, target)
+        store.move(journal, store.full(f"_replaced/{name}/journal"))
+        log.warning("finished the moves of run %s", name)
 
 
 def publish_snapshots(
@@ -207,38 +262,48 @@ def publish_snapshots(
     feed's snapshot is left untouched; after publishing the others,
     :class:`LoadRejected` names each rejected feed and why.
     """
-    spark = store.spark
-    decisions = ip.ingest_decisions(store)
+    written, outcomes = publish_exports(store, root, ip.ingest_decisions(store), period, contract_order)
+    rejected = {feed: outcome for feed, outcome in outcomes.items() if outcome != "loaded"}
+    if rejected and raise_on_reject:
+        raise LoadRejected(rejected)
+    return written
+
+
+def publish_exports(
+    store: StoredFiles, root: str, decisions: DataFrame, period: str, contract_order: bool = False
+) -> tuple[dict[str, int], dict[int, str]]:
+    """Publish the accepted exports of ``decisions``; returns rows by path and the outcome of each feed."""
     rows = ip.ingest_rows(store, decisions, period)
     if contract_order:
         for r in ip.dropped_extras(decisions).collect():
             log.info("feed %s: export %s, extra columns dropped: %s", r["feed_id"], r["file_id"], r["dropped"])
-        names = F.transform("entries", lambda e: e["name"])
-        decisions = decisions.withColumn("published", names)
+        decisions = decisions.withColumn("published", F.transform("entries", lambda e: e["name"]))
         rows = rows.withColumn("values", F.transform(ip.contract_order_values(period), lambda c: c["value"]))
     feeds = store.feeds.select("feed_id", "current_folder", "snapshot_base")
     plan = keep(
         decisions.join(feeds, "feed_id").select(
-            "feed_id",
+            F.col("feed_id").alias("key"),
             "file_id",
             "outcome",
-            "data_rows",
-            F.col("feed_id").alias("key"),
             snapshot_path(F.col("current_folder"), F.col("snapshot_base"), F.lit(period)).alias("path"),
-            format_record(F.col("published")).alias("header"),
+            F.col("published").alias("names"),
             F.coalesce(F.col("data_rows"), F.lit(0)).alias("rows"),
         )
     )
-    outcomes = plan.select("feed_id", "file_id", "data_rows", "outcome").collect()
+    outcomes = plan.select("key", "file_id", "rows", "outcome").collect()
     for r in outcomes:
-        log.info("feed %s: export %s, %s data rows, %s", r["feed_id"], r["file_id"], r["data_rows"], r["outcome"])
-    targets = plan.where(F.col("outcome") == "loaded").select("key", "path", "header", "rows")
-    records = rows.select(F.col("feed_id").alias("key"), format_record(F.col("values")).alias("record"))
-    written = publish(spark, root, records, targets)
-    rejected = {int(r["feed_id"]): r["outcome"] for r in outcomes if r["outcome"] != "loaded"}
-    if rejected and raise_on_reject:
-        raise LoadRejected(rejected)
-    return written
+        log.info("feed %s: export %s, %s data rows, %s", r["key"], r["file_id"], r["rows"], r["outcome"])
+    accepted = plan.where(F.col("outcome") == "loaded")
+    records = rows.select(F.col("feed_id").alias("key"), format_line(F.col("values")).alias("record"))
+    own = F.transform("names", lambda _, i: i)
+    layouts = accepted.select("path", F.col("names").alias("header"), own.alias("columns"), F.lit(True).alias("conformed"))
+    written = publish(store.spark, root, records, with_header_line(accepted), layouts)
+    return written, {int(r["key"]): r["outcome"] for r in outcomes}
+
+
+def with_header_line(datasets: DataFrame) -> DataFrame:
+    """Targets of :func:`publish` for datasets (key, path, names, rows)."""
+    return datasets.select("key", "path", format_line(F.col("names")).alias("header"), "rows")
 
 
 def rewrite_history(
@@ -254,25 +319,29 @@ def rewrite_history(
     name, even when unchanged.  Added and dropped columns are logged per
     dataset.  Feeds whose target lacks the period column are refused.
     """
+    store = StoredFiles(store.tables, root)
     datasets = hp.dataset_headers(store)
     if renames:
         datasets = hp.with_renamed_headers(datasets, map_literal(renames))
         if datasets.where(hp.rename_rejected(datasets)).limit(1).count():
             raise ValueError("the renames would give a dataset a repeated column name; nothing was changed")
-    targets = hp.align_targets(store, datasets, period)
-    audit = hp.rewrite_audit(targets, hp.aligned_rows(store, targets))
-    for r in audit.collect():
-        log.info("dataset %s: %s rows, %s columns added, %s dropped", r["path"], r["rows_before"], r["added"], r["dropped"])
-    plan = targets.select(
-        F.col("file_id").alias("key"),
-        "path",
-        format_record(F.col("target")).alias("header"),
-        F.coalesce(F.col("data_rows"), F.lit(0)).alias("rows"),
+    targets = keep(hp.align_targets(store, datasets, period))
+    changes = targets.select(
+        "path", F.array_except("target", F.coalesce("header", F.array())).alias("added"), F.array_except("header", "target").alias("dropped")
     )
-    rows = hp.aligned_rows(store, targets).select(
-        F.col("file_id").alias("key"), format_record(F.col("values")).alias("record")
-    )
-    written = publish(store.spark, root, rows, plan)
+    for r in changes.collect():
+        log.info("dataset %s: columns added: %s, dropped: %s", r["path"], r["added"], r["dropped"])
+    rows = hp.aligned_rows(store, targets).select("file_id", "values")
+    plan = targets.select("file_id", "path", "data_rows", F.col("target").alias("names"), F.col("src_idx").alias("columns"), F.lit(True).alias("conformed"))
+    return publish_history(store, root, rows, plan)
+
+
+def publish_history(store: StoredFiles, root: str, rows: DataFrame, datasets: DataFrame) -> dict[str, int]:
+    """Publish history ``datasets`` (file_id, path, names, columns, conformed, data_rows) with ``rows`` (file_id, values)."""
+    datasets = datasets.withColumn("key", F.col("file_id")).withColumn("rows", F.coalesce("data_rows", F.lit(0)))
+    records = rows.select(F.col("file_id").alias("key"), format_line(F.col("values")).alias("record"))
+    layouts = datasets.select("path", F.col("names").alias("header"), "columns", "conformed")
+    written = publish(store.spark, root, records, with_header_line(datasets), layouts)
     log.info("rewrote %d history datasets", len(written))
     return written
 
@@ -284,20 +353,22 @@ def rename_history(store: StoredFiles, root: str, mapping: dict[str, str]) -> di
     would hold a name twice.  Current snapshots and contracts are not
     touched.
     """
+    store = StoredFiles(store.tables, root)
     datasets = hp.dataset_headers(store).where(F.col("header").isNotNull())
     renamed = hp.with_renamed_headers(datasets, map_literal(mapping))
     if renamed.where(hp.rename_rejected(renamed)).limit(1).count():
         raise ValueError("the rename would give a dataset a repeated column name; nothing was changed")
-    plan = renamed.select(
-        F.col("file_id").alias("key"), "path", format_record(F.col("header")).alias("header"),
-        F.coalesce(F.col("data_rows"), F.lit(0)).alias("rows"),
-    )
-    rows = data_rows(store.records, renamed.select("file_id", "header_no")).select(
-        F.col("file_id").alias("key"), format_record(F.col("fields")).alias("record")
-    )
-    written = publish(store.spark, root, rows, plan)
-    log.info("renamed columns in %d history datasets", len(written))
-    return written
+    renamed = keep(renamed)
+    return publish_history(store, root, hp.stored_rows(store, renamed), renamed.withColumn("names", F.col("header")))
+
+
+def replay_runs(store: StoredFiles, root: str) -> dict[str, int]:
+    """Carry out all requested runs in time order and publish the history datasets that they leave."""
+    replay = Replay(store)
+    for r in replay.outcomes().groupBy("mode", "outcome").count().collect():
+        log.info("%s runs: %s %s", r["mode"], r["count"], r["outcome"])
+    datasets = keep(replay.layouts().where(F.col("header").isNotNull()))
+    return publish_history(store, root, hp.stored_rows(store, datasets), datasets.withColumn("names", F.col("header")))
 
 
 def write_schema_documents(store: StoredFiles, root: str, period: str = "2025") -> dict[str, int]:
@@ -327,28 +398,27 @@ def ingest_and_refresh(store: StoredFiles, root: str, period: str = "2025") -> d
     reported as :func:`publish_snapshots` does, after the model is rebuilt
     from the accepted ones.
     """
-    rejected: LoadRejected | None = None
-    try:
-        written = publish_snapshots(store, root, period)
-    except LoadRejected as err:
-        rejected, written = err, {}
+    written, outcomes = publish_exports(store, root, ip.ingest_decisions(store), period)
+    rejected = {feed: outcome for feed, outcome in outcomes.items() if outcome != "loaded"}
     storage = Storage(store.spark, root)
     run = uuid.uuid4().hex
-    staged = storage.full(f"_staging/{run}/model")
+    staging = storage.full(f"_staging/{run}")
     final = storage.full(f"models/snapshot_columns/period={period}")
     model = ingest_and_refresh_models(store.spark, store.tables.folder, period)
-    try:
-        model.write.parquet(staged)
-    except Exception:
-        storage.remove_own(storage.full(f"_staging/{run}"))
-        raise
+    moves = [(f"{staging}/model", final)]
     if storage.exists(final):
-        storage.move(final, storage.full(f"_replaced/{run}/models/snapshot_columns/period={period}"))
-    storage.move(staged, final)
-    storage.remove_own(storage.full(f"_staging/{run}"))
+        # A rejected feed's snapshot stays as it was, and so does its part of the model.
+        before = store.spark.read.parquet(final).where(F.col("feed_id").isin(list(rejected)))
+        model = model.unionByName(before)
+        moves.insert(0, (final, storage.full(f"_replaced/{run}/models/snapshot_columns/period={period}")))
+    try:
+        model.write.parquet(f"{staging}/model")
+        move_all(storage, moves, storage.full(f"{JOURNAL}/{run}"))
+    finally:
+        storage.remove_own(staging)
     log.info("rebuilt model %s", final)
-    if rejected is not None:
-        raise rejected
+    if rejected:
+        raise LoadRejected(rejected)
     return written
 
 

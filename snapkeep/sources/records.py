@@ -51,17 +51,6 @@ def nonblank_lines(records: DataFrame) -> DataFrame:
     return file_lines(records).where(F.col("line") != "")
 
 
-def file_widths(records: DataFrame) -> DataFrame:
-    """Per file, the field count of its widest non-blank record: ``file_id, max_fields``.
-
-    This is the only step that splits every record, so it runs only for the
-    files whose long rows matter (loads, aligns, unions), after the records
-    are narrowed to those files.
-    """
-    lines = nonblank_lines(records)
-    return lines.groupBy("file_id").agg(F.max(count_fields(F.col("line"))).cast("int").alias("max_fields"))
-
-
 def file_headers(records: DataFrame, measure: bool = True, widths: bool = True) -> DataFrame:
     """One row per file that has a non-blank record.
 

@@ -15,18 +15,24 @@ from functools import cached_property
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from snapkeep.operators.files import snapshot_files
+from snapkeep.operators.files import snapshot_files, snapshot_path
+from snapkeep.sources.layouts import read_layouts
 from snapkeep.sources.manifest import file_manifest
-from snapkeep.sources.records import file_headers, file_widths, spread
-from snapkeep.sources.shared import keep
+from snapkeep.sources.records import file_headers, spread
+from snapkeep.sources.shared import keep, keep_now
 from snapkeep.sources.tables import Tables
 
 
 class StoredFiles:
-    """Manifest and header facts of one deployment's tables."""
+    """Manifest and header facts of one deployment's tables.
 
-    def __init__(self, tables: Tables):
+    With ``root``, snapshots and history datasets are as earlier runs have
+    left them there.
+    """
+
+    def __init__(self, tables: Tables, root: str | None = None):
         self.tables = tables
+        self.root = root
 
     @property
     def spark(self):
@@ -51,28 +57,29 @@ class StoredFiles:
         """Manifest files whose name ends with ``.csv``."""
         return self.manifest.where(F.col("name").endswith(".csv"))
 
+    def records_of(self, files: DataFrame) -> DataFrame:
+        """Records of the files in ``files`` (any frame with ``file_id``) only.
+
+        The least and greatest id are pushed into the scan, where parquet
+        statistics skip row groups of other files; the rest is a semi-join
+        with one row per file.
+        """
+        wanted = keep_now(files.select("file_id").distinct())
+        least, greatest = wanted.agg(F.min("file_id"), F.max("file_id")).first()
+        return self.records.where(F.col("file_id").between(least, greatest)).join(wanted, "file_id", "left_semi")
+
     def headers_of(self, files: DataFrame) -> DataFrame:
-        """Header facts for the files in ``files`` (any frame with ``file_id``)."""
-        return self.headers.join(files.select("file_id").distinct(), "file_id", "left_semi")
+        """Header facts for the files in ``files``; records of other files are not read into them."""
+        return keep(file_headers(self.records_of(files), widths=False))
 
     @cached_property
     def headers(self) -> DataFrame:
-        """Header facts of every file with a non-blank record (one pass, kept).
-
-        Only header records are split here; row widths are computed on
-        demand by :meth:`headers_with_widths`.
-        """
+        """Header facts of every file with a non-blank record, for jobs about all files."""
         return keep(file_headers(self.records, widths=False))
 
     def headers_with_widths(self, files: DataFrame) -> DataFrame:
-        """Header facts plus ``max_fields`` for the files in ``files``.
-
-        Widths need every record of a file split, so only the wanted files'
-        records are counted.
-        """
-        wanted = files.select("file_id").distinct()
-        widths = keep(file_widths(self.records.join(wanted, "file_id", "left_semi")))
-        return self.headers_of(files).join(widths, "file_id", "left")
+        """Header facts plus ``max_fields``, which needs every record split, for the files in ``files``."""
+        return keep(file_headers(self.records_of(files)))
 
     def history_datasets(self) -> DataFrame:
         """Per feed, its history files: folder equals ``history_folder``, name ends '.csv'.
@@ -83,11 +90,22 @@ class StoredFiles:
         f = self.feeds.select("feed_id", F.col("history_folder").alias("folder"))
         return self.csv_files.join(f, "folder").select("feed_id", "file_id", "path", "name")
 
+    @cached_property
+    def layouts(self) -> DataFrame | None:
+        """What earlier runs wrote under ``root``, None without any; see :mod:`snapkeep.sources.layouts`."""
+        return read_layouts(self.spark, self.root) if self.root else None
+
     def snapshot_headers(self, period: str) -> DataFrame:
         """Per feed, its published snapshot file for ``period`` and its header.
 
         ``header`` is null when the file has no non-blank record.
         """
-        snaps = snapshot_files(self.feeds, self.manifest, period)
+        snaps = snapshot_files(self.feeds, self.manifest, period).select("feed_id", "file_id", "path")
         heads = self.headers_of(snaps).select("file_id", "header")
-        return snaps.join(heads, "file_id", "left").select("feed_id", "file_id", "path", "header")
+        stored = snaps.join(heads, "file_id", "left").select("feed_id", "file_id", "path", "header")
+        if self.layouts is None:
+            return stored
+        path = snapshot_path(F.col("current_folder"), F.col("snapshot_base"), F.lit(period))
+        written = self.feeds.select("feed_id", path.alias("path")).join(self.layouts, "path")
+        written = written.select("feed_id", F.lit(None).cast("long").alias("file_id"), "path", "header")
+        return stored.join(written, "path", "left_anti").unionByName(written)

@@ -1,25 +1,25 @@
 """Processing new exports as the file listing grows.
 
-The listing is a stream: every listing pass appends its rows.  A file is
-judged once, by its first listing row (the lowest ``listed_at``); later rows
-of the same file (repeats, archive moves) never reprocess it.  A *drop* is a
+The listing is a stream: every listing pass appends its rows, in any order.
+A file is judged by its first row (the lowest ``listed_at``); later rows of
+the same file (repeats, archive moves) never reprocess it.  A *drop* is a
 file whose first row lies directly in a feed's landing folder, has a name
 holding the feed's report name and ending ``.csv``, and a modification time.
 
-The stream runs with ``foreachBatch``.  Each micro-batch
+Each micro-batch
 
-1. reduces its rows to each file's first row (a grouped ``min_by``),
-2. anti-joins them with the files seen in earlier batches, kept as a
-   parquet table under the checkpoint root,
-3. judges the new drops with the load's rules (one pass over their records),
-4. decides publication against the feed's newest published export so far,
-5. writes its results to ``epoch=<id>``.
+1. keeps the rows that are earlier than any seen before of their file,
+2. judges the drops among them with the load's rules, each file once,
+3. publishes the newest accepted export of each feed where it has changed.
 
-Writes are keyed by the batch id and overwrite, and earlier state is read
-only for smaller batch ids, so a batch replayed after a failure produces the
-same output; the streaming checkpoint makes a restart resume after the last
-committed batch.  The result does not depend on how the listing is split
-into batches, provided passes arrive in ``listed_at`` order.
+A row that arrives late may turn a file into a drop or end its being one, so
+what is kept are first rows and judgements; which drops were published
+follows from them.  The result does not depend on the order of rows, nor on
+how the stream is split.
+
+State is written by batch id and read from smaller ids only, so a batch
+replayed after a failure leaves the same state.  With the same state folder a
+stream resumes where it stopped.
 """
 
 from __future__ import annotations
@@ -27,32 +27,25 @@ from __future__ import annotations
 import logging
 import tempfile
 import uuid
-from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from snapkeep.functions.names import folder_of, name_of
-from snapkeep.operators.drift import (
-    PERIOD_COLUMN,
-    contract_maps,
-    missing_entries,
-    rename_names,
-    stamp_names,
-    unexpected_names,
-)
+from snapkeep.operators.drift import PERIOD_COLUMN, missing_entries, rename_names, unexpected_names
 from snapkeep.operators.files import is_export_name
-from snapkeep.sources.records import file_headers, has_long_row, header_is_defective
+from snapkeep.plans.ingest import load_decisions
+from snapkeep.plans.publish import publish_exports
+from snapkeep.sources.storage import StoredFiles
 from snapkeep.sources.tables import Tables, read_tables
 
 log = logging.getLogger(__name__)
 
-DROP_SCHEMA = (
-    "feed_id bigint, file_id bigint, path string, modified_at timestamp, first_listed_at timestamp, "
-    "data_rows bigint, published boolean"
-)
-ALERT_SCHEMA = "feed_id bigint, file_id bigint, kind string, position int, column_name string"
+FIRST_ROWS = "file_id bigint, path string, modified_at timestamp, first_listed_at timestamp"
+JUDGED = "feed_id bigint, file_id bigint, accepted boolean, data_rows bigint"
+ALERTS = "feed_id bigint, file_id bigint, kind string, position int, column_name string"
+PUBLISHED = "feed_id bigint, file_id bigint"
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -72,89 +65,40 @@ def checkpoint_root(spark: SparkSession) -> str:
     raise RuntimeError("set spark.checkpoint.dir to a shared folder for stream state")
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark._jsc.hadoopConfiguration()).exists(p)
-
-
-def _earlier(spark: SparkSession, path: str, schema: str, epoch: int) -> DataFrame:
-    """Rows written by batches before ``epoch`` (empty when none)."""
-    if not _exists(spark, path):
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(schema + ", epoch bigint").parquet(path).where(F.col("epoch") < epoch).drop("epoch")
-
-
-def first_rows(batch: DataFrame) -> DataFrame:
-    """Each file's first listing row in the batch (lowest ``listed_at``)."""
+def first_rows(listing: DataFrame) -> DataFrame:
+    """Each file's first listing row (lowest ``listed_at``)."""
     first = F.min_by(F.struct("path", "modified_at", "listed_at"), F.col("listed_at"))
-    return batch.groupBy("file_id").agg(first.alias("r")).select(
+    return listing.groupBy("file_id").agg(first.alias("r")).select(
         "file_id", "r.path", "r.modified_at", F.col("r.listed_at").alias("first_listed_at")
     )
 
 
-def new_drops(tables: Tables, firsts: DataFrame) -> DataFrame:
-    """First rows that are drops of some feed."""
-    f = tables.feeds.select("feed_id", F.col("landing_folder").alias("folder"), "report_name", "contract_id", "reject_empty")
+def drops_among(feeds: DataFrame, firsts: DataFrame) -> DataFrame:
+    """First rows that are drops of some feed: ``feed_id`` and the columns of ``firsts``."""
+    f = feeds.select("feed_id", F.col("landing_folder").alias("folder"), "report_name")
     rows = firsts.select("*", folder_of(F.col("path")).alias("folder"), name_of(F.col("path")).alias("name"))
-    return rows.join(f, "folder").where(is_export_name("name", "report_name") & F.col("modified_at").isNotNull())
+    rows = rows.join(f, "folder").where(is_export_name("name", "report_name") & F.col("modified_at").isNotNull())
+    return rows.select("feed_id", *firsts.columns)
 
 
-def judge_drops(tables: Tables, drops: DataFrame, period_column: str = PERIOD_COLUMN) -> DataFrame:
-    """Drops with their header, renamed header, missing entries and verdict.
+def with_publication(drops: DataFrame) -> DataFrame:
+    """Drops with ``published``: accepted and newer than every earlier published drop of the feed.
 
-    A micro-batch holds few new drops, so their ids are read (bounded by the
-    batch) and pushed into the records scan as a literal filter, which
-    parquet statistics use to skip row groups of other files.  The records
-    table is re-read per batch so files added since the stream started are
-    seen.
+    Publishing only raises a feed's newest published time, so that time is
+    the running maximum over accepted drops.
     """
-    ids = [r["file_id"] for r in drops.select("file_id").distinct().collect()]
-    records = Tables(tables.spark, tables.folder).export_records.where(F.col("file_id").isin(ids))
-    heads = file_headers(records, measure=False)
-    heads = heads.select("file_id", "header", "data_rows", has_long_row(heads).alias("long_row"))
-    maps = contract_maps(tables.column_contract)
-    d = drops.join(heads, "file_id", "left").join(maps, "contract_id", "left")
-    stamped = stamp_names(F.col("header"), period_column)
-    d = d.withColumn("published", rename_names(stamped, F.col("renames")))
-    d = d.withColumn("missing", missing_entries(F.col("entries"), F.col("published")))
-    ok = (
-        F.col("header").isNotNull()
-        & ~header_is_defective(F.col("header"))
-        & ~F.col("long_row")
-        & (F.size("missing") == 0)
-        & ~((F.col("data_rows") == 0) & F.col("reject_empty"))
-    )
-    return d.withColumn("ok", F.coalesce(ok, F.lit(False)))
-
+    before = Window.partitionBy("feed_id").orderBy("first_listed_at", "path").rowsBetween(Window.unboundedPreceding, -1)
+    newest = F.max(F.when(F.col("accepted"), F.col("modified_at"))).over(before)
+    return drops.withColumn("published", F.col("accepted") & (newest.isNull() | (F.col("modified_at") > newest)))
 
-def decide_publication(judged: DataFrame, prior_max: DataFrame) -> DataFrame:
-    """A drop is published when accepted and newer than every earlier published drop.
 
-    Publication only raises a feed's newest published time, so that time
-    equals the running maximum over accepted drops: a window over the
-    batch's drops per feed, seeded with the feed's maximum from earlier
-    batches.
-    """
-    order = Window.partitionBy("feed_id").orderBy("first_listed_at", "path").rowsBetween(
-        Window.unboundedPreceding, -1
-    )
-    ok_time = F.when(F.col("ok"), F.col("modified_at"))
-    j = judged.join(prior_max, "feed_id", "left").withColumn("batch_max", F.max(ok_time).over(order))
-    bar = F.greatest(F.col("prior_max"), F.col("batch_max"))
-    published = F.col("ok") & (bar.isNull() | (F.col("modified_at") > bar))
-    return j.select(
-        "feed_id",
-        "file_id",
-        "path",
-        "modified_at",
-        "first_listed_at",
-        F.when(F.col("ok"), F.col("data_rows")).cast("bigint").alias("data_rows"),
-        F.coalesce(published, F.lit(False)).alias("published"),
-    )
+def judge(store: StoredFiles, drops: DataFrame) -> DataFrame:
+    """The load's decision about each drop, with ``accepted``; see :func:`load_decisions`."""
+    decisions = load_decisions(store, drops.select("feed_id", "file_id"))
+    return decisions.withColumn("accepted", F.col("outcome") == "loaded")
 
 
-def drift_alerts(tables: Tables, judged: DataFrame, period_column: str = PERIOD_COLUMN) -> DataFrame:
+def drift_alerts(store: StoredFiles, judged: DataFrame, period_column: str = PERIOD_COLUMN) -> DataFrame:
     """Per drop: header names its contract lacks, and contract names it lacks.
 
     ``missing`` compares the contract's published names, other than the
@@ -167,123 +111,115 @@ def drift_alerts(tables: Tables, judged: DataFrame, period_column: str = PERIOD_
         "feed_id", "file_id", F.inline(missing_entries(F.col("entries"), renamed, skip=(period_column,)))
     ).select("feed_id", "file_id", F.lit("missing").alias("kind"), "position", F.col("name").alias("column_name"))
     unexpected = unexpected_names(
-        seen.select("feed_id", "file_id", "contract_id", "header"), tables.column_contract
+        seen.select("feed_id", "file_id", "contract_id", "header"), store.tables.column_contract
     ).select("feed_id", "file_id", F.lit("unexpected").alias("kind"), "position", "column_name")
     return missing.unionByName(unexpected)
 
 
-class DropProcessor:
-    """The ``foreachBatch`` body shared by the drop streams.
+class DropStream:
+    """The state of a drop stream in ``folder``, and the work on each micro-batch.
 
-    ``on_drops(judged, epoch)`` returns the batch's result rows; ``on_publish``
-    (optional) is called with the batch's published drops.
+    With ``root``, every feed's newest accepted export is published there as
+    the period's snapshot.
     """
 
-    def __init__(
-        self,
-        tables: Tables,
-        state_root: str,
-        on_drops: Callable[[DataFrame, DataFrame, int], DataFrame],
-        out_schema: str,
-    ):
-        self.tables = tables
-        self.spark = tables.spark
-        self.seen_path = f"{state_root}/seen_files"
-        self.out_path = f"{state_root}/results"
-        self.on_drops = on_drops
-        self.out_schema = out_schema
+    def __init__(self, tables: Tables, folder: str, root: str | None = None, period: str = "2025"):
+        self.tables, self.spark = tables, tables.spark
+        self.folder, self.root, self.period = folder.rstrip("/"), root, period
 
     def __call__(self, batch: DataFrame, epoch: int) -> None:
-        spark = self.spark
-        firsts = first_rows(batch)
-        seen = _earlier(spark, self.seen_path, "file_id bigint", epoch)
-        fresh = firsts.join(seen, "file_id", "left_anti")
-        fresh = fresh.persist()
-        fresh.select("file_id").write.mode("overwrite").parquet(f"{self.seen_path}/epoch={epoch}")
-        judged = judge_drops(self.tables, new_drops(self.tables, fresh)).persist()
-        out = self.on_drops(judged, _earlier(spark, self.out_path, self.out_schema, epoch), epoch)
-        out.write.mode("overwrite").parquet(f"{self.out_path}/epoch={epoch}")
-        log.info("batch %s processed", epoch)
+        seen = self.first_rows(epoch).select("file_id", F.col("first_listed_at").alias("seen_at"))
+        rows = first_rows(batch).join(seen, "file_id", "left")
+        self._write("first_rows", epoch, rows.where(F.col("seen_at").isNull() | (F.col("first_listed_at") < F.col("seen_at"))).drop("seen_at"))
+        # Read the records anew, so that files added since the stream began are found.
+        store = StoredFiles(Tables(self.spark, self.tables.folder))
+        fresh = drops_among(store.feeds, self._read("first_rows", FIRST_ROWS, epoch, epoch))
+        fresh = fresh.join(self._read("judged", JUDGED, epoch - 1), ["feed_id", "file_id"], "left_anti")
+        judged = judge(store, fresh).persist()
+        self._write("judged", epoch, judged.select("feed_id", "file_id", "accepted", F.when(F.col("accepted"), F.col("data_rows")).alias("data_rows")))
+        self._write("alerts", epoch, drift_alerts(store, judged))
         judged.unpersist()
-        fresh.unpersist()
-
-    def results(self) -> DataFrame:
-        if not _exists(self.spark, self.out_path):
-            return self.spark.createDataFrame([], self.out_schema)
-        return self.spark.read.schema(self.out_schema + ", epoch bigint").parquet(self.out_path).drop("epoch")
-
-
-def run_drop_stream(
-    tables: Tables,
-    listing_dir: str,
-    state_root: str,
-    processor: DropProcessor,
-    max_files_per_trigger: int | None = None,
-) -> None:
-    """Run the stream over ``listing_dir`` until every available file is processed."""
-    spark = tables.spark
-    reader = spark.readStream.schema(tables.file_listing.schema)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    stream = reader.parquet(listing_dir)
-    query = (
-        stream.writeStream.foreachBatch(processor)
-        .option("checkpointLocation", f"{state_root}/stream")
-        .trigger(availableNow=True)
-        .start()
-    )
-    query.awaitTermination()
-    if query.exception() is not None:
-        raise query.exception()
-
+        if self.root:
+            self._publish(store, epoch)
+        log.info("batch %s processed", epoch)
 
-def ingest_results(judged: DataFrame, earlier: DataFrame, epoch: int) -> DataFrame:
-    prior = (
-        earlier.where(F.col("published"))
-        .groupBy("feed_id")
-        .agg(F.max("modified_at").alias("prior_max"))
-    )
-    return decide_publication(judged, prior)
+    def _publish(self, store: StoredFiles, epoch: int) -> None:
+        """Publish the feeds whose newest published drop is another than before this batch.
+
+        What was published is recorded afterwards.  A batch that was stopped in
+        between publishes the same exports again.
+        """
+        newest = self.drops(epoch).where("published").groupBy("feed_id").agg(F.max_by("file_id", "modified_at").alias("file_id"))
+        before = self._read("published", PUBLISHED + ", epoch bigint", epoch - 1)
+        before = before.groupBy("feed_id").agg(F.max_by("file_id", "epoch").alias("file_id"))
+        changed = newest.join(before, ["feed_id", "file_id"], "left_anti").persist()
+        if not changed.isEmpty():
+            publish_exports(store, self.root, load_decisions(store, changed), self.period)
+        self._write("published", epoch, changed)
+        changed.unpersist()
+
+    def _write(self, name: str, epoch: int, rows: DataFrame) -> None:
+        rows.write.mode("overwrite").parquet(f"{self.folder}/{name}/epoch={epoch}")
+
+    def _read(self, name: str, schema: str, last: int, first: int = 0) -> DataFrame:
+        """Rows of the batches ``first`` to ``last``."""
+        path = self.spark._jvm.org.apache.hadoop.fs.Path(f"{self.folder}/{name}")
+        if not path.getFileSystem(self.spark._jsc.hadoopConfiguration()).exists(path):
+            return self.spark.createDataFrame([], schema)
+        full = schema if "epoch" in schema else schema + ", epoch bigint"
+        rows = self.spark.read.schema(full).parquet(f"{self.folder}/{name}").where(F.col("epoch").between(first, last))
+        return rows if full == schema else rows.drop("epoch")
+
+    def first_rows(self, before: int) -> DataFrame:
+        """Each file's first row among the batches before ``before``."""
+        rows = self._read("first_rows", FIRST_ROWS, before - 1).withColumnRenamed("first_listed_at", "listed_at")
+        return first_rows(rows)
+
+    def drops(self, last: int = 2**62) -> DataFrame:
+        """All drops up to batch ``last`` with what became of them."""
+        drops = drops_among(self.tables.feeds, self.first_rows(last + 1))
+        return with_publication(drops.join(self._read("judged", JUDGED, last), ["feed_id", "file_id"])).select(
+            "feed_id", "file_id", "path", "modified_at", "first_listed_at", "data_rows", "accepted", "published"
+        )
+
+    def alerts(self) -> DataFrame:
+        """Drift of all drops."""
+        drops = self.drops().select("feed_id", "file_id")
+        return self._read("alerts", ALERTS, 2**62).join(drops, ["feed_id", "file_id"], "left_semi")
+
+    def run(self, listing: str, files_per_batch: int | None = None) -> DropStream:
+        """Process all files of ``listing`` that earlier runs in the same folder have not."""
+        reader = self.spark.readStream.schema(self.tables.file_listing.schema)
+        if files_per_batch:
+            reader = reader.option("maxFilesPerTrigger", files_per_batch)
+        query = (
+            reader.parquet(listing)
+            .writeStream.foreachBatch(self)
+            .option("checkpointLocation", f"{self.folder}/stream")
+            .trigger(availableNow=True)
+            .start()
+        )
+        query.awaitTermination()
+        return self
+
+
+def _stream(spark: SparkSession, folder: str, state: str | None, root: str | None) -> DropStream:
+    tables = read_tables(spark, folder)
+    state = state or f"{checkpoint_root(spark)}/snapkeep-drops-{uuid.uuid4().hex}"
+    # A stream reads a table that is one file only through a pattern.
+    listing = f"{tables.folder}/{{file_listing}}.parquet"
+    return DropStream(tables, state, root and root.format(state=state)).run(listing)
 
 
-def stage_listing_passes(listing: DataFrame, dest: str, chunks: int = 3) -> str:
-    """Write a listing table as ``chunks`` arrivals in ``listed_at`` order.
+def ingest_new_drops(spark: SparkSession, folder: str, state: str | None = None, root: str = "{state}/storage") -> DataFrame:
+    """Stream the listing, load each new export once and publish it when newer than its feed's snapshot.
 
-    Each chunk is one parquet folder written after the previous one, so a
-    file stream sees the passes in time order, as a landing server's
-    listings arrive.
+    ``state`` is the folder that a later call resumes from, a fresh one by
+    default; snapshots go to ``root``.
     """
-    bounds = listing.select(F.percentile_approx("listed_at", [i / chunks for i in range(1, chunks)]).alias("b")).first()
-    cuts = sorted(set(bounds["b"] or []))
-    edges = [None, *cuts, None]
-    for i in range(len(edges) - 1):
-        lo, hi = edges[i], edges[i + 1]
-        part = listing
-        if lo is not None:
-            part = part.where(F.col("listed_at") > F.lit(lo))
-        if hi is not None:
-            part = part.where(F.col("listed_at") <= F.lit(hi))
-        part.coalesce(1).write.mode("overwrite").parquet(f"{dest}/pass-{i:05d}")
-    return dest
-
-
-def _stream_run(spark: SparkSession, folder: str, on_drops, schema: str, chunks: int) -> DataFrame:
-    tables = read_tables(spark, folder)
-    root = f"{checkpoint_root(spark)}/snapkeep-drops-{uuid.uuid4().hex}"
-    listing_dir = stage_listing_passes(tables.file_listing, f"{root}/listing", chunks)
-    processor = DropProcessor(tables, f"{root}/state", on_drops, schema)
-    run_drop_stream(tables, listing_dir + "/*", f"{root}/state", processor, max_files_per_trigger=1)
-    return processor.results()
-
+    return _stream(spark, folder, state, root).drops().drop("accepted")
 
-def ingest_new_drops(spark: SparkSession, folder: str, chunks: int = 2) -> DataFrame:
-    """Stream the listing and load each new export once; see the module notes."""
-    return _stream_run(spark, folder, ingest_results, DROP_SCHEMA, chunks)
 
-
-def drift_alerts_stream(spark: SparkSession, folder: str, chunks: int = 2) -> DataFrame:
+def drift_alerts_stream(spark: SparkSession, folder: str, state: str | None = None) -> DataFrame:
     """Stream the listing and report each new export's drift against its contract once."""
-    def on_drops(judged: DataFrame, earlier: DataFrame, epoch: int) -> DataFrame:
-        return drift_alerts(read_tables(spark, folder), judged)
-
-    return _stream_run(spark, folder, on_drops, ALERT_SCHEMA, chunks)
+    return _stream(spark, folder, state, None).alerts()

@@ -917,3 +917,64 @@ def feed_status(t, files):
         (feed, r[1], r[2], r[3], stale.get(feed), ready.get(feed), len(unsettled[feed]))
         for feed, r in judged.items()
     ]
+
+
+def replay_all_runs(t, files):
+    """Each run in turn on the text that earlier runs left; returns the final cells and each run's outcome."""
+    feeds, contracts, requests = {f["feed_id"]: f for f in t["feeds"]}, _contracts(t), mappings(t)
+    loads = {r[0]: r for r in replay_ingest_runs(t)}
+    snapshots = {(f["feed_id"], r["path"]): files.get(fid) and files.get(fid)["header"] for f in t["feeds"]
+                 for fid, r in manifest_rows(t["file_listing"]).items()}
+    history = {feed: {fid: info and dict(info) for fid, _, info in sets} for feed, sets in history_datasets(t, files).items()}
+    outcomes = {}
+    for run in sorted(t["job_runs"], key=lambda r: (r["requested_at"], r["run_id"])):
+        feed, sets = feeds[run["feed_id"]], history.get(run["feed_id"], {})
+        headers = [info["header"] for info in sets.values() if info]
+        outcome = "unchanged"
+        if run["run_id"] in loads:
+            _, _, fid, _, path = loads[run["run_id"]]
+            info = files.get(fid)
+            new = _renamed(info["header"], contracts[feed["contract_id"]]) if info else None
+            if fid is None:
+                outcome = "no_file"
+            elif not info or defective(info["header"]):
+                outcome = "bad_header"
+            elif long_row(info):
+                outcome = "long_row"
+            elif new["missing"]:
+                outcome = "missing_columns"
+            elif not info["rows"] and feed["reject_empty"]:
+                outcome = "empty"
+            else:
+                outcome = "loaded"
+                snapshots[feed["feed_id"], path] = new["published"]
+        elif run["mode"] == "align":
+            target = snapshots.get((feed["feed_id"], _snapshot_path(feed, run["school_year"])))
+            if target is None or PERIOD not in target:
+                outcome = "no_target"
+            elif any(map(defective, headers)) or any(info and long_row(info) for info in sets.values()):
+                outcome = "bad_dataset"
+            else:
+                outcome = "aligned"
+                for fid, info in sets.items():
+                    at = {n: i for i, n in enumerate(info["header"])} if info else {}
+                    cell = lambda f, n: nullify(f[at[n]]) or "" if n in at and at[n] < len(f) else ""
+                    sets[fid] = {"header": target, "rows": [(no, [cell(f, n) for n in target]) for no, f in (info["rows"] if info else [])]}
+        elif run["mode"] == "rename":
+            names = requests.get(run["rename_request_id"])
+            renamed = {fid: [(names or {}).get(n, n) for n in info["header"]] for fid, info in sets.items() if info}
+            if names is None:
+                outcome = "no_request"
+            elif any(len(set(h)) < len(h) for h in renamed.values()):
+                outcome = "collision"
+            else:
+                outcome = "renamed"
+                for fid, header in renamed.items():
+                    sets[fid] = {"header": header, "rows": sets[fid]["rows"]}
+        outcomes[run["run_id"]] = (run["run_id"], run["feed_id"], run["mode"], outcome)
+    cells = [
+        (feed, fid, no, i, n, nullify(f[i]) if i < len(f) else None)
+        for feed, sets in history.items() for fid, info in sets.items() if info
+        for no, f in info["rows"] for i, n in enumerate(info["header"])
+    ]
+    return cells, list(outcomes.values())

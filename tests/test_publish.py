@@ -194,8 +194,96 @@ def test_failed_move_restores_every_dataset(failing):
                 raise OSError("storage is not reachable")
             self.files[target] = self.files.pop(source)
 
+        def write_text(self, path, text):
+            self.files[path] = text
+
+        def remove_own(self, path):
+            del self.files[path]
+
     store = Store()
     before = dict(store.files)
     with pytest.raises(OSError):
-        pub.move_all(store, [("a", "aside/a"), ("new/a", "a"), ("b", "aside/b"), ("new/b", "b")])
+        pub.move_all(store, [("a", "aside/a"), ("new/a", "a"), ("b", "aside/b"), ("new/b", "b")], "journal")
     assert store.files == before
+
+
+def test_later_runs_build_on_earlier_ones(spark, scratch_dir):
+    """A rename and an align in two calls keep the values of the renamed column."""
+    store = StoredFiles(read_tables(spark, scale_folder("sf0.001")))
+    t, files = tables("sf0.001")
+    old, new = "Guardian1_Mobile", "Guardian1_Cell"
+    pub.rename_history(store, scratch_dir, {old: new})
+    written = pub.rewrite_history(store, scratch_dir)
+    renamed = 0
+    for target, sets in brute.align(t, files, {old: new}).values():
+        for _, r, info in sets:
+            header, rows = read_dataset(os.path.join(scratch_dir, r["path"]))
+            assert header == target and written[r["path"]] == len(rows)
+            before = files.get(r["file_id"])
+            if before and old in before["header"]:
+                at = before["header"].index(old)
+                want = Counter(brute.nullify(f[at]) or "" for _, f in before["rows"])
+                assert Counter(row[header.index(new)] for row in rows) == want
+                renamed += any(want)
+    assert renamed
+    # Aligning once more changes nothing.
+    again = pub.rewrite_history(store, scratch_dir)
+    assert again == written and read_dataset(os.path.join(scratch_dir, r["path"])) == (header, rows)
+
+
+def test_align_follows_the_snapshot_that_was_published(spark, scratch_dir):
+    store = StoredFiles(read_tables(spark, scale_folder("sf0.001")))
+    pub.publish_snapshots(store, scratch_dir, raise_on_reject=False)
+    t, files = tables("sf0.001")
+    published = {feed: j["published"] for feed, j in brute.ingest_judgement(t, files).items() if j["outcome"] == "loaded"}
+    written = pub.rewrite_history(store, scratch_dir)
+    checked = 0
+    for feed, sets in brute.history_datasets(t, files).items():
+        for _, r, _ in sets:
+            if feed in published and r["path"] in written:
+                assert read_dataset(os.path.join(scratch_dir, r["path"]))[0] == published[feed]
+                checked += 1
+    assert checked
+
+
+def test_rows_with_one_empty_cell_stay(spark, scratch_dir):
+    from snapkeep.functions.csv_text import format_line
+    from pyspark.sql import functions as F
+
+    cells = spark.createDataFrame([(1, ["x"]), (1, [""]), (1, [None]), (1, ["x"])], "key long, values array<string>")
+    targets = spark.createDataFrame([(1, "store/one_2024.csv", "name", 4)], "key long, path string, header string, rows long")
+    pub.publish(spark, scratch_dir, cells.select("key", format_line(F.col("values")).alias("record")), targets)
+    header, rows = read_dataset(os.path.join(scratch_dir, "store/one_2024.csv"))
+    assert header == ["name"] and sorted(rows) == [[""], [""], ["x"], ["x"]]
+
+
+@pytest.mark.parametrize("done", range(5))
+def test_a_killed_run_is_finished_by_the_next(spark, scratch_dir, done):
+    """The process dies after each of the moves; the next run finds old data aside and new data in place."""
+
+    class Killed(BaseException):
+        pass
+
+    class Dying(pub.Storage):
+        def move(self, source, target):
+            if not source.endswith(".part"):
+                if self.left == 0:
+                    raise Killed
+                self.left -= 1
+            super().move(source, target)
+
+    for name in ("a", "b", "new/a", "new/b"):
+        os.makedirs(os.path.join(scratch_dir, name))
+        with open(os.path.join(scratch_dir, name, "part-0"), "w") as fh:
+            fh.write("old" if len(name) == 1 else "new")
+    store = Dying(spark, scratch_dir)
+    store.left = done
+    moves = [("a", "aside/a"), ("new/a", "a"), ("b", "aside/b"), ("new/b", "b")]
+    try:
+        pub.move_all(store, [(store.full(s), store.full(d)) for s, d in moves], store.full(f"{pub.JOURNAL}/run"))
+    except Killed:
+        assert done < 4
+    pub.finish_moves(pub.Storage(spark, scratch_dir))
+    for name, text in (("a", "new"), ("b", "new"), ("aside/a", "old"), ("aside/b", "old")):
+        assert open(os.path.join(scratch_dir, name, "part-0")).read() == text
+    assert not [n for n in os.listdir(os.path.join(scratch_dir, pub.JOURNAL)) if not n.startswith(".")]
