@@ -25,7 +25,7 @@ from snapkeep.operators.drift import (
     unexpected_names,
 )
 from snapkeep.operators.files import latest_file
-from snapkeep.sources.records import data_rows, header_is_defective, has_long_row
+from snapkeep.sources.records import computed_once, data_rows, header_is_defective, has_long_row
 from snapkeep.sources.storage import StoredFiles
 
 OUTCOMES = ("no_file", "bad_header", "long_row", "missing_columns", "empty", "loaded")
@@ -115,11 +115,8 @@ def ingest_rows(
     accepted = decisions.where(F.col("outcome") == "loaded").select(
         "file_id", "feed_id", "header_no", "published", "period_pos", "entries"
     )
-    rows = data_rows(store.records, accepted)
-    return rows.select(
-        "feed_id", "file_id", "record_no", "published", "entries", "period_pos",
-        published_values(period, markers).alias("values"),
-    )
+    rows = computed_once(data_rows(store.records, accepted), values=published_values(period, markers))
+    return rows.select("feed_id", "file_id", "record_no", "published", "entries", "period_pos", "values")
 
 
 def ingest_cells(rows: DataFrame) -> DataFrame:
@@ -192,14 +189,7 @@ def round_trip_differences(rows: DataFrame, markers=DEFAULT_MARKERS) -> DataFram
     written_names = F.col("published")
     read_names = split_record(format_record(written_names))
     read_values = F.transform(split_record(format_record(F.col("values"))), lambda v: nullify_markers(v, markers))
-    r = rows.select(
-        "feed_id",
-        "record_no",
-        F.col("values").alias("w"),
-        read_values.alias("r"),
-        written_names.alias("wn"),
-        read_names.alias("rn"),
-    )
+    r = computed_once(rows, w=F.col("values"), r=read_values, wn=written_names, rn=read_names)
     width = F.greatest(F.size("w"), F.size("r"), F.size("wn"), F.size("rn"))
 
     def same(i: Column) -> Column:

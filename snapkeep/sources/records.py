@@ -94,6 +94,16 @@ def has_long_row(headers: DataFrame) -> Column:
     return headers["max_fields"] > F.size(headers["header"])
 
 
+def computed_once(df: DataFrame, **columns: Column) -> DataFrame:
+    """``df`` with ``columns``, each evaluated once a row.
+
+    Spark puts the expression of a column in place of each mention of it.
+    Inside a lambda over the cells of a row that would split the record anew
+    for every cell; what a generator returns is not moved.
+    """
+    return df.select("*", F.inline(F.array(F.struct(*[column.alias(name) for name, column in columns.items()]))))
+
+
 def data_rows(records: DataFrame, headers: DataFrame) -> DataFrame:
     """Data rows of the files in ``headers``, with fields split.
 
@@ -109,7 +119,7 @@ def data_rows(records: DataFrame, headers: DataFrame) -> DataFrame:
     least, greatest = plan.agg(F.min("file_id"), F.max("file_id")).first()
     lines = nonblank_lines(records.where(F.col("file_id").between(least, greatest)))
     joined = lines.join(plan, "file_id").where(F.col("record_no") > F.col("header_no"))
-    return joined.withColumn("fields", split_record(F.col("line"))).drop("line")
+    return computed_once(joined, fields=split_record(F.col("line"))).drop("line")
 
 
 def header_cells(headers: DataFrame) -> DataFrame:

@@ -978,3 +978,51 @@ def replay_all_runs(t, files):
         for no, f in info["rows"] for i, n in enumerate(info["header"])
     ]
     return cells, list(outcomes.values())
+
+
+def _states(t, files):
+    """Per feed, its published drops in order: (file_id, modified_at, judgement, applications)."""
+    feeds, contracts = {f["feed_id"]: f for f in t["feeds"]}, _contracts(t)
+    out = defaultdict(list)
+    for feed, fid, path, modified, listed, _, published in sorted(ingest_new_drops(t, files), key=lambda r: (r[0], r[4], r[2])):
+        if not published:
+            continue
+        info = files.get(fid)
+        judged = _renamed(info["header"], contracts[feeds[feed]["contract_id"]])
+        apps = {}
+        for no, fields in sorted(info["rows"]):
+            row = dict(reversed(list(zip(judged["published"], _ingest_values(judged, fields, "2025")))))
+            if row["App_Record_ID"] is not None:
+                apps[row["App_Record_ID"]] = row
+        out[feed].append((fid, modified, contracts[feeds[feed]["contract_id"]], apps))
+    return out
+
+
+def application_versions(t, files):
+    out = []
+    for feed, states in _states(t, files).items():
+        open_, counts = {}, Counter()
+        for fid, modified, contract, apps in [*states, (None, None, None, None)]:
+            contents = {a: tuple(r[e["published_name"]] for e in contract) for a, r in apps.items()} if apps is not None else {}
+            for a in [a for a in open_ if apps is None or contents.get(a) != open_[a][-1]]:
+                version, start, since, content = open_.pop(a)
+                out.append((feed, a, version, start, since, modified, content))
+            for a, content in contents.items():
+                if a not in open_:
+                    counts[a] += 1
+                    open_[a] = (counts[a], fid, modified, content)
+    return out
+
+
+def enrollment_tracker(t, files):
+    out = []
+    for feed, states in _states(t, files).items():
+        before = {}
+        for fid, modified, _, apps in states:
+            names = ("Campus_Requested", "Grade_Requested", "Record_Status")
+            now = {a: tuple((r.get(n) or "").strip(" ").lower() for n in names) for a, r in apps.items()}
+            for group in {*now.values(), *before.values()}:
+                own, old = ({a for a, g in groups.items() if g == group} for groups in (now, before))
+                out.append((feed, fid, modified, *group, len(own), len(own - old), len(old - own)))
+            before = now
+    return out
