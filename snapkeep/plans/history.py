@@ -19,8 +19,8 @@ from pyspark.sql import functions as F
 from snapkeep.functions.markers import DEFAULT_MARKERS, blank_nulls, nullify_markers
 from snapkeep.functions.names import year_in_name
 from snapkeep.operators.drift import PERIOD_COLUMN, rename_names
-from snapkeep.sources.layouts import with_layouts
-from snapkeep.sources.records import data_rows, header_is_defective, has_long_row
+from snapkeep.sources.layouts import repaired, with_layouts
+from snapkeep.sources.records import computed_once, data_rows, header_is_defective, has_long_row
 from snapkeep.sources.storage import StoredFiles
 
 
@@ -115,19 +115,33 @@ def present_values(markers=DEFAULT_MARKERS) -> Column:
     return F.transform("columns", lambda c: F.when(c >= 0, nullify_markers(F.get("fields", c), markers)))
 
 
+def with_repairs(rows: DataFrame) -> DataFrame:
+    """Data rows with their stored ``fields`` repaired as ``repairs`` says."""
+    mend = lambda value, i: F.when(nullify_markers(value).isNotNull(), repaired(value, F.get("repairs", i))).otherwise(value)
+    fields = F.when(F.col("repairs").isNull(), F.col("raw")).otherwise(F.transform("raw", mend))
+    return computed_once(rows.withColumnRenamed("fields", "raw"), fields=fields).drop("raw")
+
+
+def history_rows(store: StoredFiles, datasets: DataFrame) -> DataFrame:
+    """Data rows of history datasets, with what earlier runs repaired."""
+    rows = data_rows(store.records, datasets.where(F.col("header_no").isNotNull()))
+    return rows if store.layouts is None else with_repairs(rows)
+
+
 def stored_rows(store: StoredFiles, datasets: DataFrame) -> DataFrame:
     """Data rows as they are stored now: ``file_id, values``.  Until an align conforms them, cells are as they came."""
-    wanted = datasets.where(F.col("header_no").isNotNull()).select("file_id", "header_no", "columns", "conformed")
-    rows = data_rows(store.records, wanted)
-    return rows.select("file_id", F.when(F.col("conformed"), present_values()).otherwise(F.col("fields")).alias("values"))
+    rows = history_rows(store, datasets.select("file_id", "header_no", "columns", "conformed", "repairs"))
+    return rows.select("file_id", present_cells().alias("values"))
+
+
+def present_cells() -> Column:
+    """One data row's cells as its dataset has them now; markers stay until an align conforms the dataset."""
+    return F.when(F.col("conformed"), present_values()).otherwise(F.col("fields"))
 
 
 def aligned_rows(store: StoredFiles, targets: DataFrame, markers=DEFAULT_MARKERS) -> DataFrame:
     """Rewritten rows: ``feed_id, file_id, record_no, target, values``."""
-    wanted = targets.where(F.col("header_no").isNotNull()).select(
-        "file_id", "feed_id", "header_no", "target", "src_idx"
-    )
-    rows = data_rows(store.records, wanted)
+    rows = history_rows(store, targets.select("file_id", "feed_id", "header_no", "target", "src_idx", "repairs"))
     return rows.select("feed_id", "file_id", "record_no", "target", aligned_values(markers).alias("values"))
 
 

@@ -10,14 +10,16 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
+from snapkeep.functions.markers import nullify_markers
 from snapkeep.operators import headers as ho
-from snapkeep.operators.drift import target_drift
+from snapkeep.operators.drift import PERIOD_COLUMN, target_drift
 from snapkeep.operators.renames import check_requests, fold_requests, map_literal, rename_mapping, request_maps
 from snapkeep.plans import history as hp
 from snapkeep.plans import ingest as ip
-from snapkeep.sources.records import header_cells
-from snapkeep.sources.shared import keep
+from snapkeep.sources.records import data_rows, header_cells
+from snapkeep.sources.shared import keep_now
 from snapkeep.sources.storage import StoredFiles
 from snapkeep.sources.tables import read_tables
 
@@ -173,7 +175,7 @@ def accepted_by_both(store: StoredFiles, period: str = SNAPSHOT_PERIOD) -> tuple
     loaded = ip.ingest_decisions(store).where(F.col("outcome") == "loaded")
     datasets = hp.dataset_headers(store)
     aligned = hp.align_accepted_feeds(store, datasets, period)
-    decisions = keep(loaded.join(aligned, "feed_id", "left_semi"))
+    decisions = keep_now(loaded.join(aligned, "feed_id", "left_semi"))
     both = aligned.join(decisions, "feed_id", "left_semi")
     return decisions, hp.with_indexes(datasets.join(both, "feed_id"))
 
@@ -191,3 +193,59 @@ def published_applications(spark: SparkSession, folder: str, period: str = SNAPS
     hist = hp.aligned_cells(hp.aligned_rows(s, targets))
     cols = ["feed_id", "file_id", "record_no", "column_name", "value"]
     return snap.select(*cols).unionByName(hist.select(*cols))
+
+
+def snapshot_history_counts(spark: SparkSession, folder: str, period: str = SNAPSHOT_PERIOD) -> DataFrame:
+    """Rows of :func:`published_applications` per feed and school year, from the snapshot and from history.
+
+    Snapshot rows all carry the period, so the decisions already have their
+    number; of history only the period cell is read.
+    """
+    s = _store(spark, folder)
+    decisions, targets = accepted_by_both(s, period)
+    counted = decisions.where(F.col("data_rows") > 0)
+    snapshot = counted.select("feed_id", F.lit(period).alias("enrollment_year"), F.col("data_rows").alias("snapshot_rows"))
+    source = F.get("src_idx", (F.array_position("target", PERIOD_COLUMN) - 1).cast("int"))
+    rows = data_rows(s.records, targets.where(F.col("header_no").isNotNull()).select("feed_id", "file_id", "header_no", source.alias("source")))
+    year = F.when(F.col("source") >= 0, nullify_markers(F.get("fields", F.col("source"))))
+    history = rows.groupBy("feed_id", F.coalesce(year, F.lit("")).alias("enrollment_year")).agg(F.count("*").alias("history_rows"))
+    both = snapshot.unionByName(history, allowMissingColumns=True).groupBy("feed_id", "enrollment_year")
+    return both.agg(*[F.coalesce(F.sum(c), F.lit(0)).cast("bigint").alias(c) for c in ("snapshot_rows", "history_rows")])
+
+
+def find_renamed_columns(spark: SparkSession, folder: str, period: str = SNAPSHOT_PERIOD) -> DataFrame:
+    """History columns that the target lacks, each with the target column that holds the same values.
+
+    Distinct values are joined by feed and value; a value brings together no
+    more names than headers have.  A pair is reported if each is the other's
+    most similar one, and no dataset has both.
+    """
+    s = _store(spark, folder)
+    datasets = keep_now(hp.dataset_headers(s))
+    accepted = keep_now(hp.align_accepted_feeds(s, datasets, period))
+    known = accepted.select("feed_id", F.explode("target").alias("column_name")).distinct()
+    files = accepted.select("feed_id", F.col("target_file_id").alias("file_id"), F.lit(True).alias("is_target"))
+    own = datasets.join(accepted, "feed_id", "left_semi").select("feed_id", "file_id", F.lit(False).alias("is_target"))
+    files = keep_now(files.unionByName(own))
+    heads = s.headers_of(files).select("file_id", "header_no", "header")
+    cells = F.arrays_zip(F.col("header").alias("column_name"), F.transform("fields", lambda v: nullify_markers(v)).alias("value"))
+    rows = data_rows(s.records, files.join(heads, "file_id"))
+    values = rows.select("feed_id", "is_target", F.inline(cells)).where("column_name is not null and value is not null").distinct()
+    old = values.where("not is_target").join(known, ["feed_id", "column_name"], "left_anti")
+    values = keep_now(values.where("is_target").unionByName(old))
+    sizes = values.groupBy("feed_id", "is_target", "column_name").agg(F.count("*").alias("size"))
+    side = lambda frame, target, name: frame.where("is_target" if target else "not is_target").drop("is_target").withColumnRenamed("column_name", name)
+    pairs = side(values, False, "old_name").join(side(values, True, "new_name"), ["feed_id", "value"])
+    pairs = pairs.groupBy("feed_id", "old_name", "new_name").agg(F.count("*").alias("shared_values"))
+    headers = datasets.select("feed_id", F.col("header").alias("names"))
+    together = headers.select("feed_id", "names", F.explode("names").alias("old_name")).select("feed_id", "old_name", F.explode("names").alias("new_name"))
+    pairs = pairs.join(together.distinct(), ["feed_id", "old_name", "new_name"], "left_anti")
+    for target, name in ((False, "old_name"), (True, "new_name")):
+        pairs = pairs.join(side(sizes, target, name).withColumnRenamed("size", f"{name}_size"), ["feed_id", name])
+    either = F.col("old_name_size") + F.col("new_name_size") - F.col("shared_values")
+    pairs = pairs.withColumn("similarity", F.col("shared_values") / either)
+    for name in ("old_name", "new_name"):
+        order = Window.partitionBy("feed_id", name).orderBy(F.desc("similarity"), "old_name", "new_name")
+        pairs = pairs.withColumn(f"{name}_rank", F.row_number().over(order))
+    best = pairs.where("old_name_rank = 1 and new_name_rank = 1")
+    return best.select("feed_id", "old_name", "new_name", "shared_values", "similarity")

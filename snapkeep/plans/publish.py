@@ -45,12 +45,14 @@ from snapkeep.functions.csv_text import format_line
 from snapkeep.plans import history as hp
 from snapkeep.plans import ingest as ip
 from snapkeep.plans.ingest_jobs import ingest_and_refresh_models
+from snapkeep.plans.repairs import repaired_datasets
 from snapkeep.plans.replay import Replay
 from snapkeep.operators.files import snapshot_path
 from snapkeep.operators.headers import describe_schema
 from snapkeep.operators.renames import map_literal
 from snapkeep.sources.layouts import LAYOUTS, SCHEMA as LAYOUT_SCHEMA
-from snapkeep.sources.shared import keep
+from snapkeep.sources.records import data_rows
+from snapkeep.sources.shared import keep_now
 from snapkeep.sources.storage import StoredFiles
 
 log = logging.getLogger(__name__)
@@ -151,7 +153,7 @@ def render(staged: DataFrame, targets: DataFrame, dest: str) -> None:
     other sort), and the writer starts one file per task and dataset.
     Datasets without rows get a header-only file.
     """
-    heads = keep(targets.select("key", "header"))
+    heads = keep_now(targets.select("key", "header"))
     data = staged.select("key", F.lit(1).alias("is_data"), "record").join(heads, "key")
     marked = data.mapInArrow(_with_header_rows, "key bigint, is_data int, record string")
     empty = targets.where(F.col("rows") == 0).select("key", F.lit(0).alias("is_data"), F.col("header").alias("record"))
@@ -177,7 +179,7 @@ def publish(
     run = uuid.uuid4().hex
     staging = store.full(f"_staging/{run}")
     aside = store.full(f"_replaced/{run}")
-    targets = keep(targets.select(F.col("key").cast("bigint"), "path", "header", F.col("rows").cast("bigint")))
+    targets = keep_now(targets.select(F.col("key").cast("bigint"), "path", "header", F.col("rows").cast("bigint")))
     plan = {r["key"]: (r["path"], r["rows"]) for r in targets.select("key", "path", "rows").collect()}
     if not plan:
         return {}
@@ -280,7 +282,7 @@ def publish_exports(
         decisions = decisions.withColumn("published", F.transform("entries", lambda e: e["name"]))
         rows = rows.withColumn("values", F.transform(ip.contract_order_values(period), lambda c: c["value"]))
     feeds = store.feeds.select("feed_id", "current_folder", "snapshot_base")
-    plan = keep(
+    plan = keep_now(
         decisions.join(feeds, "feed_id").select(
             F.col("feed_id").alias("key"),
             "file_id",
@@ -296,7 +298,7 @@ def publish_exports(
     accepted = plan.where(F.col("outcome") == "loaded")
     records = rows.select(F.col("feed_id").alias("key"), format_line(F.col("values")).alias("record"))
     own = F.transform("names", lambda _, i: i)
-    layouts = accepted.select("path", F.col("names").alias("header"), own.alias("columns"), F.lit(True).alias("conformed"))
+    layouts = accepted.select("path", F.col("names").alias("header"), own.alias("columns"), F.lit(True).alias("conformed"), F.lit(None).cast("array<int>").alias("repairs"))
     written = publish(store.spark, root, records, with_header_line(accepted), layouts)
     return written, {int(r["key"]): r["outcome"] for r in outcomes}
 
@@ -325,22 +327,24 @@ def rewrite_history(
         datasets = hp.with_renamed_headers(datasets, map_literal(renames))
         if datasets.where(hp.rename_rejected(datasets)).limit(1).count():
             raise ValueError("the renames would give a dataset a repeated column name; nothing was changed")
-    targets = keep(hp.align_targets(store, datasets, period))
+    targets = keep_now(hp.align_targets(store, datasets, period))
     changes = targets.select(
         "path", F.array_except("target", F.coalesce("header", F.array())).alias("added"), F.array_except("header", "target").alias("dropped")
     )
     for r in changes.collect():
         log.info("dataset %s: columns added: %s, dropped: %s", r["path"], r["added"], r["dropped"])
     rows = hp.aligned_rows(store, targets).select("file_id", "values")
-    plan = targets.select("file_id", "path", "data_rows", F.col("target").alias("names"), F.col("src_idx").alias("columns"), F.lit(True).alias("conformed"))
+    plan = targets.drop("columns", "conformed").select(
+        "file_id", "path", "data_rows", F.col("target").alias("names"), F.col("src_idx").alias("columns"), F.lit(True).alias("conformed"), "repairs"
+    )
     return publish_history(store, root, rows, plan)
 
 
 def publish_history(store: StoredFiles, root: str, rows: DataFrame, datasets: DataFrame) -> dict[str, int]:
-    """Publish history ``datasets`` (file_id, path, names, columns, conformed, data_rows) with ``rows`` (file_id, values)."""
+    """Publish history ``datasets`` (file_id, path, names, columns, conformed, repairs, data_rows) with ``rows`` (file_id, values)."""
     datasets = datasets.withColumn("key", F.col("file_id")).withColumn("rows", F.coalesce("data_rows", F.lit(0)))
     records = rows.select(F.col("file_id").alias("key"), format_line(F.col("values")).alias("record"))
-    layouts = datasets.select("path", F.col("names").alias("header"), "columns", "conformed")
+    layouts = datasets.select("path", F.col("names").alias("header"), "columns", "conformed", "repairs")
     written = publish(store.spark, root, records, with_header_line(datasets), layouts)
     log.info("rewrote %d history datasets", len(written))
     return written
@@ -358,7 +362,7 @@ def rename_history(store: StoredFiles, root: str, mapping: dict[str, str]) -> di
     renamed = hp.with_renamed_headers(datasets, map_literal(mapping))
     if renamed.where(hp.rename_rejected(renamed)).limit(1).count():
         raise ValueError("the rename would give a dataset a repeated column name; nothing was changed")
-    renamed = keep(renamed)
+    renamed = keep_now(renamed)
     return publish_history(store, root, hp.stored_rows(store, renamed), renamed.withColumn("names", F.col("header")))
 
 
@@ -367,10 +371,19 @@ def replay_runs(store: StoredFiles, root: str) -> dict[str, int]:
     replay = Replay(store)
     for r in replay.outcomes().groupBy("mode", "outcome").count().collect():
         log.info("%s runs: %s %s", r["mode"], r["count"], r["outcome"])
-    datasets = keep(replay.layouts().where(F.col("header").isNotNull()))
+    datasets = keep_now(replay.layouts().where(F.col("header").isNotNull()))
     return publish_history(store, root, hp.stored_rows(store, datasets), datasets.withColumn("names", F.col("header")))
 
 
+def repair_history(store: StoredFiles, root: str, period: str = "2025") -> dict[str, int]:
+    """Undo the retyping of history columns, rewriting only datasets that change; see :mod:`snapkeep.plans.repairs`."""
+    store = StoredFiles(store.tables, root)
+    datasets = keep_now(repaired_datasets(store, period))
+    rows = hp.with_repairs(data_rows(store.records, datasets.select("file_id", "header_no", "columns", "conformed", "repairs")))
+    rows = rows.select("file_id", hp.present_cells().alias("values"))
+    return publish_history(store, root, rows, datasets.withColumn("names", F.col("header")))
+
+
 def write_schema_documents(store: StoredFiles, root: str, period: str = "2025") -> dict[str, int]:
     """Write each feed's snapshot schema description as a JSON document.
 

@@ -28,7 +28,7 @@ from snapkeep.operators.renames import request_pairs
 from snapkeep.plans import history as hp
 from snapkeep.plans.ingest import load_decisions
 from snapkeep.sources.records import data_rows
-from snapkeep.sources.shared import keep, keep_now
+from snapkeep.sources.shared import keep_now
 from snapkeep.sources.storage import StoredFiles
 from snapkeep.sources.tables import read_tables
 
@@ -163,8 +163,8 @@ class Replay:
 
     def __init__(self, store: StoredFiles):
         self.store = store
-        self.loads = keep(loads(store))
-        self.datasets = keep(hp.dataset_headers(store))
+        self.loads = keep_now(loads(store))
+        self.datasets = keep_now(hp.dataset_headers(store))
         first = self.datasets.select(
             "feed_id", "file_id", F.col("header").alias("names"), F.coalesce("long_row", F.lit(False)).alias("long_row")
         )
@@ -173,7 +173,7 @@ class Replay:
         columns = [c.split()[0] for c in STEP.split(", ")]
         order = ["feed_id", F.asc_nulls_first("requested_at"), F.asc_nulls_first("run_id")]
         steps = steps.select(*columns).repartition("feed_id").sortWithinPartitions(*order)
-        self.folded = keep(steps.mapInArrow(fold_steps, LAYOUT))
+        self.folded = keep_now(steps.mapInArrow(fold_steps, LAYOUT))
 
     def outcomes(self) -> DataFrame:
         """One row per run: ``run_id, feed_id, mode, outcome``."""
@@ -183,9 +183,9 @@ class Replay:
         return runs.join(done, "run_id", "left").withColumn("outcome", F.coalesce("outcome", F.lit("unchanged")))
 
     def layouts(self) -> DataFrame:
-        """Final history datasets: ``feed_id, file_id, path, header_no, data_rows, header, columns, conformed``."""
+        """Final history datasets: ``feed_id, file_id, path, header_no, data_rows, repairs, header, columns, conformed``."""
         final = self.folded.where(F.col("run_id").isNull()).select("file_id", "header", "columns", "conformed")
-        return self.datasets.select("feed_id", "file_id", "path", "header_no", "data_rows").join(final, "file_id")
+        return self.datasets.select("feed_id", "file_id", "path", "header_no", "data_rows", "repairs").join(final, "file_id")
 
     def rows(self) -> DataFrame:
         """Data rows of the final datasets as a load reads them: ``feed_id, file_id, record_no, header, values``."""

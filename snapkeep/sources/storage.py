@@ -19,7 +19,7 @@ from snapkeep.operators.files import snapshot_files, snapshot_path
 from snapkeep.sources.layouts import read_layouts
 from snapkeep.sources.manifest import file_manifest
 from snapkeep.sources.records import file_headers, spread
-from snapkeep.sources.shared import keep, keep_now
+from snapkeep.sources.shared import keep_now
 from snapkeep.sources.tables import Tables
 
 
@@ -50,7 +50,7 @@ class StoredFiles:
     @cached_property
     def manifest(self) -> DataFrame:
         """One current row per stored file."""
-        return keep(file_manifest(self.tables.file_listing))
+        return keep_now(file_manifest(self.tables.file_listing))
 
     @cached_property
     def csv_files(self) -> DataFrame:
@@ -70,16 +70,16 @@ class StoredFiles:
 
     def headers_of(self, files: DataFrame) -> DataFrame:
         """Header facts for the files in ``files``; records of other files are not read into them."""
-        return keep(file_headers(self.records_of(files), widths=False))
+        return keep_now(file_headers(self.records_of(files), widths=False))
 
     @cached_property
     def headers(self) -> DataFrame:
         """Header facts of every file with a non-blank record, for jobs about all files."""
-        return keep(file_headers(self.records, widths=False))
+        return keep_now(file_headers(self.records, widths=False))
 
     def headers_with_widths(self, files: DataFrame) -> DataFrame:
         """Header facts plus ``max_fields``, which needs every record split, for the files in ``files``."""
-        return keep(file_headers(self.records_of(files)))
+        return keep_now(file_headers(self.records_of(files)))
 
     def history_datasets(self) -> DataFrame:
         """Per feed, its history files: folder equals ``history_folder``, name ends '.csv'.

@@ -25,7 +25,6 @@ stream resumes where it stopped.
 from __future__ import annotations
 
 import logging
-import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -37,6 +36,7 @@ from snapkeep.operators.drift import PERIOD_COLUMN, missing_entries, rename_name
 from snapkeep.operators.files import is_export_name
 from snapkeep.plans.ingest import load_decisions
 from snapkeep.plans.publish import publish_exports
+from snapkeep.sources.shared import shared_folder
 from snapkeep.sources.storage import StoredFiles
 from snapkeep.sources.tables import Tables, read_tables
 
@@ -48,23 +48,6 @@ ALERTS = "feed_id bigint, file_id bigint, kind string, position int, column_name
 PUBLISHED = "feed_id bigint, file_id bigint"
 
 
-def checkpoint_root(spark: SparkSession) -> str:
-    """The shared folder for stream state: the session's ``spark.checkpoint.dir``.
-
-    When it is unset and Spark runs in local mode, a fresh local folder is
-    used; on a cluster an unset setting is an error, since machine-local
-    folders do not survive the loss of an executor.
-    """
-    configured = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    if configured:
-        return configured.rstrip("/")
-    if spark.sparkContext.master.startswith("local"):
-        local = tempfile.mkdtemp(prefix="snapkeep-stream-")
-        spark.sparkContext.setCheckpointDir(local)
-        return local
-    raise RuntimeError("set spark.checkpoint.dir to a shared folder for stream state")
-
-
 def first_rows(listing: DataFrame) -> DataFrame:
     """Each file's first listing row (lowest ``listed_at``)."""
     first = F.min_by(F.struct("path", "modified_at", "listed_at"), F.col("listed_at"))
@@ -205,7 +188,7 @@ class DropStream:
 
 def _stream(spark: SparkSession, folder: str, state: str | None, root: str | None) -> DropStream:
     tables = read_tables(spark, folder)
-    state = state or f"{checkpoint_root(spark)}/snapkeep-drops-{uuid.uuid4().hex}"
+    state = state or f"{shared_folder(spark)}/snapkeep-drops-{uuid.uuid4().hex}"
     # A stream reads a table that is one file only through a pattern.
     listing = f"{tables.folder}/{{file_listing}}.parquet"
     return DropStream(tables, state, root and root.format(state=state)).run(listing)

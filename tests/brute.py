@@ -1026,3 +1026,57 @@ def enrollment_tracker(t, files):
                 out.append((feed, fid, modified, *group, len(own), len(own - old), len(old - own)))
             before = now
     return out
+
+
+def repair_retyped_history(t, files):
+    out = []
+    feeds = {f["feed_id"]: f for f in t["feeds"]}
+    digits = lambda v: v != "" and all(c in "0123456789" for c in v)
+    column = lambda info, i: [nullify(f[i]) for _, f in info["rows"] if i < len(f) and nullify(f[i]) is not None]
+    for feed, (target, sets) in align(t, files).items():
+        info = files.get(_target(t, files, feeds[feed])[0])
+        for fid, _, own in sets:
+            for i, name in enumerate(own["header"] if own else []):
+                wanted = column(info, target.index(name)) if name in target else []
+                cells = column(own, i)
+                plain = [v.removesuffix(".0") for v in cells]
+                if not wanted or not all(map(digits, wanted)) or not all(map(digits, plain)):
+                    continue
+                lengths = {len(v) for v in wanted}
+                pad = len(lengths) == 1 and any(v[0] == "0" for v in wanted) and all(len(v) <= max(lengths) for v in plain)
+                for no, fields in own["rows"]:
+                    old = nullify(fields[i]) if i < len(fields) else None
+                    if old is not None:
+                        new = old.removesuffix(".0").zfill(max(lengths) if pad else 0)
+                        if new != old:
+                            out.append((feed, fid, no, i, name, old, new))
+    return out
+
+
+def snapshot_history_counts(t, files):
+    counts, feeds = defaultdict(lambda: [0, 0]), {f["feed_id"]: f for f in t["feeds"]}
+    snapshots = {j["file_id"] for j in ingest_judgement(t, files).values()}
+    for feed, fid, no, name, value in published_applications(t, files):
+        if name == PERIOD:
+            counts[feed, value][fid not in snapshots] += 1
+    return [(feed, year, *n) for (feed, year), n in counts.items()]
+
+
+def find_renamed_columns(t, files):
+    out, feeds = [], {f["feed_id"]: f for f in t["feeds"]}
+    for feed, (target, sets) in align(t, files).items():
+        info = files.get(_target(t, files, feeds[feed])[0])
+        old, new, together = defaultdict(set), defaultdict(set), set()
+        for values, source in [(new, info), *((old, own) for _, _, own in sets if own)]:
+            for i, name in enumerate(source["header"]):
+                values[name] |= {v for _, f in source["rows"] if i < len(f) and (v := nullify(f[i])) is not None}
+        for _, _, own in sets:
+            together |= {(a, b) for a in (own or {"header": []})["header"] for b in (own or {"header": []})["header"]}
+        pairs = [
+            (-len(old[a] & new[b]) / len(old[a] | new[b]), a, b)
+            for a in old if a not in target for b in new if (a, b) not in together and old[a] & new[b]
+        ]
+        for pair in pairs:
+            if pair == min(p for p in pairs if p[1] == pair[1]) == min(p for p in pairs if p[2] == pair[2]):
+                out.append((feed, pair[1], pair[2], len(old[pair[1]] & new[pair[2]]), -pair[0]))
+    return out

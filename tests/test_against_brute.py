@@ -17,6 +17,7 @@ import brute
 from conftest import scale_folder
 from snapkeep.plans import history_jobs as hj
 from snapkeep.plans import ingest_jobs as ij
+from snapkeep.plans import repairs, versions
 from snapkeep.plans import storage_reports as sr
 
 NEEDS_FILES = {
@@ -26,6 +27,8 @@ NEEDS_FILES = {
     "history_rewrite_audit", "rename_history", "rename_then_align_history", "rename_request_check",
     "history_drift_report", "header_layouts", "column_lineage", "period_consistency", "describe_schema",
     "schema_change_report", "published_applications", "repeated_rows", "ingest_and_refresh_models", "feed_status",
+    "application_versions", "enrollment_tracker", "repair_retyped_history", "snapshot_history_counts",
+    "find_renamed_columns",
 }
 
 JOBS = {
@@ -70,6 +73,11 @@ JOBS = {
     "repeated_rows": sr.repeated_rows,
     "ingest_and_refresh_models": ij.ingest_and_refresh_models,
     "feed_status": ij.feed_status,
+    "application_versions": versions.application_versions,
+    "enrollment_tracker": versions.enrollment_tracker,
+    "repair_retyped_history": repairs.repair_retyped_history,
+    "snapshot_history_counts": hj.snapshot_history_counts,
+    "find_renamed_columns": hj.find_renamed_columns,
 }
 
 HEAVY = [
