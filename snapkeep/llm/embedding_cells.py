@@ -27,7 +27,7 @@ SAMPLE = 20_000  # vectors that the cells are fitted on
 CELL = 1000  # vectors per cell that are aimed at
 CELLS = 2048
 BLOCK = 1000  # vectors on either side of a comparison
-MARGIN = 1e-6  # radians, for rounding
+MARGIN = 1e-6  # of a distance, for rounding
 
 
 def usable(vector: Column) -> Column:
@@ -96,16 +96,22 @@ def near_duplicates(
         )
     cells = int(min(CELLS, len(sample), -(-classes.count() // CELL)))
     centres = spherical_means(unit_rows(np.stack(sample).astype(np.float64)), cells)
-    reach = 2 * np.arccos(least) + MARGIN
+    reach = np.sqrt(2 - 2 * least) + MARGIN  # distance of unit vectors that are just linked
+    gaps = np.sqrt(np.maximum(2 - 2 * centres @ centres.T, 0))
 
     @F.pandas_udf("array<int>")
     def cells_of(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        """The vector's own cell and then the cells it visits."""
+        """The vector's own cell and then the cells it visits.
+
+        A linked vector of another cell lies beyond the border to that cell,
+        so the border is no farther than a link reaches.
+        """
         for batch in batches:
-            angles = np.arccos(np.clip(unit_rows(np.stack(batch).astype(np.float64)) @ centres.T, -1, 1))
-            order = np.argsort(angles, axis=1, kind="stable")
-            counts = (angles <= angles.min(axis=1, keepdims=True) + reach).sum(axis=1)
-            yield pd.Series([row[:n].astype(np.int32) for row, n in zip(order, counts)])
+            products = unit_rows(np.stack(batch).astype(np.float64)) @ centres.T
+            own = products.argmax(axis=1)
+            near = products.max(axis=1, keepdims=True) - products <= reach * gaps[own] + MARGIN
+            near[np.arange(len(own)), own] = False
+            yield pd.Series([np.append(cell, np.flatnonzero(row)).astype(np.int32) for cell, row in zip(own, near)])
 
     placed = classes.withColumn("cells", cells_of("vector"))
     placed = placed.select("id", "weight", "vector", "label", F.posexplode("cells").alias("place", "cell"))

@@ -99,21 +99,37 @@ def batch_tokens(keys: np.ndarray, texts: pa.Array, size: int, percent: int, buc
     )
 
 
-def bucket_matches(rows: pa.Table) -> pa.Table:
-    """Per document of a bucket, how many of its tokens other batches hold too; facts of documents pass through."""
+def bucket_matches(rows: pa.Table, buckets: int) -> pa.Table:
+    """How many of a bucket's tokens of each document other batches hold too, with the documents' facts, by their home."""
     owners, sizes, tokens = (flat(rows[c], np.int64) for c in ("owners", "sizes", "tokens"))
     _, inverse, counts = np.unique(tokens, return_inverse=True, return_counts=True)
     asks = np.repeat(sizes > 0, np.abs(sizes))
     shared = np.repeat(owners, np.abs(sizes))[asks & (counts[inverse] > 1)] if len(tokens) else owners
     found, matches = np.unique(shared, return_counts=True)
-    docs, none = flat(rows["docs"], np.int64), np.zeros(len(found), np.int64)
-    columns = {
-        "doc_key": (np.concatenate([docs, found]), pa.int64()),
-        "n_shingles": (np.concatenate([flat(rows["totals"], np.int64), none]), pa.int64()),
-        "matches": (np.concatenate([flat(rows["matches"], np.int64), matches]), pa.int64()),
-        "set_sum": (np.concatenate([flat(rows["sums"], np.int64), none]), pa.int64()),
+    none = np.zeros(len(found), np.int64)
+    docs = np.concatenate([flat(rows["docs"], np.int64), found])
+    facts = {
+        "totals": (np.concatenate([flat(rows["totals"], np.int64), none]), pa.int32()),
+        "matches": (np.concatenate([flat(rows["matches"], np.int64), matches]), pa.int32()),
+        "sums": (np.concatenate([flat(rows["sums"], np.int64), none]), pa.int64()),
     }
-    return pa.table({name: pa.array(values, kind) for name, (values, kind) in columns.items()})
+    home = (mixed(docs.view(np.uint64)) % np.uint64(buckets)).astype(np.int64)
+    order = np.argsort(home, kind="stable")
+    homes, first = np.unique(home[order], return_index=True)
+    bounds = np.append(first, len(docs))
+    columns = {"home": pa.array(homes, pa.int32()), "docs": lists(docs[order], bounds, pa.int64())}
+    return pa.table(columns | {name: lists(values[order], bounds, kind) for name, (values, kind) in facts.items()})
+
+
+def document_facts(rows: pa.Table) -> pa.Table:
+    """One row for each document of a home, with its matches of all buckets."""
+    docs, totals, matches, sums = (flat(rows[c], np.int64) for c in ("docs", "totals", "matches", "sums"))
+    found, own = np.unique(docs, return_inverse=True)
+    n_shingles, matched, set_sum = (np.zeros(len(found), np.int64) for _ in range(3))
+    np.maximum.at(n_shingles, own, totals)
+    np.add.at(matched, own, matches)
+    np.bitwise_or.at(set_sum, own, sums)
+    return pa.table({"doc_key": found, "n_shingles": n_shingles, "matches": matched, "set_sum": set_sum})
 
 
 def shingle_facts(docs: DataFrame, size: int, percent: int) -> DataFrame:
@@ -124,13 +140,9 @@ def shingle_facts(docs: DataFrame, size: int, percent: int) -> DataFrame:
         for part in chain.from_iterable(map(text_parts, batches)):
             yield batch_tokens(part.column(0).to_numpy(zero_copy_only=False), part.column(1), size, percent, buckets)
 
-    counted = "doc_key long, n_shingles long, matches long, set_sum long"
-    parts = docs.mapInArrow(tokens, SHARED).groupBy("bucket").applyInArrow(lambda rows: bucket_matches(rows), counted)
-    return parts.groupBy("doc_key").agg(
-        F.max("n_shingles").alias("n_shingles"),
-        F.sum("matches").alias("matches"),
-        F.bit_or("set_sum").alias("set_sum"),
-    )
+    parts = docs.mapInArrow(tokens, SHARED).groupBy("bucket")
+    parts = parts.applyInArrow(lambda rows: bucket_matches(rows, buckets), f"home int, {FACTS}").groupBy("home")
+    return parts.applyInArrow(document_facts, "doc_key long, n_shingles long, matches long, set_sum long")
 
 
 def ordered(tokens: np.ndarray, order: int) -> np.ndarray:
@@ -255,11 +267,17 @@ def with_component(rows: DataFrame, links: DataFrame) -> DataFrame:
     return rows.join(groups, "doc", "left").withColumn("component", F.coalesce("component", "doc"))
 
 
-def pivot_pairs(sets: DataFrame) -> DataFrame:
-    """Each document with the first document that has the same least token."""
-    least = sets.select("doc", F.posexplode("least").alias("order", "token"))
-    first = least.groupBy("order", "token").agg(F.min("doc").alias("a"))
-    return least.join(first, ["order", "token"]).filter("doc != a").select("a", F.col("doc").alias("b")).distinct()
+def pivot_pairs(sets: DataFrame, percent: int) -> DataFrame:
+    """Each document with the first document that has the same least token, if their sizes allow a link.
+
+    Sizes come along, so that token lists are fetched for likely pairs only.
+    """
+    least = sets.select("doc", "total", F.posexplode("least").alias("order", "token"))
+    first = least.groupBy("order", "token").agg(F.min(F.struct("doc", "total")).alias("first"))
+    pairs = least.join(first, ["order", "token"]).filter("doc != first.doc")
+    smaller, larger = F.least("total", "first.total"), F.greatest("total", "first.total")
+    pairs = pairs.filter(100 * smaller >= percent * larger)
+    return pairs.select(F.col("first.doc").alias("a"), F.col("doc").alias("b")).distinct()
 
 
 def families(sets: DataFrame, groups: DataFrame, order: int) -> DataFrame:
@@ -332,7 +350,7 @@ def similar_groups(sets: DataFrame, percent: int) -> DataFrame:
     Then documents of different groups that may still be linked are compared,
     which makes the result complete.
     """
-    links = stage_table(linked(pivot_pairs(sets), sets, percent), "pivot_links")
+    links = stage_table(linked(pivot_pairs(sets, percent), sets, percent), "pivot_links")
     groups = stage_table(with_component(sets.select("doc"), links), "groups")
     more = stage_table(links_between_groups(sets, groups, percent), "group_links")
     return with_component(sets.select("doc"), links.unionByName(more))

@@ -20,6 +20,7 @@ from snapkeep.llm import (
     repeated_passages,
     shingle_join,
     source_mixing,
+    stages,
     warc_archives,
 )
 from snapkeep.llm.components import connected_components
@@ -84,6 +85,42 @@ def test_short_texts_link_with_longer_copies(spark):
     assert found == {k: k - k % 2 for k in range(100)}
 
 
+def test_links_match_all_pairs(spark):
+    """Texts of many sizes with a few words changed, against the similarity of all pairs."""
+    rng, texts = random.Random(12), []
+    for seed in range(25):
+        own = words(rng.randrange(3, 90), 3000 + seed)
+        for changes in range(5):
+            copy = own[: len(own) - rng.randrange(0, 3)]
+            for _ in range(changes // 2):
+                copy[rng.randrange(len(copy))] = "new" + str(rng.randrange(3))
+            texts.append(copy)
+    sets = [{tuple(t[k : k + 5]) for k in range(max(1, len(t) - 4))} for t in texts]
+    groups = list(range(len(sets)))
+    linked = lambda a, b: 100 * len(a & b) >= 80 * len(a | b)
+    for _ in range(6):
+        groups = [min(g for g, other in zip(groups, sets) if linked(own, other)) for own in sets]
+    docs = spark.createDataFrame([(k, " ".join(t)) for k, t in enumerate(texts)], "doc_id long, text string")
+    found = {r.doc_id: (r.n_shingles, r.component_id) for r in shingle_join.similar_documents(docs).collect()}
+    assert found == {k: (len(sets[k]), groups[k]) for k in range(len(texts))}
+
+
+def test_stages_keep_documents_and_their_columns(spark):
+    """Different texts with one id stay, and columns named like a stage's own pass through."""
+    names = ["statistics", "copies", "threshold", "taken", "repeat", "n_removed", "kept_text", "n_words", "kept_key", "source_key", "a.b"]
+    texts = [" ".join(words(80, seed)) for seed in (1, 2, 3)] + [" ".join(words(80, 3) + ["more"])]
+    rows = [(k // 2, text, "s", 0, *range(len(names))) for k, text in enumerate(texts)]
+    docs = spark.createDataFrame(rows, ["doc_id", "text", "source", "n_chars", *names])
+    kept = stages.keep_one_of_each_group(spark, docs, "")
+    assert kept.columns == docs.columns
+    assert {r.text for r in kept.collect()} >= set(texts[:2]) and kept.count() == 3
+    cut = stages.drop_repeated_passages(spark, docs, "")
+    assert cut.columns == docs.columns
+    assert {r.text for r in cut.collect()} == {*texts[:2], "", "more"}
+    mixed = stages.mix_sources(spark, docs, "")
+    assert mixed.columns == docs.columns and {tuple(r)[4:] for r in mixed.collect()} == {tuple(range(len(names)))}
+
+
 def test_operators_take_empty_tables(odd_docs, piece_model):
     none = odd_docs.limit(0)
     assert repeated_passages.without_repeated_passages(none, 35).count() == 0
@@ -146,7 +183,9 @@ def test_archives_round_trip(spark, scratch_dir):
         assert row.payload is None if kept != page_id else bytes(row.payload).decode() == (html or "")
 
 
-def test_embedding_groups_match_brute_force(spark):
+@pytest.mark.parametrize("cell", [20, 1000])
+def test_embedding_groups_match_brute_force(spark, monkeypatch, cell):
+    monkeypatch.setattr(embedding_cells, "CELL", cell)
     rng = np.random.default_rng(5)
     centres = rng.normal(size=(40, 16))
     vectors = [(centres[k % 40] + rng.normal(size=16) * 0.05).tolist() for k in range(400)]
@@ -160,6 +199,10 @@ def test_embedding_groups_match_brute_force(spark):
     got = {r.vec_id: r for r in found.collect()}
     assert [got[k].n_links for k in [*range(400), 403]] == links.tolist()
     assert all(got[k].n_links == 0 and got[k].kept for k in (400, 401, 402, 404))
+    near, component = (unit @ unit.T >= 0.98) & (labels[:, None] == labels[None, :]), np.array([*range(400), 403])
+    while (least := np.where(near, component[None, :], 999).min(axis=1)).tolist() != component.tolist():
+        component = least
+    assert [got[k].component_id for k in [*range(400), 403]] == component.tolist()
 
 
 def test_search_recall(spark):
