@@ -10,6 +10,7 @@ besides its text.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -18,6 +19,7 @@ import pyarrow.compute as pc
 PIECE_BYTES = 1 << 21
 PART_BYTES = 1 << 23
 BASE = 0x9E3779B97F4A7C15  # odd, so powers have inverses modulo 2**64
+INVERSE = pow(BASE, -1, 1 << 64)
 WORD_BASE = np.uint64(0xD1342543DE82EF95)
 SPACES = np.zeros(256, bool)
 SPACES[[0x20, *range(0x09, 0x0E)]] = True
@@ -46,16 +48,14 @@ def mixed(values: np.ndarray) -> np.ndarray:
 BYTE_VALUES = mixed(np.arange(1, 257, dtype=np.uint64))
 
 
-def powers(base: int, count: int) -> np.ndarray:
-    row = np.full(count, base, np.uint64)
+@cache
+def powers(base: int) -> np.ndarray:
+    """The first PIECE_BYTES powers of ``base``."""
+    row = np.full(PIECE_BYTES, base, np.uint64)
     row[0] = 1
     return np.multiply.accumulate(row)
 
 
-POWERS = powers(BASE, PIECE_BYTES)
-INVERSES = powers(pow(BASE, -1, 1 << 64), PIECE_BYTES)
-
-
 def word_hashes(texts: pa.Array, lower: bool = False) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of all words of a string column, and where each text's words begin (one more entry than texts).
 
@@ -85,9 +85,9 @@ def word_hashes(texts: pa.Array, lower: bool = False) -> tuple[np.ndarray, np.nd
         else:
             piece = data[first : ends[upto - 1]]
             sums = np.zeros(len(piece) + 1, np.uint64)
-            np.cumsum(BYTE_VALUES[LOWER[piece] if lower else piece] * POWERS[: len(piece)], out=sums[1:])
+            np.cumsum(BYTE_VALUES[LOWER[piece] if lower else piece] * powers(BASE)[: len(piece)], out=sums[1:])
             a, b = starts[done:upto] - first, ends[done:upto] - first
-            hashes[done:upto] = (sums[b] - sums[a]) * INVERSES[a]
+            hashes[done:upto] = (sums[b] - sums[a]) * powers(INVERSE)[a]
         done = upto
     return mixed(hashes), np.searchsorted(starts, offsets)
 
@@ -97,7 +97,7 @@ def long_word_hash(word: np.ndarray, lower: bool) -> np.uint64:
     total = 0
     for k in range(0, len(word), PIECE_BYTES):
         part = word[k : k + PIECE_BYTES]
-        part_sum = int(np.sum(BYTE_VALUES[LOWER[part] if lower else part] * POWERS[: len(part)]))
+        part_sum = int(np.sum(BYTE_VALUES[LOWER[part] if lower else part] * powers(BASE)[: len(part)]))
         total += part_sum * pow(BASE, k, 1 << 64)
     return np.uint64(total % (1 << 64))
 

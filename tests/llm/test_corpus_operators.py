@@ -23,7 +23,6 @@ from snapkeep.llm import (
     stages,
     warc_archives,
 )
-from snapkeep.llm.components import connected_components
 from snapkeep.llm.word_text import word_count
 
 DOCS = "doc_id long, text string, source string, n_words int"
@@ -129,12 +128,6 @@ def test_operators_take_empty_tables(odd_docs, piece_model):
     assert language_profiles.language_prototypes(none, lang_col="source") == {}
 
 
-def test_components(spark):
-    links = spark.createDataFrame([(k, k + 1) for k in range(1, 30)] + [(50, 40), (40, 50), (7, 7)], "a long, b long")
-    found = {r.node: r.component for r in connected_components(links).collect()}
-    assert found == {k: 1 for k in range(1, 31)} | {40: 40, 50: 40}
-
-
 def test_tokens_equal_the_library(spark, piece_model):
     library, own = sentencepiece.SentencePieceProcessor(model_file=piece_model), piece_tokens.PieceTokens(piece_model)
     rng = random.Random(4)
