@@ -11,6 +11,7 @@ from __future__ import annotations
 import csv
 import datetime as dt
 import json
+import re
 from collections import Counter, defaultdict
 
 import pyarrow.parquet as pq
@@ -1080,3 +1081,31 @@ def find_renamed_columns(t, files):
             if pair == min(p for p in pairs if p[1] == pair[1]) == min(p for p in pairs if p[2] == pair[2]):
                 out.append((feed, pair[1], pair[2], len(old[pair[1]] & new[pair[2]]), -pair[0]))
     return out
+
+
+def match_learners(t, files):
+    apps = defaultdict(dict)
+    for feed, fid, no, name, value in published_applications(t, files):
+        apps[feed, fid, no][name] = value
+    group, members = {}, {}
+    for app, row in apps.items():
+        number, born = row.get("Portal_Learner_ID") or "", row.get("Learner_DOB") or ""
+        names = [(row.get(c) or "").strip(" ").lower() for c in ("Learner_First", "Learner_Last")]
+        keys = [("app", app)]
+        if re.fullmatch(r"[0-9]+(\.0)?", number):
+            keys.append(int(number.split(".")[0]))
+        for form, pattern in (("%Y-%m-%d", r"[0-9]{4}-[0-9]{2}-[0-9]{2}"), ("%m/%d/%Y", r"[0-9]{2}/[0-9]{2}/[0-9]{4}")):
+            if all(names) and re.fullmatch(pattern, born):
+                try:
+                    keys.append((*names, dt.datetime.strptime(born, form)))
+                except ValueError:
+                    pass
+        found = {group[k] for k in keys if k in group}
+        home = max(found, key=lambda g: len(members[g])) if found else app
+        merged = members.setdefault(home, [])
+        for other in found - {home}:
+            merged += members.pop(other)
+        merged += keys
+        group.update(dict.fromkeys(merged if len(found) > 1 else keys, home))
+    first = {g: min(k[1][1:] for k in keys if isinstance(k, tuple) and k[0] == "app") for g, keys in members.items()}
+    return [(*app, *first[group["app", app]]) for app in apps]

@@ -17,7 +17,7 @@ import brute
 from conftest import scale_folder
 from snapkeep.plans import history_jobs as hj
 from snapkeep.plans import ingest_jobs as ij
-from snapkeep.plans import repairs, versions
+from snapkeep.plans import learners, repairs, versions
 from snapkeep.plans import storage_reports as sr
 
 NEEDS_FILES = {
@@ -28,7 +28,7 @@ NEEDS_FILES = {
     "history_drift_report", "header_layouts", "column_lineage", "period_consistency", "describe_schema",
     "schema_change_report", "published_applications", "repeated_rows", "ingest_and_refresh_models", "feed_status",
     "application_versions", "enrollment_tracker", "repair_retyped_history", "snapshot_history_counts",
-    "find_renamed_columns",
+    "find_renamed_columns", "match_learners",
 }
 
 JOBS = {
@@ -78,6 +78,7 @@ JOBS = {
     "repair_retyped_history": repairs.repair_retyped_history,
     "snapshot_history_counts": hj.snapshot_history_counts,
     "find_renamed_columns": hj.find_renamed_columns,
+    "match_learners": learners.match_learners,
 }
 
 HEAVY = [
