@@ -24,6 +24,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType
 
 from snapkeep.llm.checkpoints import stage_table
 from snapkeep.llm.repeated_passages import flat, lists
@@ -33,6 +34,7 @@ from snapkeep.operators.components import connected_components
 FACTS = "docs array<long>, totals array<int>, matches array<int>, sums array<long>"
 ORDERS = 2
 PIVOTS = 4
+SENT_IDS = 4_000_000  # ids that are sent to every executor rather than shuffling texts
 BLOCK = 128  # documents on either side of a comparison
 SHARED = f"bucket int, owners array<long>, sizes array<int>, tokens array<long>, {FACTS}"
 
@@ -370,7 +372,11 @@ def similar_documents(
     likely = facts.filter((total > 0) & (F.col("matches") >= F.greatest(least - 1, F.lit(1))))
     same = likely.groupBy("set_sum", "n_shingles").agg(F.min("id").alias("doc"))
     same = stage_table(same, "equal_sets")
-    texts = keyed.join(same.select(F.col("doc").alias("id")), "id", "left_semi").select(F.col("id").alias("doc"), "text")
+    wanted = same.select(F.col("doc").alias("id"))
+    # Numbers have a fixed size, so their count bounds what is sent; beyond it, texts are shuffled to the ids.
+    if isinstance(wanted.schema["id"].dataType, NumericType) and wanted.count() <= SENT_IDS:
+        wanted = F.broadcast(wanted)
+    texts = keyed.join(wanted, "id", "left_semi").select(F.col("id").alias("doc"), "text")
     texts = texts.dropDuplicates(["doc"])
     groups = similar_groups(stage_table(shared_sets(texts, size, percent), "shared_sets"), percent)
     classes = same.join(groups, "doc", "left").select("set_sum", "n_shingles", F.coalesce("component", "doc").alias("found"))
