@@ -63,7 +63,8 @@ def near_words(words: DataFrame) -> DataFrame:
     differing = F.col("hashes").bitwiseXOR(F.col("other_hashes"))
     choice = F.coalesce(*[F.when(differing.bitwiseAND(F.lit(c)) == 0, 2 * k) for k, c in enumerate(CHOICES)])
     end = F.when(F.substring("word", 1, END) == F.substring("other", 1, END), 0).otherwise(1)
-    pairs = rows.join(others, "key").filter(
+    # Spark takes the signatures for as few as the words, and would send them all to every executor.
+    pairs = rows.join(others.hint("merge"), "key").filter(
         (F.col("word") < F.col("other"))
         & (F.abs(F.length("word") - F.length("other")) <= 1)
         & (F.col("kind") == choice + end)  # only the first signature in common counts

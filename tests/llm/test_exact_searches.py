@@ -11,6 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from snapkeep.llm import hard_negatives, pivot_join, point_blocks, spelling_variants
+from snapkeep.llm.checkpoints import stage_table
 from snapkeep.llm.split_tree import SplitTree
 
 VECTORS = "vec_id long, embedding array<double>, label string, id int"
@@ -146,6 +147,13 @@ def test_changed_letters_keep_a_signature(spark):
     assert len(pairs) == len(changed) == len({(r.word, r.other) for r in pairs})
 
 
+def test_signatures_are_not_broadcast(spark, capsys):
+    """A word has many signatures, so they may be too many for one machine where the words are not."""
+    words = spark.createDataFrame([("letter", 5), ("letters", 5)], "word string, n long")
+    spelling_variants.near_words(stage_table(words, "words")).explain()
+    assert "Broadcast" not in capsys.readouterr().out
+
+
 def test_words_are_runs_of_letters(spark):
     docs = spark.createDataFrame([(1, "ABé É-x9y"), (2, None), (3, "")], "doc_id long, text string")
     assert [r.word for r in spelling_variants.text_words(docs).collect()] == ["abé", "É", "x", "y"]
