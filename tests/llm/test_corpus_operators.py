@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import os
 import random
+import tracemalloc
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import sentencepiece
 from pyspark.sql import functions as F
@@ -65,6 +67,15 @@ def test_repeated_passages_match_brute_force(odd_docs):
     assert sorted(map(repr, map(tuple, found))) == sorted(map(repr, expected))
 
 
+def test_window_runs_take_little_memory():
+    texts = pa.array([" ".join(words(1000, s)) for s in range(400)])
+    tracemalloc.start()
+    repeated_passages.window_runs(np.arange(len(texts)), texts, 35, 16)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 20 * texts.nbytes
+
+
 def test_shingle_groups(odd_docs):
     found = {r.doc_id: (r.n_shingles, r.component_id) for r in shingle_join.similar_documents(odd_docs).collect()}
     assert found[0][0] == 196 and found[0][1] == found[1][1] == found[2][1] == 0
