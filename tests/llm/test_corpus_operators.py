@@ -221,6 +221,18 @@ def test_search_recall(spark):
     assert hits >= 0.9 * 300
 
 
+def test_search_meets_every_part(spark, monkeypatch):
+    """Tables of several parts lose no neighbour, and return no more than was asked for from each part."""
+    monkeypatch.setattr(neighbour_graph, "PART", 300)
+    vectors = np.random.default_rng(7).normal(size=(900, 8))
+    nodes = spark.createDataFrame([(k, v.tolist()) for k, v in enumerate(vectors)], "id long, vector array<double>")
+    found = neighbour_graph.walk(neighbour_graph.neighbour_graph(nodes), nodes, nodes.filter("id < 20"), 5).collect()
+    assert len(found) == 20 * 3 * 5
+    for query in range(20):
+        best = set(np.argsort(-(vectors @ vectors[query]))[:5].tolist())
+        assert best <= {r.other for r in found if r.id == query}
+
+
 def test_search_follows_links_backwards(spark):
     nodes = spark.createDataFrame([(k, [1.0, k / 10]) for k in range(4)], "id long, vector array<double>")
     graph = spark.createDataFrame([(1, 0, 1.0), (2, 1, 1.02), (3, 2, 1.06)], "id long, other long, score double")
