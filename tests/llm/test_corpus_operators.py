@@ -24,6 +24,7 @@ from snapkeep.llm import (
     source_mixing,
     stages,
     warc_archives,
+    word_hashes,
 )
 from snapkeep.llm.word_text import word_count
 
@@ -76,6 +77,16 @@ def test_window_runs_take_little_memory():
     assert peak < 20 * texts.nbytes
 
 
+def test_freed_memory_goes_back_after_each_batch():
+    resident = lambda: int(open("/proc/self/statm").read().split()[1]) * os.sysconf("SC_PAGE_SIZE")
+    arrays = [np.ones(8000) for _ in range(2000)]
+    last, size = np.ones(8000), sum(a.nbytes for a in arrays)
+    del arrays
+    held = resident()
+    assert [part.num_rows for part in word_hashes.text_parts(pa.record_batch([["a b", None]], ["text"]), 0)] == [2]
+    assert held - resident() > size / 2 and last.all()
+
+
 def test_shingle_groups(odd_docs):
     found = {r.doc_id: (r.n_shingles, r.component_id) for r in shingle_join.similar_documents(odd_docs).collect()}
     assert found[0][0] == 196 and found[0][1] == found[1][1] == found[2][1] == 0
@@ -150,6 +161,21 @@ def test_tokens_equal_the_library(spark, piece_model):
     assert [r.token_ids for r in row] == [[2], [2]]
 
 
+def test_token_ids_of_many_texts(spark, piece_model):
+    library, own = sentencepiece.SentencePieceProcessor(model_file=piece_model), piece_tokens.PieceTokens(piece_model)
+    texts = [" ".join(words(1000, 1))] * 300 + [None, "", " ", "x" * 9_000_000, "a b"]
+    own.id_lists(pa.array(texts[:1]))
+    tracemalloc.start()
+    ids = own.id_lists(pa.array(texts[:300]))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 12 * len(ids.values)
+    rows = spark.createDataFrame(list(enumerate(texts)), "id int, text string").coalesce(1)
+    found = piece_tokens.with_token_ids(rows.filter("id != 303"), piece_model).collect()
+    assert all(r.token_ids == [*library.encode(r.text or ""), 2] for r in found) and len(found) == 304
+    assert len(piece_tokens.with_token_ids(rows, piece_model).collect()) == 305
+
+
 def test_word_count(odd_docs):
     for row in odd_docs.select("text", word_count(F.col("text")).alias("n")).collect():
         assert row.n == len((row.text or "").encode().split())
